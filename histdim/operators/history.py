@@ -55,7 +55,9 @@ def version_summary(dim: DataFrame, spec: DimensionSpec = ACCOUNTS) -> DataFrame
     The latest row is the one with the greatest effective time, then the greatest points (NULL
     last); a struct maximum picks it in the same partial aggregation.
     """
-    latest = F.max(F.struct(F.col(spec.effective).alias("e"), F.col("points").alias("p")))
+    latest = F.max(
+        F.struct(F.col(spec.effective).alias("e"), F.col("points").isNotNull().alias("n"), F.col("points").alias("p"))
+    )
     return (
         dim.filter(F.col(spec.key).isNotNull())
         .groupBy(spec.key)

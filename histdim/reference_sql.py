@@ -1,0 +1,300 @@
+"""Independent SQL statements of what several runs return, for checking them with DuckDB.
+
+Each constant is plain SQL over the tables registered as views under their own names.  Times are
+compared as instants: epoch microseconds are turned back into timestamps with
+``to_timestamp(0) + to_microseconds(us)``.  Business days are Seoul days, so a day is
+``DATE '1970-01-01' + floor((epoch_us(ts) + 9 h) / 1 day)``.
+"""
+
+BUSINESS = (
+    "id, email, nickname, phone_number, virtual_number, payment, family_account_id, points, rank, role, "
+    "created_on, last_updated_on"
+)
+LOG_COLUMNS = f"log_id, {BUSINESS}, rowkind, inserted_at"
+STAGE_COLUMNS = f"{LOG_COLUMNS}, ds, row_id"
+OPEN_END = "TIMESTAMPTZ '9999-12-31 00:00:00+00'"
+
+
+def seoul_day(col: str) -> str:
+    return f"(DATE '1970-01-01' + CAST(floor((epoch_us({col}) + 32400000000) / 86400000000) AS INTEGER))"
+
+
+def in_window(col: str, start: int, end: int) -> str:
+    return f"(floor(epoch_us({col}) / 1000000) BETWEEN {start} AND {end})"
+
+
+def ts_from_us(expr: str) -> str:
+    return f"(to_timestamp(0) + to_microseconds({expr}))"
+
+
+TABLE_SCAN_SQL = f"SELECT {LOG_COLUMNS} FROM accounts_log"
+
+TIME_WINDOW_FILTER_SQL = f"SELECT {LOG_COLUMNS} FROM accounts_log WHERE {in_window('inserted_at', 1717167600, 1717253999)}"
+
+PARTITION_STAMP_SQL = f"SELECT {LOG_COLUMNS}, '20240601' AS ds FROM accounts_log"
+
+SURROGATE_KEY_SQL = f"""
+SELECT {LOG_COLUMNS}, row_number() OVER (ORDER BY inserted_at, log_id) - 1 AS row_id
+FROM accounts_log WHERE {in_window('inserted_at', 1717167600, 1717253999)}
+"""
+
+PARTITION_FILTER_SQL = f"SELECT {STAGE_COLUMNS} FROM accounts_stage WHERE ds = '20240531'"
+
+TEMP_VIEW_SQL = f"SELECT {STAGE_COLUMNS} FROM accounts_stage WHERE ds = '20240531' AND row_id >= 0"
+
+INDEX_RANGE_FILTER_SQL = (
+    f"SELECT {STAGE_COLUMNS} FROM accounts_stage WHERE row_id >= 8589934592 AND row_id < 17179869184"
+)
+
+ROW_KIND_ROUTE_SQL = """
+SELECT ds, row_id, rowkind,
+  CASE WHEN rowkind = 'INSERT' THEN 'insert' WHEN rowkind = 'UPDATE' THEN 'update' ELSE 'ignored' END AS route
+FROM accounts_stage WHERE ds = '20240531'
+"""
+
+DROP_CONTROL_COLUMNS_SQL = f"SELECT log_id, {BUSINESS}, inserted_at, ds FROM accounts_stage WHERE ds = '20240531'"
+
+BUSINESS_PROJECTION_SQL = f"SELECT {BUSINESS} FROM accounts_stage WHERE ds = '20240531'"
+
+DIMENSION_READBACK_SQL = f"SELECT {BUSINESS} FROM accounts_dim"
+
+ORDER_BY_TIME_SQL = f"""
+SELECT {LOG_COLUMNS}, row_number() OVER (ORDER BY inserted_at NULLS FIRST, log_id) - 1 AS pos FROM accounts_log
+"""
+
+ORDER_BY_INDEX_SQL = f"""
+SELECT {STAGE_COLUMNS}, row_number() OVER (ORDER BY row_id) - 1 AS pos FROM accounts_stage WHERE ds = '20240531'
+"""
+
+PREVIEW_CHANGES_SQL = f"SELECT {STAGE_COLUMNS} FROM accounts_stage WHERE ds = '20240531' ORDER BY row_id LIMIT 20"
+
+RUN_WINDOW_BOUNDS_SQL = """
+SELECT run_date, strftime(run_date, '%Y%m%d') AS ds,
+  CAST(epoch(CAST(run_date AS TIMESTAMP)) AS BIGINT) - 32400 AS window_start,
+  CAST(epoch(CAST(run_date AS TIMESTAMP)) AS BIGINT) - 32400 + 86399 AS window_end,
+  batch_ts
+FROM load_batches
+"""
+
+CHANGE_COUNTS_BY_DAY_SQL = f"""
+SELECT CASE WHEN inserted_at IS NULL THEN NULL ELSE {seoul_day('inserted_at')} END AS day, rowkind,
+  count(*) AS changes, count(DISTINCT log_id) AS distinct_changes
+FROM accounts_log GROUP BY 1, 2
+"""
+
+LOG_DUPLICATES_SQL = "SELECT log_id, count(*) AS copies, any_value(id) AS id FROM accounts_log GROUP BY log_id HAVING count(*) > 1"
+
+LOG_DEDUP_SQL = f"SELECT DISTINCT ON (log_id) {LOG_COLUMNS} FROM accounts_log"
+
+ARRIVAL_LAG_REPORT_SQL = f"""
+SELECT {seoul_day('inserted_at')} AS day, count(*) AS rows,
+  count(*) FILTER (WHERE epoch_us(inserted_at) - epoch_us(last_updated_on) > 3600000000) AS late_rows,
+  max((epoch_us(inserted_at) - epoch_us(last_updated_on)) / 1e6) AS max_lag_seconds
+FROM accounts_log WHERE inserted_at IS NOT NULL AND last_updated_on IS NOT NULL GROUP BY 1
+"""
+
+DISTINCT_ACCOUNTS_PER_DAY_SQL = f"""
+SELECT {seoul_day('inserted_at')} AS day, count(DISTINCT id) AS accounts
+FROM accounts_log WHERE inserted_at IS NOT NULL AND id IS NOT NULL GROUP BY 1
+"""
+
+TOP_CHANGED_ACCOUNTS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY changes DESC, id) AS INTEGER) AS position, id, changes FROM (
+  SELECT id, count(DISTINCT log_id) AS changes FROM accounts_log WHERE id IS NOT NULL GROUP BY id
+  ORDER BY changes DESC, id LIMIT 10)
+"""
+
+STAGE_PARTITION_SUMMARY_SQL = """
+SELECT ds, count(*) AS rows, count(DISTINCT log_id) AS distinct_log_ids, min(row_id) AS min_row_id,
+  max(row_id) AS max_row_id, min(inserted_at) AS first_inserted_at, max(inserted_at) AS last_inserted_at
+FROM accounts_stage GROUP BY ds
+"""
+
+BATCH_AUDIT_SQL = """
+SELECT ds, count(*) AS rows, min(row_id) AS min_row_id, max(row_id) AS max_row_id,
+  count(*) FILTER (WHERE rowkind = 'INSERT') AS inserts,
+  count(*) FILTER (WHERE rowkind = 'UPDATE') AS updates,
+  count(*) FILTER (WHERE rowkind = 'DELETE') AS deletes,
+  count(*) FILTER (WHERE rowkind IS NULL OR rowkind NOT IN ('INSERT', 'UPDATE', 'DELETE')) AS ignored
+FROM accounts_stage GROUP BY ds
+"""
+
+STAGE_LOG_RECONCILE_SQL = f"""
+WITH a AS (SELECT DISTINCT log_id FROM accounts_log WHERE {in_window('inserted_at', 1717167600, 1717253999)}),
+b AS (SELECT DISTINCT log_id FROM accounts_stage WHERE ds = '20240601')
+SELECT log_id, 'missing' AS status FROM a WHERE log_id NOT IN (SELECT log_id FROM b)
+UNION ALL
+SELECT log_id, 'extra' AS status FROM b WHERE log_id NOT IN (SELECT log_id FROM a)
+"""
+
+LATEST_ACCOUNT_IMAGE_SQL = f"""
+SELECT DISTINCT ON (id) log_id, {BUSINESS}, inserted_at FROM accounts_log
+WHERE id IS NOT NULL AND inserted_at IS NOT NULL AND rowkind IN ('INSERT', 'UPDATE')
+ORDER BY id, inserted_at DESC, log_id DESC
+"""
+
+CURRENT_ACCOUNTS_SQL = f"SELECT {BUSINESS}, row_effective FROM accounts_dim WHERE row_indicator"
+
+ACCOUNTS_AS_OF_SQL = f"""
+SELECT {BUSINESS}, row_effective FROM accounts_dim
+WHERE row_effective <= TIMESTAMPTZ '2023-06-30 15:00:00+00' AND TIMESTAMPTZ '2023-06-30 15:00:00+00' < row_expiration
+"""
+
+MULTI_CURRENT_KEYS_SQL = """
+SELECT id, count(*) AS current_rows, min(row_effective) AS first_effective, max(row_effective) AS last_effective
+FROM accounts_dim WHERE row_indicator AND id IS NOT NULL GROUP BY id HAVING count(*) > 1
+"""
+
+ACCOUNT_VERSION_SUMMARY_SQL = """
+SELECT id, count(*) AS versions, count(*) FILTER (WHERE row_indicator) AS current_versions,
+  min(row_effective) AS first_effective, max(row_effective) AS last_effective,
+  arg_max({'p': points}, (row_effective, points IS NOT NULL, points)).p AS last_points
+FROM accounts_dim WHERE id IS NOT NULL GROUP BY id
+"""
+
+FAMILY_GROUPS_SQL = """
+SELECT family_account_id, count(DISTINCT id) AS members, count(*) AS current_rows, sum(points) AS total_points
+FROM accounts_dim WHERE row_indicator AND family_account_id IS NOT NULL GROUP BY family_account_id
+"""
+
+POINTS_BY_RANK_CURRENT_SQL = """
+SELECT rank, count(*) AS rows, sum(points) AS total_points, avg(points) AS avg_points
+FROM accounts_dim WHERE row_indicator GROUP BY rank
+"""
+
+SHARED_CONTACTS_SQL = """
+WITH c AS (
+  SELECT id, 'phone' AS kind, phone_number AS contact FROM accounts_dim WHERE row_indicator AND id IS NOT NULL
+  UNION ALL
+  SELECT id, 'email' AS kind, lower(email) AS contact FROM accounts_dim WHERE row_indicator AND id IS NOT NULL
+)
+SELECT kind, contact, count(DISTINCT id) AS accounts FROM c WHERE contact IS NOT NULL
+GROUP BY kind, contact HAVING count(DISTINCT id) >= 2
+"""
+
+ACCOUNT_HISTORY_SQL = """
+SELECT *, row_number() OVER (ORDER BY row_effective, row_expiration, points NULLS LAST) AS version
+FROM accounts_dim WHERE id = '1000000007'
+"""
+
+RANK_TRANSITIONS_SQL = """
+SELECT from_rank, to_rank, count(*) AS transitions FROM (
+  SELECT lag(rank) OVER w AS from_rank, rank AS to_rank, row_number() OVER w AS n
+  FROM accounts_dim WHERE id IS NOT NULL
+  WINDOW w AS (PARTITION BY id ORDER BY row_effective, row_expiration)
+) WHERE n > 1 GROUP BY ALL
+"""
+
+MONTHLY_ACTIVE_VERSIONS_SQL = """
+WITH m AS (SELECT CAST(unnest(generate_series(TIMESTAMP '2019-02-01', TIMESTAMP '2024-06-01', INTERVAL 1 MONTH)) AS TIMESTAMP) AS m)
+SELECT to_timestamp(0) + to_microseconds(epoch_us(m.m)) AS month_start,
+  count(d.row_effective) AS versions, count(DISTINCT d.id) AS accounts
+FROM m LEFT JOIN accounts_dim d
+  ON epoch_us(d.row_effective) <= epoch_us(m.m) AND epoch_us(m.m) < epoch_us(d.row_expiration)
+GROUP BY m.m
+"""
+
+DIMENSION_INTERVAL_CHECK_SQL = """
+WITH d AS (SELECT id, row_effective, row_expiration, row_indicator FROM accounts_dim WHERE id IS NOT NULL),
+n AS (SELECT *, row_number() OVER () AS rn FROM d)
+SELECT id, row_effective, row_expiration, row_indicator,
+  CASE WHEN row_expiration <= row_effective THEN 'inverted'
+       WHEN (row_indicator AND row_expiration <> TIMESTAMPTZ '9999-12-31 00:00:00+00')
+         OR (NOT row_indicator AND row_expiration = TIMESTAMPTZ '9999-12-31 00:00:00+00') THEN 'flag_mismatch'
+       ELSE 'overlap' END AS problem
+FROM n a
+WHERE row_expiration <= row_effective
+   OR (row_indicator AND row_expiration <> TIMESTAMPTZ '9999-12-31 00:00:00+00')
+   OR (NOT row_indicator AND row_expiration = TIMESTAMPTZ '9999-12-31 00:00:00+00')
+   OR EXISTS (SELECT 1 FROM n b WHERE b.id = a.id AND b.rn <> a.rn AND b.row_expiration > b.row_effective
+              AND b.row_effective < a.row_expiration AND a.row_effective < b.row_expiration)
+"""
+
+ORDERS_POINT_IN_TIME_SQL = """
+SELECT o.order_id, o.account_id, o.ordered_at,
+  v.row_effective AS version_effective, v.rank, v.points
+FROM delivery_orders o LEFT JOIN LATERAL (
+  SELECT row_effective, rank, points FROM accounts_dim d
+  WHERE d.id = o.account_id AND d.row_effective <= o.ordered_at AND o.ordered_at < d.row_expiration
+  ORDER BY row_effective DESC, points DESC NULLS LAST, rank ASC NULLS LAST LIMIT 1
+) v ON TRUE
+"""
+
+ORDERS_UNMATCHED_ACCOUNTS_SQL = f"""
+WITH pit AS ({ORDERS_POINT_IN_TIME_SQL})
+SELECT order_id,
+  CASE WHEN account_id IS NULL THEN 'null_account'
+       WHEN account_id NOT IN (SELECT id FROM accounts_dim WHERE id IS NOT NULL) THEN 'unknown_account'
+       WHEN ordered_at IS NULL THEN 'null_time' ELSE 'no_valid_version' END AS reason
+FROM pit WHERE version_effective IS NULL
+"""
+
+ORDERS_BY_RANK_AT_ORDER_TIME_SQL = f"""
+WITH pit AS ({ORDERS_POINT_IN_TIME_SQL})
+SELECT {seoul_day('o.ordered_at')} AS day, p.rank, count(*) AS orders, sum(o.amount) AS amount,
+  sum(o.points_used) AS points_used
+FROM delivery_orders o JOIN pit p USING (order_id)
+WHERE o.status = 'DELIVERED' AND o.ordered_at IS NOT NULL GROUP BY 1, 2
+"""
+
+
+def _apply_sql(kinds: str, closing: bool = True) -> str:
+    """New versions and closed rows for partition 20240531 at the batch time of 2024-05-31."""
+    close_rule = (
+        """(SELECT min(u.eff) FROM v u WHERE u.id = v.id AND u.rowkind = 'UPDATE' AND u.row_id > v.row_id)"""
+        if closing
+        else "NULL"
+    )
+    return f"""
+WITH b AS (SELECT epoch_us(batch_ts) AS t FROM load_batches WHERE run_date = DATE '2024-05-31'),
+ch AS (SELECT s.*, b.t FROM accounts_stage s, b WHERE s.ds = '20240531' AND s.rowkind IN ({kinds})),
+v AS (SELECT *, t + CASE WHEN id IS NULL THEN 0
+        ELSE row_number() OVER (PARTITION BY id ORDER BY row_id) - 1 END AS eff FROM ch),
+nv AS (SELECT *, CASE WHEN id IS NULL THEN NULL ELSE {close_rule} END AS closed FROM v),
+f AS (SELECT id, min(eff) AS c FROM v WHERE rowkind = 'UPDATE' AND id IS NOT NULL GROUP BY id)
+SELECT d.id, d.email, d.nickname, d.phone_number, d.virtual_number, d.payment, d.family_account_id, d.points,
+  d.rank, d.role, d.created_on, d.last_updated_on, d.row_effective,
+  CASE WHEN d.row_indicator AND f.c IS NOT NULL THEN {ts_from_us('f.c')} ELSE d.row_expiration END AS row_expiration,
+  d.row_indicator AND f.c IS NULL AS row_indicator
+FROM accounts_dim d LEFT JOIN f ON d.id = f.id
+UNION ALL
+SELECT {BUSINESS}, {ts_from_us('eff')} AS row_effective,
+  CASE WHEN closed IS NULL THEN {OPEN_END} ELSE {ts_from_us('closed')} END AS row_expiration,
+  closed IS NULL AS row_indicator
+FROM nv
+"""
+
+
+SCD2_APPLY_SQL = _apply_sql("'INSERT', 'UPDATE'")
+SCD2_INSERT_SQL = _apply_sql("'INSERT'", closing=False)
+SCD2_UPDATE_SQL = _apply_sql("'UPDATE'")
+DIMENSION_INCREMENTAL_SQL = SCD2_APPLY_SQL
+DIMENSION_ATOMIC_LOAD_SQL = SCD2_APPLY_SQL
+
+SCD2_EXPIRE_SQL = """
+WITH b AS (SELECT batch_ts AS t FROM load_batches WHERE run_date = DATE '2024-05-31'),
+u AS (SELECT DISTINCT id FROM accounts_stage WHERE ds = '20240531' AND rowkind = 'UPDATE' AND id IS NOT NULL)
+SELECT d.id, d.email, d.nickname, d.phone_number, d.virtual_number, d.payment, d.family_account_id, d.points,
+  d.rank, d.role, d.created_on, d.last_updated_on, d.row_effective,
+  CASE WHEN d.row_indicator AND u.id IS NOT NULL THEN (SELECT t FROM b) ELSE d.row_expiration END AS row_expiration,
+  d.row_indicator AND u.id IS NULL AS row_indicator
+FROM accounts_dim d LEFT JOIN u ON d.id = u.id
+"""
+
+HISTORIC_LOAD_SQL = f"""
+SELECT {STAGE_COLUMNS} FROM accounts_stage WHERE ds <> '20240601'
+UNION ALL
+SELECT {LOG_COLUMNS}, '20240601' AS ds, row_number() OVER (ORDER BY inserted_at, log_id) - 1 AS row_id
+FROM accounts_log WHERE {in_window('inserted_at', 1717167600, 1717253999)}
+"""
+HISTORIC_LOAD_RERUN_SQL = HISTORIC_LOAD_SQL
+
+PARTITION_OVERWRITE_SQL = f"""
+SELECT {STAGE_COLUMNS} FROM accounts_stage WHERE ds <> '20240525' OR rowkind = 'UPDATE'
+"""
+
+APPEND_ROWS_SQL = f"""
+SELECT * FROM accounts_dim
+UNION ALL
+SELECT * FROM ({SCD2_INSERT_SQL}) WHERE row_effective >= (SELECT batch_ts FROM load_batches WHERE run_date = DATE '2024-05-31')
+"""

@@ -27,10 +27,17 @@ SLICE_BITS = 40
 
 
 def log_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The change log as a file stream with its declared schema."""
+    """The change log as a file stream with its declared schema.
+
+    ``path`` is a folder of log files, or one file: then its folder is watched for files of that
+    name only.
+    """
     reader = spark.readStream.schema(LOG_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    folder, _, name = path.rstrip("/").rpartition("/")
+    if name.endswith(".parquet"):
+        return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
 
 

@@ -1,8 +1,16 @@
 """Point-in-time lookups: tie each fact (an order) to the dimension version valid at its time.
 
-The lookup is an equi-join on the account id with the validity range as a join condition; the
-best version per order is then picked with a struct maximum in a partial aggregation keyed by the
-order id.  Versions are trimmed to the columns the lookup needs before the shuffle.
+A range join on the account id would pair every order of a busy account with every version of that
+account.  Instead the lookup is an *as-of scan*: versions and orders of a key are ordered together by
+time, and each order sees the latest version that started before it (``last_value_before``, which
+splits hot keys across range segments).  Versions are ordered so that, among equal start times, the
+preferred one comes last.
+
+The latest started version is the answer when it is still valid.  When it has already ended, the
+valid version (if any) must be one that outlives the start of the version after it; so the scan is
+repeated over those overlapping versions only, for the orders still open, level by level.  Histories
+where current versions are closed together need one or two levels.  Orders still open after
+``max_levels`` are finished by an exact range join restricted to the remaining overlapping versions.
 """
 
 from __future__ import annotations
@@ -11,8 +19,76 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from histdim.functions.timefn import DEFAULT_ZONE, local_date
+from histdim.operators.ordered import last_value_before, neighbour_bounds
 from histdim.schema import ACCOUNTS, DimensionSpec
 
+_PAYLOAD = ["_s", "_e", "_rank", "_points"]
+
+
+def _version_order():
+    # Start time, then the preference among equal starts, worst first: NULL points, lower points,
+    # NULL rank, larger rank.  The last version in this order is the preferred one.
+    return [
+        F.col("_time").asc(),
+        F.col("_type").asc(),
+        F.col("_points").asc_nulls_first(),
+        F.col("_rank").desc_nulls_first(),
+    ]
+
+
+def _overlapping(versions: DataFrame) -> DataFrame:
+    """Versions that are still valid when the next version (in preference order) starts."""
+    order = [F.col("_s").asc(), F.col("_points").asc_nulls_first(), F.col("_rank").desc_nulls_first()]
+    bounds = neighbour_bounds(versions, ["_k"], order, "_e", "_s")
+    return bounds.filter(F.col("_e") > F.col("after_min")).drop("before_max", "after_min")
+
+
+def _best_by_range_join(facts: DataFrame, versions: DataFrame) -> DataFrame:
+    """Exact lookup by a range join; used only for the few facts left after the as-of levels."""
+    v = versions.withColumnRenamed("_k", "_vk")
+    cond = (facts["_k"] == v["_vk"]) & (v["_s"] <= facts["_t"]) & (facts["_t"] < v["_e"])
+    matched = facts.join(v, cond)
+    preference = F.struct(
+        (-F.unix_micros("_s")).alias("a"),
+        F.col("_points").isNull().alias("b"),
+        (-F.col("_points")).alias("c"),
+        F.col("_rank").isNull().alias("d"),
+        F.col("_rank").alias("e"),
+    )
+    return matched.groupBy("_f").agg(F.min_by(F.struct(*_PAYLOAD), preference).alias("_v"))
+
+
+def as_of_versions(facts: DataFrame, versions: DataFrame, max_levels: int = 6) -> DataFrame:
+    """For facts (``_f``, ``_k``, ``_t``) and versions (``_k``, ``_s``, ``_e``, ``_rank``, ``_points``):
+    one row (``_f``, ``_v``) per fact that has a valid version, ``_v`` being the preferred one."""
+    open_facts = facts.filter(F.col("_k").isNotNull() & F.col("_t").isNotNull())
+    level_versions = versions.filter(F.col("_k").isNotNull() & (F.col("_e") > F.col("_s")))
+    found = []
+    for level in range(max_levels + 1):
+        if level == max_levels:
+            found.append(_best_by_range_join(open_facts, level_versions))
+            break
+        events = level_versions.select(
+            "_k", F.col("_s").alias("_time"), F.lit(0).alias("_type"), "_rank", "_points",
+            F.struct(*_PAYLOAD).alias("_v"), F.lit(None).cast("long").alias("_f"), F.lit(None).cast("timestamp").alias("_t"),
+        ).unionByName(
+            open_facts.select(
+                "_k", F.col("_t").alias("_time"), F.lit(1).alias("_type"), F.lit(None).cast("string").alias("_rank"),
+                F.lit(None).cast("long").alias("_points"), F.lit(None).alias("_v").cast(
+                    "struct<_s:timestamp,_e:timestamp,_rank:string,_points:bigint>"), "_f", "_t",
+            )
+        )
+        scanned = last_value_before(events, ["_k"], _version_order(), "_v", "_cand").filter(F.col("_type") == 1)
+        found.append(scanned.filter(F.col("_cand._e") > F.col("_t")).select("_f", F.col("_cand").alias("_v")))
+        open_facts = scanned.filter(F.col("_cand._e") <= F.col("_t")).select("_f", "_k", "_t")
+        if open_facts.isEmpty():
+            break
+        level_versions = _overlapping(level_versions)
+    out = found[0]
+    for part in found[1:]:
+        out = out.unionByName(part)
+    return out
+
 
 def orders_point_in_time(orders: DataFrame, dim: DataFrame, spec: DimensionSpec = ACCOUNTS) -> DataFrame:
     """Each order with the effective time, rank and points of the version valid when it was placed.
@@ -20,37 +96,23 @@ def orders_point_in_time(orders: DataFrame, dim: DataFrame, spec: DimensionSpec
     Several valid versions: greatest effective time, then greatest points (NULL last), then smallest
     rank (NULL last).  No match gives NULLs.
     """
-    versions = dim.filter(F.col(spec.key).isNotNull()).select(
-        F.col(spec.key).alias("_vid"),
-        F.col(spec.effective).alias("_eff"),
-        F.col(spec.expiration).alias("_exp"),
+    versions = dim.select(
+        F.col(spec.key).alias("_k"),
+        F.col(spec.effective).alias("_s"),
+        F.col(spec.expiration).alias("_e"),
         F.col("rank").alias("_rank"),
         F.col("points").alias("_points"),
     )
     o = orders.select("order_id", "account_id", "ordered_at")
-    cond = (
-        (o["account_id"] == versions["_vid"])
-        & (versions["_eff"] <= o["ordered_at"])
-        & (o["ordered_at"] < versions["_exp"])
-    )
-    matched = o.join(versions, cond, "inner")
-    # The preferred version has the smallest key: latest effective, then greatest points (NULL
-    # last), then smallest rank (NULL last).
-    preference = F.struct(
-        (-F.unix_micros("_eff")).alias("a"),
-        F.col("_points").isNull().alias("b"),
-        (-F.col("_points")).alias("c"),
-        F.col("_rank").isNull().alias("d"),
-        F.col("_rank").alias("e"),
-    )
-    best = matched.groupBy("order_id").agg(F.min_by(F.struct("_eff", "_rank", "_points"), preference).alias("_b"))
-    return o.join(best, "order_id", "left").select(
+    facts = o.select(F.col("order_id").alias("_f"), F.col("account_id").alias("_k"), F.col("ordered_at").alias("_t"))
+    best = as_of_versions(facts, versions)
+    return o.join(best, o["order_id"] == best["_f"], "left").select(
         "order_id",
         "account_id",
         "ordered_at",
-        F.col("_b._eff").alias("version_effective"),
-        F.col("_b._rank").alias("rank"),
-        F.col("_b._points").alias("points"),
+        F.col("_v._s").alias("version_effective"),
+        F.col("_v._rank").alias("rank"),
+        F.col("_v._points").alias("points"),
     )
 
 

@@ -143,3 +143,27 @@ def neighbour_bounds(
         .withColumn("after_min", F.least("_lmin", "_cmin"))
         .drop("_lmax", "_lmin", "_cmax", "_cmin", SEG, POS)
     )
+
+
+def last_value_before(
+    df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], value: str, out_col: str
+) -> DataFrame:
+    """Add ``out_col`` = the last non-NULL ``value`` on the key's earlier rows in ``order``.
+
+    This is an as-of scan: rows carrying a value (for example dimension versions) and rows asking
+    for one (for example facts) are ordered together, and each row sees the latest value before it.
+    Segments carry their last value to the key's later segments through a per-segment table.
+    """
+    seg = _keyed_segments(df, keys, order)
+    w = Window.partitionBy(*keys, SEG).orderBy(POS).rowsBetween(Window.unboundedPreceding, -1)
+    local = seg.withColumn("_lv", F.last(value, ignorenulls=True).over(w))
+    stats = seg.groupBy(*keys, SEG).agg(
+        F.max_by(F.col(value), F.when(F.col(value).isNotNull(), F.col(POS))).alias("_slast")
+    )
+    wk = Window.partitionBy(*keys).orderBy(SEG).rowsBetween(Window.unboundedPreceding, -1)
+    carry = stats.select(*keys, SEG, F.last("_slast", ignorenulls=True).over(wk).alias("_carry"))
+    return (
+        local.join(carry, [*keys, SEG], "left")
+        .withColumn(out_col, F.coalesce("_lv", "_carry"))
+        .drop("_lv", "_carry", SEG, POS)
+    )

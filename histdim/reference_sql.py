@@ -298,3 +298,168 @@ SELECT * FROM accounts_dim
 UNION ALL
 SELECT * FROM ({SCD2_INSERT_SQL}) WHERE row_effective >= (SELECT batch_ts FROM load_batches WHERE run_date = DATE '2024-05-31')
 """
+
+
+def _replay(changes: str, previous: str) -> str:
+    """Versions for changes ``ch`` (business columns, rowkind, o1, o2 unique order, t batch micros)
+    applied to ``previous``: k restarts per batch time, a version closes at the first later UPDATE of
+    its id in (o1, o2) order, and a current previous row closes at its id's first UPDATE."""
+    return f"""
+WITH ch AS MATERIALIZED ({changes}),
+v AS MATERIALIZED (
+  SELECT *, t + CASE WHEN id IS NULL THEN 0
+      ELSE row_number() OVER (PARTITION BY id, t ORDER BY o1, o2) - 1 END AS eff
+  FROM ch WHERE rowkind IN ('INSERT', 'UPDATE')),
+nv AS (SELECT *, CASE WHEN id IS NULL THEN NULL ELSE
+  (SELECT min(u.eff) FROM v u WHERE u.id = v.id AND u.rowkind = 'UPDATE'
+     AND (u.o1 > v.o1 OR (u.o1 = v.o1 AND u.o2 > v.o2))) END AS closed FROM v),
+f AS (SELECT id, min(eff) AS c FROM v WHERE rowkind = 'UPDATE' AND id IS NOT NULL GROUP BY id)
+SELECT d.id, d.email, d.nickname, d.phone_number, d.virtual_number, d.payment, d.family_account_id, d.points,
+  d.rank, d.role, d.created_on, d.last_updated_on, d.row_effective,
+  CASE WHEN d.row_indicator AND f.c IS NOT NULL THEN {ts_from_us('f.c')} ELSE d.row_expiration END AS row_expiration,
+  d.row_indicator AND f.c IS NULL AS row_indicator
+FROM ({previous}) d LEFT JOIN f ON d.id = f.id
+UNION ALL
+SELECT {BUSINESS}, {ts_from_us('eff')} AS row_effective,
+  CASE WHEN closed IS NULL THEN {OPEN_END} ELSE {ts_from_us('closed')} END AS row_expiration,
+  closed IS NULL AS row_indicator
+FROM nv
+"""
+
+
+EMPTY_DIM = "SELECT * FROM accounts_dim WHERE false"
+
+
+def _batch_us(run_date: str) -> str:
+    return f"(SELECT epoch_us(batch_ts) FROM load_batches WHERE run_date = DATE '{run_date}')"
+
+
+def _day_window_rows(day_label: str) -> str:
+    """Log rows of one Seoul day, numbered as the historic load numbers them."""
+    return f"""
+SELECT *, row_number() OVER (ORDER BY inserted_at, log_id) - 1 AS row_id FROM accounts_log
+WHERE inserted_at IS NOT NULL AND strftime({seoul_day('inserted_at')}, '%Y%m%d') = '{day_label}'
+"""
+
+
+DIMENSION_LOAD_MULTI_PARTITION_SQL = _replay(
+    f"SELECT *, ds AS o1, row_id AS o2, {_batch_us('2024-05-31')} AS t FROM accounts_stage "
+    "WHERE ds BETWEEN '20240525' AND '20240531'",
+    "SELECT * FROM accounts_dim",
+)
+
+DIMENSION_REPLAY_SQL = _replay(
+    """SELECT s.*, s.ds AS o1, s.row_id AS o2, epoch_us(b.batch_ts) AS t FROM accounts_stage s
+       JOIN load_batches b ON strftime(b.run_date, '%Y%m%d') = s.ds
+       WHERE s.ds BETWEEN '20240525' AND '20240531'""",
+    "SELECT * FROM accounts_dim",
+)
+
+DIMENSION_INCREMENTAL_RESUME_SQL = _replay(
+    f"""SELECT *, ds AS o1, row_id AS o2,
+          CASE WHEN row_id < 17179869184 THEN {_batch_us('2024-05-31')}
+               ELSE {_batch_us('2024-05-31')} + 3600000000 END AS t
+        FROM accounts_stage WHERE ds = '20240531'""",
+    "SELECT * FROM accounts_dim",
+)
+
+LOG_TO_DIMENSION_SQL = _replay(
+    f"SELECT *, 0 AS o1, row_id AS o2, {_batch_us('2024-06-01')} AS t FROM ({_day_window_rows('20240601')})",
+    "SELECT * FROM accounts_dim",
+)
+
+DIMENSION_REBUILD_SQL = _replay(
+    f"""SELECT l.*, strftime({seoul_day('l.inserted_at')}, '%Y%m%d') AS o1,
+          row_number() OVER (PARTITION BY {seoul_day('l.inserted_at')} ORDER BY l.inserted_at, l.log_id) AS o2,
+          epoch_us(b.batch_ts) AS t
+        FROM accounts_log l JOIN load_batches b ON b.run_date = {seoul_day('l.inserted_at')}
+        WHERE l.inserted_at IS NOT NULL AND b.run_date BETWEEN DATE '2024-06-01' AND DATE '2024-06-30'""",
+    EMPTY_DIM,
+)
+
+STAGE_BACKFILL_SQL = f"""
+WITH days AS (SELECT strftime(run_date, '%Y%m%d') AS ds FROM load_batches),
+logged AS (
+  SELECT l.*, strftime({seoul_day('l.inserted_at')}, '%Y%m%d') AS ds FROM accounts_log l WHERE l.inserted_at IS NOT NULL),
+staged AS (
+  SELECT {LOG_COLUMNS}, ds, row_number() OVER (PARTITION BY ds ORDER BY inserted_at, log_id) - 1 AS row_id
+  FROM logged WHERE ds IN (SELECT ds FROM days))
+SELECT {STAGE_COLUMNS} FROM accounts_stage WHERE ds NOT IN (SELECT DISTINCT ds FROM staged)
+UNION ALL
+SELECT {STAGE_COLUMNS} FROM staged
+"""
+
+LATE_ARRIVAL_RESTAGE_SQL = f"""
+WITH w AS (
+  SELECT DISTINCT strftime({seoul_day('inserted_at')}, '%Y%m%d') AS ds, log_id FROM accounts_log
+  WHERE inserted_at IS NOT NULL),
+p AS (SELECT DISTINCT ds, log_id FROM accounts_stage)
+SELECT w.ds, count(*) AS window_changes,
+  count(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM p WHERE p.ds = w.ds AND p.log_id = w.log_id)) AS missing
+FROM w WHERE w.ds IN (SELECT ds FROM p) GROUP BY w.ds
+HAVING count(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM p WHERE p.ds = w.ds AND p.log_id = w.log_id)) > 0
+"""
+
+STAGING_FROM_TEXT_LOG_SQL = f"""
+SELECT *, '20240601' AS ds, row_number() OVER (ORDER BY inserted_at, log_id) - 1 AS row_id
+FROM accounts_log_text WHERE {in_window('inserted_at', 1717167600, 1717253999)}
+"""
+
+_TS_TEXT = r"'^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$'"
+
+
+def _ts_ok(col: str) -> str:
+    return (
+        f"({col} IS NULL OR (regexp_matches({col}, {_TS_TEXT}) "
+        f"AND try_strptime(replace({col}, 'T', ' '), ['%Y-%m-%d %H:%M:%S.%f', '%Y-%m-%d %H:%M:%S']) IS NOT NULL))"
+    )
+
+
+QUALITY_FILTER_SQL = f"""
+SELECT log_id, reason IS NULL AS accepted, reason FROM (
+  SELECT log_id, CASE
+    WHEN id IS NULL THEN 'null_key'
+    WHEN rowkind IS NULL OR rowkind NOT IN ('INSERT', 'UPDATE', 'DELETE') THEN 'bad_kind'
+    WHEN inserted_at IS NULL THEN 'null_time'
+    WHEN points IS NOT NULL AND NOT (regexp_matches(regexp_replace(points, '^\\s+|\\s+$', '', 'g'), '^[+-]?[0-9]+$')
+         AND TRY_CAST(regexp_replace(points, '^\\s+|\\s+$', '', 'g') AS BIGINT) IS NOT NULL) THEN 'bad_points'
+    WHEN NOT ({_ts_ok('created_on')} AND {_ts_ok('last_updated_on')}) THEN 'bad_timestamp'
+  END AS reason FROM accounts_log_text)
+"""
+
+ATTRIBUTE_CHANGES_SQL = """
+WITH o AS (
+  SELECT *, lag(struct_pack(email, nickname, phone_number, virtual_number, payment, family_account_id, points, rank,
+    role, created_on, last_updated_on)) OVER w AS p, row_number() OVER w AS n
+  FROM accounts_dim WHERE id IS NOT NULL
+  WINDOW w AS (PARTITION BY id ORDER BY row_effective, row_expiration))
+SELECT id, row_effective, list_sort(list_filter([
+  CASE WHEN created_on IS DISTINCT FROM p.created_on THEN 'created_on' END,
+  CASE WHEN email IS DISTINCT FROM p.email THEN 'email' END,
+  CASE WHEN family_account_id IS DISTINCT FROM p.family_account_id THEN 'family_account_id' END,
+  CASE WHEN last_updated_on IS DISTINCT FROM p.last_updated_on THEN 'last_updated_on' END,
+  CASE WHEN nickname IS DISTINCT FROM p.nickname THEN 'nickname' END,
+  CASE WHEN payment IS DISTINCT FROM p.payment THEN 'payment' END,
+  CASE WHEN phone_number IS DISTINCT FROM p.phone_number THEN 'phone_number' END,
+  CASE WHEN points IS DISTINCT FROM p.points THEN 'points' END,
+  CASE WHEN rank IS DISTINCT FROM p.rank THEN 'rank' END,
+  CASE WHEN role IS DISTINCT FROM p.role THEN 'role' END,
+  CASE WHEN virtual_number IS DISTINCT FROM p.virtual_number THEN 'virtual_number' END
+], lambda x: x IS NOT NULL)) AS changed
+FROM o WHERE n > 1
+"""
+
+DIMENSION_DIFF_SQL = f"""
+WITH after AS MATERIALIZED ({SCD2_APPLY_SQL}),
+added AS (SELECT * FROM after EXCEPT ALL SELECT * FROM accounts_dim)
+SELECT a.id, a.row_effective, a.row_indicator,
+  CASE WHEN EXISTS (SELECT 1 FROM accounts_dim b WHERE
+    b.id IS NOT DISTINCT FROM a.id AND b.email IS NOT DISTINCT FROM a.email
+    AND b.nickname IS NOT DISTINCT FROM a.nickname AND b.phone_number IS NOT DISTINCT FROM a.phone_number
+    AND b.virtual_number IS NOT DISTINCT FROM a.virtual_number AND b.payment IS NOT DISTINCT FROM a.payment
+    AND b.family_account_id IS NOT DISTINCT FROM a.family_account_id AND b.points IS NOT DISTINCT FROM a.points
+    AND b.rank IS NOT DISTINCT FROM a.rank AND b.role IS NOT DISTINCT FROM a.role
+    AND b.created_on IS NOT DISTINCT FROM a.created_on AND b.last_updated_on IS NOT DISTINCT FROM a.last_updated_on
+    AND b.row_effective IS NOT DISTINCT FROM a.row_effective) THEN 'closed' ELSE 'new' END AS change
+FROM added a
+"""

@@ -29,6 +29,8 @@ def _norm(v):
     if isinstance(v, (float, Decimal)):
         f = float(v)
         return ("f", None if math.isnan(f) else round(f, 6))
+    if isinstance(v, dict):
+        return tuple(_norm(x) for x in v.values())
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, bool):

@@ -106,9 +106,19 @@ def log_dedup(log_df: DataFrame) -> DataFrame:
     return log_df.dropDuplicates(["log_id"])
 
 
-def stratified_sample(df: DataFrame, strata_col: str, fraction: float, seed: int = 7) -> DataFrame:
-    """Keep each row independently with probability ``fraction`` inside its stratum (NULL is one)."""
-    return df.filter(F.rand(seed) < F.lit(float(fraction)))
+def stratified_sample(
+    df: DataFrame, strata_col: str, fraction: float, seed: int = 7, fractions: dict | None = None
+) -> DataFrame:
+    """Keep each row independently with its stratum's probability (NULL is a stratum of its own).
+
+    ``fractions`` maps stratum values to their own probability; other strata use ``fraction``.
+    Each row draws once from a seeded generator, so the sample needs no shuffle.
+    """
+    p = F.lit(float(fraction))
+    for value, frac in (fractions or {}).items():
+        match = F.col(strata_col).isNull() if value is None else F.col(strata_col) == F.lit(value)
+        p = F.when(match, F.lit(float(frac))).otherwise(p)
+    return df.filter(F.rand(seed) < p)
 
 
 def latest_images(changes: DataFrame, columns: list[str]) -> DataFrame:

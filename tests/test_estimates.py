@@ -69,3 +69,12 @@ def test_sample_sizes_per_stratum(spark, data_root, scale):
         k = got.get(kind, 0)
         assert abs(k - 0.01 * m) <= 4 * math.sqrt(0.01 * m * 0.99) + 1, (kind, k, m)
     assert sample.subtract(runs.table_scan(spark, tables)).count() == 0
+
+
+def test_stratum_fractions(spark):
+    from histdim.operators.logstats import stratified_sample
+
+    df = spark.range(20000).selectExpr("CASE WHEN id % 2 = 0 THEN 'a' ELSE NULL END AS k", "id")
+    got = {r["k"]: r["count"] for r in stratified_sample(df, "k", 0.1, fractions={None: 0.5}).groupBy("k").count().collect()}
+    assert abs(got["a"] - 1000) <= 4 * (1000 * 0.9) ** 0.5 + 1
+    assert abs(got[None] - 5000) <= 4 * (10000 * 0.25) ** 0.5 + 1

@@ -231,3 +231,25 @@ def diff_snapshots(before: DataFrame, after: DataFrame, spec: DimensionSpec = AC
     fresh = added.join(prior, cond, "left_anti").withColumn("change", F.lit("new"))
     return was_there.unionByName(fresh).select(spec.key, spec.effective, spec.current, "change")
 
+
+
+def version_churn_by_day(dim: DataFrame, zone: str = "Asia/Seoul", spec: DimensionSpec = ACCOUNTS) -> DataFrame:
+    """Per local day: versions that took effect, versions that ended, and the net change of live versions.
+
+    Open-ended versions never end.  Both sides are partial counts keyed by day, joined on a table
+    with one row per day.
+    """
+    from histdim.functions.timefn import local_date
+
+    opened = dim.groupBy(local_date(spec.effective, zone).alias("day")).agg(F.count(F.lit(1)).alias("opened"))
+    ended = (
+        dim.filter(F.col(spec.expiration) != open_end())
+        .groupBy(local_date(spec.expiration, zone).alias("day"))
+        .agg(F.count(F.lit(1)).alias("closed"))
+    )
+    return opened.join(ended, "day", "full").select(
+        "day",
+        F.coalesce("opened", F.lit(0)).alias("opened"),
+        F.coalesce("closed", F.lit(0)).alias("closed"),
+        (F.coalesce("opened", F.lit(0)) - F.coalesce("closed", F.lit(0))).alias("net"),
+    )

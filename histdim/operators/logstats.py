@@ -133,6 +133,19 @@ def latest_images(changes: DataFrame, columns: list[str]) -> DataFrame:
     return latest_by_id(applied, columns)
 
 
+def merge_latest(image: DataFrame | None, changes: DataFrame, columns: list[str]) -> DataFrame:
+    """Upsert applied changes into a one-row-per-id image: a row is replaced only by a later one.
+
+    The image and the batch's applied changes are combined and reduced per id in one partial
+    aggregation, so an account with many changes is pre-aggregated before the shuffle.
+    """
+    applied = changes.filter(
+        F.col("rowkind").isin(INSERT, UPDATE) & F.col("id").isNotNull() & F.col("inserted_at").isNotNull()
+    ).select(*columns)
+    rows = applied if image is None else image.select(*columns).unionByName(applied)
+    return latest_by_id(rows, columns)
+
+
 def latest_by_id(rows: DataFrame, columns: list[str]) -> DataFrame:
     """Per id, the row with the greatest (inserted_at, log_id), all ``columns`` kept."""
     rest = [c for c in columns if c not in ("inserted_at", "log_id")]
@@ -193,3 +206,25 @@ def late_arrival_report(log_df: DataFrame, stage: DataFrame, zone: str = DEFAULT
         .agg(F.count(F.lit(1)).alias("window_changes"), F.count(F.when(F.col("_hit").isNull(), 1)).alias("missing"))
         .filter(F.col("missing") > 0)
     )
+
+
+def stage_key_skew(stage: DataFrame) -> DataFrame:
+    """Per staged day: rows, distinct accounts, and the hottest account with its share of the rows.
+
+    Sizing a load (and spotting a key that would dominate one task) needs exactly this; it is two
+    partial aggregations, first per (day, account), then per day.  Ties go to the smaller id.
+    """
+    per_key = stage.filter(F.col("id").isNotNull()).groupBy("ds", "id").agg(F.count(F.lit(1)).alias("_n"))
+    hottest = per_key.groupBy("ds").agg(
+        F.count(F.lit(1)).alias("accounts"),
+        F.min_by(F.struct("id", "_n"), F.struct((-F.col("_n")).alias("a"), F.col("id").alias("b"))).alias("_top"),
+    )
+    totals = stage.groupBy("ds").agg(F.count(F.lit(1)).alias("rows"))
+    return totals.join(hottest, "ds", "left").select(
+        "ds",
+        "rows",
+        F.coalesce("accounts", F.lit(0)).alias("accounts"),
+        F.col("_top.id").alias("top_id"),
+        F.col("_top._n").alias("top_changes"),
+        (F.col("_top._n") / F.col("rows")).alias("top_share"),
+    )

@@ -463,3 +463,21 @@ SELECT a.id, a.row_effective, a.row_indicator,
     AND b.row_effective IS NOT DISTINCT FROM a.row_effective) THEN 'closed' ELSE 'new' END AS change
 FROM added a
 """
+
+STAGE_KEY_SKEW_SQL = """
+WITH k AS (SELECT ds, id, count(*) AS n FROM accounts_stage WHERE id IS NOT NULL GROUP BY ds, id),
+t AS (SELECT ds, count(*) AS rows FROM accounts_stage GROUP BY ds),
+h AS (SELECT ds, count(*) AS accounts, arg_min({'id': id, 'n': n}, (-n, id)) AS top FROM k GROUP BY ds)
+SELECT t.ds, t.rows, coalesce(h.accounts, 0) AS accounts, h.top.id AS top_id, h.top.n AS top_changes,
+  h.top.n / t.rows AS top_share
+FROM t LEFT JOIN h USING (ds)
+"""
+
+VERSION_CHURN_BY_DAY_SQL = f"""
+WITH o AS (SELECT {seoul_day('row_effective')} AS day, count(*) AS opened FROM accounts_dim GROUP BY 1),
+c AS (SELECT {seoul_day('row_expiration')} AS day, count(*) AS closed FROM accounts_dim
+      WHERE row_expiration <> {OPEN_END} GROUP BY 1)
+SELECT coalesce(o.day, c.day) AS day, coalesce(opened, 0) AS opened, coalesce(closed, 0) AS closed,
+  coalesce(opened, 0) - coalesce(closed, 0) AS net
+FROM o FULL JOIN c ON o.day = c.day
+"""

@@ -364,11 +364,13 @@ def quality_filter(spark: SparkSession, d: str) -> DataFrame:
 
 
 def latest_account_image(spark: SparkSession, d: str) -> DataFrame:
-    """Upsert each account's latest applied change into a one-row-per-account table."""
+    """Merge each account's latest applied change into a one-row-per-account image table."""
     columns = ["log_id", *ACCOUNTS.business_columns, "inserted_at"]
     target = scratch_dir(spark, "latest-image") + "/image"
-    sinks.write_snapshot(ls.latest_images(_log(spark, d), columns), target)
-    return spark.read.parquet(target).select(*columns)
+    image_schema = T.StructType([LOG_SCHEMA[c] for c in columns])
+    empty = spark.createDataFrame([], image_schema)
+    sinks.write_snapshot(ls.merge_latest(empty, _log(spark, d), columns), target)
+    return spark.read.schema(image_schema).parquet(target).select(*columns)
 
 
 def log_dedup(spark: SparkSession, d: str) -> DataFrame:
@@ -510,3 +512,16 @@ def streaming_latest_image(spark: SparkSession, d: str) -> DataFrame:
     work = scratch_dir(spark, "stream-latest")
     return loads.latest_image_stream(spark, table_path(d, "accounts_log"), f"{work}/image", f"{work}/checkpoint")
 
+
+
+# --- reports added for load planning ----------------------------------------------------------
+
+
+def stage_key_skew(spark: SparkSession, d: str) -> DataFrame:
+    """Per staged day, the hottest account's share of the changes."""
+    return ls.stage_key_skew(_stage(spark, d))
+
+
+def version_churn_by_day(spark: SparkSession, d: str) -> DataFrame:
+    """Per Seoul day, dimension versions opened and closed."""
+    return hist.version_churn_by_day(_dim(spark, d))

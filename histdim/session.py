@@ -42,4 +42,5 @@ def recommended_builder(master: str = "local[*]", shuffle_partitions: int = 8) -
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.sources.partitionOverwriteMode", "dynamic")
         .config("spark.ui.enabled", "false")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     )

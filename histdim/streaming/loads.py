@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from histdim.functions.timefn import DEFAULT_ZONE, local_date, partition_label
-from histdim.operators.logstats import latest_by_id
+from histdim.operators.logstats import merge_latest
 from histdim.operators.ordered import dense_position
 from histdim.operators.scd2 import scd2_apply
 from histdim.schema import ACCOUNTS, INSERT, LOG_SCHEMA, STAGE_SCHEMA, UPDATE, DimensionSpec
@@ -200,12 +200,8 @@ def latest_image_stream(spark: SparkSession, log_path: str, out_root: str, check
     chain = SnapshotChain(spark, out_root, None, schema)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        applied = batch.filter(
-            F.col("rowkind").isin(INSERT, UPDATE) & F.col("id").isNotNull() & F.col("inserted_at").isNotNull()
-        ).select(*columns)
         previous = chain.read(chain.latest_before(batch_id))
-        rows = applied if previous is None else previous.unionByName(applied)
-        chain.commit(batch_id, latest_by_id(rows, columns))
+        chain.commit(batch_id, merge_latest(previous, batch, columns))
 
     _run(log_stream(spark, log_path), checkpoint, handle)
     return chain.latest()

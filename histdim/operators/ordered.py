@@ -4,10 +4,10 @@ A global ``row_number()`` moves every row to one task, and a window partitioned
 that key's rows to one task.  Both are replaced here by *range segments*: rows are range-partitioned
 on the full sort order plus a copy discriminator (so even identical rows can be split), sorted inside
 each segment, and materialized with a reliable ``checkpoint()`` so that every later step sees the
-same segments.  Each segment is about ``rows / spark.sql.shuffle.partitions`` in size.
+same segments.  A segment holds at most about a million rows (more segments are used as the input grows).
 
 * ``dense_position`` numbers rows 0..n-1 in a total order: segment offsets come from a table with
-  one row per segment (bounded by the partition count, so it is safe to broadcast).
+  one row per segment (a hundred thousand rows even at 10^11 input rows, so it is safe to broadcast).
 * ``previous_row`` gives each row the values of the row before it in the same key's order.
 * ``neighbour_bounds`` gives each row the maximum of a column over the key's earlier rows and the
   minimum of a column over its later rows.
@@ -36,17 +36,34 @@ def _sort_key(c: Column | str) -> Column:
     return F.col(c).asc_nulls_first() if isinstance(c, str) else c
 
 
+ROWS_PER_SEGMENT = 1_000_000
+
+
+def segment_count(df: DataFrame, rows_per_segment: int = ROWS_PER_SEGMENT) -> int:
+    """Enough segments that none holds more than about ``rows_per_segment`` rows.
+
+    One count of the input (answered from Parquet footers for a plain scan); never fewer segments
+    than the session's shuffle partitions.
+    """
+    try:
+        floor = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    except ValueError:
+        floor = 200
+    return max(floor, -(-df.count() // rows_per_segment))
+
+
 def range_segments(df: DataFrame, order: Sequence[Column | str], segments: int | None = None) -> DataFrame:
     """Range-partition ``df`` on ``order`` and materialize it with ``SEG`` and ``POS`` columns.
 
     ``SEG`` rises with the order; ``POS`` is the 0-based rank inside the segment.  Rows that tie on
     the whole order (redelivered copies) are split by their scan position, so no group of copies
-    can pile into one segment.  The result is a reliable checkpoint in the shared checkpoint folder:
-    lineage is cut and a lost executor does not change the numbering.
+    can pile into one segment, and the segment count grows with the input so that a segment stays
+    near ``ROWS_PER_SEGMENT`` rows.  The result is a reliable checkpoint in the shared checkpoint
+    folder: lineage is cut and a lost executor does not change the numbering.
     """
     spark = df.sparkSession
     checkpoint_root(spark)
-    parts = segments or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = segments or segment_count(df)
     keys = [_sort_key(c) for c in order] + [F.col(_TIE).asc()]
     ranged = (
         df.withColumn(_TIE, F.monotonically_increasing_id())
@@ -74,7 +91,7 @@ def dense_position(df: DataFrame, order: Sequence[Column | str], out_col: str) -
     """
     segmented = range_segments(df, order)
     offsets = segment_offsets(segmented)
-    # One row per segment: the broadcast side's size is bounded by the partition count.
+    # One row per segment (about rows / ROWS_PER_SEGMENT): a small table, safe to broadcast.
     return (
         segmented.join(F.broadcast(offsets), SEG)
         .withColumn(out_col, (F.col("_offset") + F.col(POS)).cast("long"))

@@ -41,14 +41,18 @@ def log_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None
     return reader.parquet(path)
 
 
+# How streams are triggered: ``None`` processes what is available and stops (catch-up runs and
+# tests); a processing-time interval such as "5 minutes" keeps the stream running.
+TRIGGER_INTERVAL: str | None = None
+
+
 def _run(stream: DataFrame, checkpoint: str, handler: Callable[[DataFrame, int], None], mode: str = "append") -> None:
-    query = (
-        stream.writeStream.outputMode(mode)
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(handler)
-        .trigger(availableNow=True)
-        .start()
-    )
+    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(handler)
+    if TRIGGER_INTERVAL:
+        writer = writer.trigger(processingTime=TRIGGER_INTERVAL)
+    else:
+        writer = writer.trigger(availableNow=True)
+    query = writer.start()
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))

@@ -4,7 +4,7 @@ import math
 
 import pytest
 
-from histdim import reference_sql as q
+from histdim import expected_sql as q
 from histdim import runs
 from tests.sqlcompare import duck
 

@@ -44,7 +44,9 @@ def _brute(versions, facts):
 @pytest.mark.parametrize("seed,levels", [(1, 6), (2, 1), (3, 0), (4, 2)])
 def test_as_of_matches_brute_force(spark, seed, levels):
     versions, facts = _case(seed)
-    ts = lambda m: None if m is None else BASE + timedelta(minutes=m)
+    def ts(m):
+        return None if m is None else BASE + timedelta(minutes=m)
+
     vdf = spark.createDataFrame(
         [(k, ts(s), ts(e), r, p) for k, s, e, r, p in versions],
         "_k string, _s timestamp, _e timestamp, _rank string, _points bigint",

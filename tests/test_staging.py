@@ -15,6 +15,7 @@ START, END = 1717340400, 1717340460
 
 
 def _log(spark, rows):
+    # Keys and nicknames are made up for the test; the nickname carries a quote, a backslash and Hangul.
     full = []
     for log_id, ts in rows:
         full.append((log_id, f"k{log_id}", None, "O'Neil \\ 한글", None, None, None, None, log_id, None, None, None, None, "UPDATE", ts))

@@ -114,3 +114,17 @@ def test_empty_start(spark):
     changes = _random_changes(rnd, 50)
     got = _out(scd2_apply(empty_dimension(spark, ACCOUNTS), _changes_df(spark, [(T0, changes)]), ACCOUNTS, T0, order=["ds", "row_id"]))
     assert got == model([], [(T0, changes)])
+
+
+def test_independent_of_input_partitioning_and_counts(spark):
+    rnd = random.Random(51)
+    dim = _dim_rows(rnd)
+    changes = _random_changes(rnd, 150, big_gaps=True)
+    batch = _changes_df(spark, [(T0, changes)])
+    base = _out(scd2_apply(_dim_df(spark, dim), batch, ACCOUNTS, T0, order=["ds", "row_id"]))
+    shuffled = _out(scd2_apply(_dim_df(spark, dim).repartition(3), batch.repartition(7), ACCOUNTS, T0, order=["ds", "row_id"]))
+    assert base == shuffled
+    applied = sum(1 for c in changes if c[1] in ("INSERT", "UPDATE"))
+    assert len(base) == len(dim) + applied
+    closed_before = sorted((tuple(r) for r in dim if not r[4]), key=_sort_key)
+    assert all(r in base for r in closed_before)

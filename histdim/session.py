@@ -15,13 +15,19 @@ from pyspark.sql import SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of this session, set up locally only when the cluster names none."""
+    """The shared checkpoint folder of this session.
+
+    A local session without one gets a temporary folder; on a cluster the setting is required,
+    because executors must all reach the folder and it must outlive any one machine.
+    """
     sc = spark.sparkContext
     root = sc.getCheckpointDir()
     if root:
         return root.rstrip("/")
     root = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if not root:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster (for example on HDFS or S3)")
         root = tempfile.mkdtemp(prefix="histdim-")
     sc.setCheckpointDir(root)
     return sc.getCheckpointDir().rstrip("/")

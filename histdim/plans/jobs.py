@@ -243,18 +243,13 @@ def dimension_replay(
     Each day's load reads the snapshot written by the day before.  Returns the last snapshot.
     """
     spec = dimension_spec(dimension)
-    spark = stage.sparkSession
-    current = previous
+    current = previous.select(*spec.columns)
     for run in runs:
         path = f"{out_dir}/ds={run['ds']}"
         current = dimension_incremental(
             stage, current, path, spec.name, batch_ts=run["batch_us"], partition=run["ds"], preview=0
         )
-    return current if runs else read_snapshot_df(previous, spec)
-
-
-def read_snapshot_df(df: DataFrame, spec: DimensionSpec) -> DataFrame:
-    return df.select(*spec.columns)
+    return current
 
 
 def replay_days(

@@ -26,6 +26,27 @@ def partition_overwrite(df: DataFrame, path: str, partition_col: str) -> None:
     )
 
 
+def overwrite_table_partitions(df: DataFrame, table: str) -> None:
+    """Replace only the partitions present in ``df`` in a partitioned catalog table.
+
+    ``insertInto`` ignores a per-writer overwrite mode and would erase every other partition, so the
+    session's mode is switched to dynamic for this one write and restored afterwards.  Columns are
+    matched by name and put in the table's order, because ``insertInto`` matches by position.
+    """
+    spark = df.sparkSession
+    columns = spark.table(table).columns
+    missing = [c for c in columns if c not in df.columns]
+    if missing:
+        raise ValueError(f"frame lacks column(s) {missing} of table {table}")
+    key = "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "dynamic")
+    try:
+        df.select(*columns).write.insertInto(table, overwrite=True)
+    finally:
+        spark.conf.set(key, before)
+
+
 def append_rows(df: DataFrame, path: str, columns: list[str]) -> None:
     """Append rows to an existing table folder, matching columns by name; existing files are kept."""
     df.select(*columns).write.mode("append").parquet(path)

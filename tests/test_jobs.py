@@ -103,3 +103,19 @@ def test_previous_snapshot_is_kept(spark, sf001, workdir):
     n = first.count()
     jobs.dimension_incremental(stage, first, f"{workdir}/b", "accounts", batch_ts=T + 10**9, partition="20240531")
     assert spark.read.parquet(f"{workdir}/a").count() == n
+
+
+def test_catalog_partition_overwrite_keeps_other_partitions(spark, sf001):
+    from histdim.sources.sinks import overwrite_table_partitions
+
+    stage = read_table(spark, sf001, "accounts_stage")
+    table = "stage_overwrite_check"
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    stage.filter("ds IN ('20240530', '20240531')").write.partitionBy("ds").saveAsTable(table)
+    before_30 = spark.table(table).filter("ds = '20240530'").count()
+    updates = stage.filter("ds = '20240531' AND rowkind = 'UPDATE'")
+    overwrite_table_partitions(updates.select(*reversed(updates.columns)), table)
+    after = spark.table(table)
+    assert after.filter("ds = '20240530'").count() == before_30
+    assert after.filter("ds = '20240531'").count() == updates.count()
+    assert spark.conf.get("spark.sql.sources.partitionOverwriteMode") == "STATIC"

@@ -39,17 +39,13 @@ def _sort_key(c: Column | str) -> Column:
 ROWS_PER_SEGMENT = 1_000_000
 
 
-def segment_count(df: DataFrame, rows_per_segment: int = ROWS_PER_SEGMENT) -> int:
-    """Enough segments that none holds more than about ``rows_per_segment`` rows.
+def segment_count(df: DataFrame, rows_per_segment: int | None = None) -> int:
+    """Enough segments that none holds more than ``rows_per_segment`` rows (0 for an empty input).
 
-    One count of the input (answered from Parquet footers for a plain scan); never fewer segments
-    than the session's shuffle partitions.
+    One count of the input, answered from Parquet footers for a plain scan.  Inputs up to
+    ``rows_per_segment`` rows take a single segment, which needs no range sampling.
     """
-    try:
-        floor = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    except ValueError:
-        floor = 200
-    return max(floor, -(-df.count() // rows_per_segment))
+    return -(-df.count() // (rows_per_segment or ROWS_PER_SEGMENT))
 
 
 def range_segments(df: DataFrame, order: Sequence[Column | str], segments: int | None = None) -> DataFrame:
@@ -57,13 +53,15 @@ def range_segments(df: DataFrame, order: Sequence[Column | str], segments: int |
 
     ``SEG`` rises with the order; ``POS`` is the 0-based rank inside the segment.  Rows that tie on
     the whole order (redelivered copies) are split by their scan position, so no group of copies
-    can pile into one segment, and the segment count grows with the input so that a segment stays
-    near ``ROWS_PER_SEGMENT`` rows.  The result is a reliable checkpoint in the shared checkpoint
-    folder: lineage is cut and a lost executor does not change the numbering.
+    can pile into one segment, and the segment count grows with the input so that no segment holds
+    more than ``ROWS_PER_SEGMENT`` rows.  The result is a reliable checkpoint in the shared
+    checkpoint folder: lineage is cut and a lost executor does not change the numbering.
     """
     spark = df.sparkSession
     checkpoint_root(spark)
-    parts = segments or segment_count(df)
+    parts = segments if segments is not None else segment_count(df)
+    if parts == 0:
+        return df.withColumn(SEG, F.lit(0).cast("long")).withColumn(POS, F.lit(0).cast("long")).limit(0)
     keys = [_sort_key(c) for c in order] + [F.col(_TIE).asc()]
     ranged = (
         df.withColumn(_TIE, F.monotonically_increasing_id())

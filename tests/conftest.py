@@ -54,3 +54,11 @@ def workdir(spark):
     from histdim.session import scratch_dir
 
     return scratch_dir(spark, "test")
+
+
+@pytest.fixture()
+def small_segments(monkeypatch):
+    """Force many range segments so that values are carried across segment borders."""
+    import histdim.operators.ordered as ordered
+
+    monkeypatch.setattr(ordered, "ROWS_PER_SEGMENT", 23)

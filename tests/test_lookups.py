@@ -42,7 +42,7 @@ def _brute(versions, facts):
 
 
 @pytest.mark.parametrize("seed,levels", [(1, 6), (2, 1), (3, 0), (4, 2)])
-def test_as_of_matches_brute_force(spark, seed, levels):
+def test_as_of_matches_brute_force(spark, seed, levels, small_segments):
     versions, facts = _case(seed)
     def ts(m):
         return None if m is None else BASE + timedelta(minutes=m)

@@ -18,7 +18,7 @@ def _rows(seed=5, n=400):
     return out
 
 
-def test_dense_position_is_a_permutation_in_order(spark):
+def test_dense_position_is_a_permutation_in_order(spark, small_segments):
     rows = _rows()
     df = spark.createDataFrame(rows, "k string, t int, v int, i int")
     got = dense_position(df, [F.col("t").asc_nulls_first(), F.col("i").asc()], "pos").collect()
@@ -28,7 +28,7 @@ def test_dense_position_is_a_permutation_in_order(spark):
     assert keys == sorted(keys)
 
 
-def test_previous_row_and_bounds_match_python(spark):
+def test_previous_row_and_bounds_match_python(spark, small_segments):
     rows = [r for r in _rows() if r[0] is not None and r[1] is not None]
     df = spark.createDataFrame(rows, "k string, t int, v int, i int")
     prev = previous_row(df, ["k"], [F.col("t").asc(), F.col("i").asc()], ["v", "i"]).collect()

@@ -39,13 +39,25 @@ def _sort_key(c: Column | str) -> Column:
 ROWS_PER_SEGMENT = 1_000_000
 
 
+# Below this many rows per segment, extra segments cost more (a sampling pass) than they save.
+MIN_ROWS_PER_SEGMENT = 25_000
+
+
 def segment_count(df: DataFrame, rows_per_segment: int | None = None) -> int:
     """Enough segments that none holds more than ``rows_per_segment`` rows (0 for an empty input).
 
-    One count of the input, answered from Parquet footers for a plain scan.  Inputs up to
-    ``rows_per_segment`` rows take a single segment, which needs no range sampling.
+    One count of the input, answered from Parquet footers for a plain scan.  Mid-sized inputs are
+    spread over up to ``spark.sql.shuffle.partitions`` segments of at least ``MIN_ROWS_PER_SEGMENT``
+    rows; small ones take a single segment, which needs no range sampling.
     """
-    return -(-df.count() // (rows_per_segment or ROWS_PER_SEGMENT))
+    n = df.count()
+    cap = rows_per_segment or ROWS_PER_SEGMENT
+    try:
+        parallel = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    except ValueError:
+        parallel = 200
+    spread = min(parallel, -(-n // MIN_ROWS_PER_SEGMENT))
+    return max(-(-n // cap), spread if cap >= MIN_ROWS_PER_SEGMENT else 0)
 
 
 def range_segments(df: DataFrame, order: Sequence[Column | str], segments: int | None = None) -> DataFrame:

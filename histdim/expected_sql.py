@@ -481,3 +481,12 @@ SELECT coalesce(o.day, c.day) AS day, coalesce(opened, 0) AS opened, coalesce(cl
   coalesce(opened, 0) - coalesce(closed, 0) AS net
 FROM o FULL JOIN c ON o.day = c.day
 """
+
+STREAMING_LATEST_IMAGE_SQL = LATEST_ACCOUNT_IMAGE_SQL
+
+STREAMING_CHANGE_COUNTS_SQL = f"""
+SELECT {ts_from_us('CAST(floor(epoch_us(inserted_at) / 3600000000) AS BIGINT) * 3600000000')} AS window_start,
+  {ts_from_us('CAST(floor(epoch_us(inserted_at) / 3600000000) AS BIGINT) * 3600000000 + 3600000000')} AS window_end,
+  rowkind, count(*) AS changes
+FROM accounts_log WHERE inserted_at IS NOT NULL GROUP BY 1, 2, 3
+"""

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -74,7 +75,8 @@ class SnapshotChain:
                 .limit(1)
                 .collect()
             )
-        except Exception:
+        except AnalysisException:
+            # No slice has been recorded yet: the progress table does not exist.
             rows = []
         return rows[0]["path"] if rows else self.initial
 

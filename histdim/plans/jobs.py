@@ -390,3 +390,37 @@ def atomic_dimension_load(
     dimension_incremental(stage, previous, snapshot_dir, spec.name, batch_ts=batch_ts, partition=partition, preview=0)
     publish_table(spark, table, snapshot_dir)
     return spark.table(table).select(*spec.columns)
+
+
+def replay_into_history(
+    stage: DataFrame,
+    history_path: str,
+    runs: list[dict],
+    previous_batch: int,
+    dimension: str = "accounts",
+) -> DataFrame:
+    """Apply staged days one batch per day onto a dimension kept in the history layout.
+
+    Each day reads only the previous day's current rows and writes its own closed and current
+    partitions (batch id = the day's ``yyyyMMdd`` label), so closed history is written once and the
+    state after every day stays readable.  Returns the state after the last day.
+    """
+    from histdim.plans import history_table
+
+    spec = dimension_spec(dimension)
+    spark = stage.sparkSession
+    require_columns(stage, [*spec.business_columns, "rowkind", "row_id", "ds"], "staging table")
+    batch = previous_batch
+    for run in runs:
+        day = int(run["ds"])
+        history_table.load_batch(
+            spark,
+            history_path,
+            partition_filter(stage, "ds", run["ds"]),
+            spec,
+            previous_batch=batch,
+            batch=day,
+            batch_ts=run["batch_us"],
+        )
+        batch = day
+    return history_table.read_as_of(spark, history_path, batch, spec)

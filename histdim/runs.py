@@ -247,10 +247,17 @@ def dimension_load_multi_partition(spark: SparkSession, d: str) -> DataFrame:
 
 
 def dimension_replay(spark: SparkSession, d: str) -> DataFrame:
-    """Staged days 2024-05-25..31 applied one batch per day, each writing its own snapshot."""
-    out = scratch_dir(spark, "dimension-replay")
+    """Staged days 2024-05-25..31 applied one batch per day; each day records its own state.
+
+    The dimension is kept in the history layout, so a day rewrites only current rows.
+    """
+    from histdim.plans import history_table
+
+    path = scratch_dir(spark, "dimension-replay") + "/accounts_dim"
     runs = jobs.schedule(_batches(spark, d), FIRST_EARLY_RUN, SLICE_RUN)
-    return jobs.dimension_replay(_stage(spark, d), _dim(spark, d), runs, out)
+    start = int(runs[0]["ds"]) - 1 if runs else 0
+    history_table.import_dimension(_dim(spark, d), path, start, ACCOUNTS)
+    return jobs.replay_into_history(_stage(spark, d), path, runs, start)
 
 
 def dimension_atomic_load(spark: SparkSession, d: str) -> DataFrame:

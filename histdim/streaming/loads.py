@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from histdim.functions.timefn import DEFAULT_ZONE, local_date, partition_label
 from histdim.operators.logstats import merge_latest
 from histdim.operators.ordered import dense_position
-from histdim.operators.scd2 import scd2_apply
+from histdim.plans import history_table
 from histdim.schema import ACCOUNTS, INSERT, LOG_SCHEMA, STAGE_SCHEMA, UPDATE, DimensionSpec
 from histdim.sources.sinks import write_snapshot
 
@@ -80,6 +80,21 @@ class SnapshotChain:
             rows = []
         return rows[0]["path"] if rows else self.initial
 
+    def latest_batch_before(self, batch_id: int) -> int | None:
+        try:
+            rows = (
+                self.spark.read.schema(PROGRESS_SCHEMA).parquet(self.progress)
+                .filter(F.col("batch_id") < F.lit(batch_id))
+                .agg(F.max("batch_id").alias("b"))
+                .collect()
+            )
+        except AnalysisException:
+            return None
+        return rows[0]["b"]
+
+    def record(self, batch_id: int, path: str) -> None:
+        self.spark.createDataFrame([(int(batch_id), path)], PROGRESS_SCHEMA).write.mode("append").parquet(self.progress)
+
     def read(self, path: str | None) -> DataFrame | None:
         if path is None:
             return None
@@ -136,25 +151,37 @@ def dimension_stream(
     checkpoint: str,
     spec: DimensionSpec = ACCOUNTS,
 ) -> DataFrame:
-    """Apply the arriving log to a dimension, one snapshot per slice, replaying by change id.
+    """Apply the arriving log to a dimension, one recorded state per slice, replaying by change id.
 
-    A slice's batch time is one second after the later of the previous snapshot's latest effective
-    time and the slice's latest arrival, so batch times rise from slice to slice and a replayed
-    slice gets the same time again.
+    The dimension is kept in the history layout (``histdim.plans.history_table``): a slice reads
+    only the current rows left by the previous slice and writes its own closed and current
+    partitions, named by the slice's batch id.  A slice's batch time is one second after the later
+    of the previous state's latest effective time and the slice's latest arrival, so batch times rise
+    from slice to slice and a replayed slice gets the same time again.
     """
-    chain = SnapshotChain(spark, out_root, initial_dim, spec.schema)
+    history = f"{out_root}/history"
+    chain = SnapshotChain(spark, out_root, None, spec.schema)
+    first = -1
+    if chain.latest_batch_before(1 << 62) is None:
+        history_table.import_dimension(spark.read.schema(spec.schema).parquet(initial_dim), history, first, spec)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        previous = chain.read(chain.latest_before(batch_id))
+        previous = chain.latest_batch_before(batch_id)
+        previous = first if previous is None else previous
         applied = batch.filter(F.col("rowkind").isin(INSERT, UPDATE) & F.col("inserted_at").isNotNull())
-        marks = previous.agg(F.max(F.unix_micros(spec.effective)).alias("m")).collect()[0]["m"] or 0
+        last_state = spark.read.parquet(history).filter(F.col("batch") == F.lit(previous))
+        marks = last_state.agg(F.max(F.unix_micros(spec.effective)).alias("m")).collect()[0]["m"] or 0
         arrived = applied.agg(F.max(F.unix_micros("inserted_at")).alias("m")).collect()[0]["m"] or 0
         batch_us = max(int(marks), int(arrived)) + 1_000_000
         indexed = dense_position(applied, [F.col("log_id").asc()], "_idx")
-        chain.commit(batch_id, scd2_apply(previous, indexed, spec, batch_us, order=["_idx"]))
+        history_table.load_batch(
+            spark, history, indexed, spec, previous_batch=previous, batch=batch_id, batch_ts=batch_us, order=["_idx"]
+        )
+        chain.record(batch_id, history)
 
     _run(log_stream(spark, log_path), checkpoint, handle)
-    return chain.latest()
+    latest = chain.latest_batch_before(1 << 62)
+    return history_table.read_as_of(spark, history, first if latest is None else latest, spec)
 
 
 def change_count_stream(

@@ -7,7 +7,6 @@ not grow with the number of changes and no data rows pass through the driver.  O
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Sequence
 from datetime import date
 
@@ -24,9 +23,6 @@ from histdim.schema import INSERT, STAGE_SCHEMA, UPDATE, DimensionSpec, dimensio
 from histdim.sources.sinks import partition_overwrite, publish_table, write_snapshot
 from histdim.sources.tables import read_partitioned
 
-log = logging.getLogger(__name__)
-
-
 # ---------------------------------------------------------------------------------------------
 # Schedule parameters
 
@@ -161,12 +157,9 @@ def change_slice(
     return index_range_filter(out, index_col, start, end)
 
 
-def log_preview(changes: DataFrame, index_col: str = "row_id", n: int = 20) -> list:
-    """Log the first ``n`` changes in replay order (a distributed top-k; ``n`` rows reach the driver)."""
-    rows = preview_changes(changes, index_col, n).collect()
-    for r in rows:
-        log.info("change %s", r.asDict())
-    return rows
+def log_preview(changes: DataFrame, index_col: str = "row_id", n: int = 20) -> None:
+    """Show the first ``n`` changes in replay order (a distributed top-k; ``n`` rows reach the driver)."""
+    preview_changes(changes, index_col, n).show(n, truncate=False)
 
 
 def dimension_incremental(

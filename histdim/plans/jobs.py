@@ -417,3 +417,33 @@ def replay_into_history(
         )
         batch = day
     return history_table.read_as_of(spark, history_path, batch, spec)
+
+
+def log_to_history(
+    log_df: DataFrame,
+    stage_path: str,
+    history_path: str,
+    dimension: str = "accounts",
+    *,
+    partition: str,
+    start: int,
+    end: int,
+    batch_ts: int,
+    previous_batch: int,
+) -> DataFrame:
+    """The daily run against a dimension kept in the history layout.
+
+    Stages the day like ``log_to_dimension``, then applies the new partition to the previous
+    batch's current rows only; the day's batch id is its ``yyyyMMdd`` label.  Returns the state
+    after the day.
+    """
+    from histdim.plans import history_table
+
+    spec = dimension_spec(dimension)
+    spark = log_df.sparkSession
+    historic_load(log_df, stage_path, partition=partition, start=start, end=end)
+    changes = partition_filter(read_stage(spark, stage_path), "ds", partition)
+    history_table.load_batch(
+        spark, history_path, changes, spec, previous_batch=previous_batch, batch=int(partition), batch_ts=batch_ts
+    )
+    return history_table.read_as_of(spark, history_path, int(partition), spec)

@@ -31,3 +31,18 @@ def test_each_day_matches_snapshot_loads(spark, sf001, workdir):
     # Each closed version is stored exactly once, in the batch that closed it.
     stored_closed = spark.read.parquet(path).filter(F.col("kind") == "closed").count()
     assert stored_closed == snapshot.filter(~F.col("row_indicator")).count()
+
+
+def test_daily_run_into_history_matches_snapshot_run(spark, sf001, workdir):
+    log = read_table(spark, sf001, "accounts_log")
+    dim = read_table(spark, sf001, "accounts_dim")
+    batches = read_table(spark, sf001, "load_batches")
+    from datetime import date
+
+    t = jobs.batch_time_micros(batches, date(2024, 6, 1))
+    window = dict(partition="20240601", start=1717167600, end=1717253999, batch_ts=t)
+    path = f"{workdir}/history"
+    history_table.import_dimension(dim, path, 20240531, ACCOUNTS)
+    via_history = jobs.log_to_history(log, f"{workdir}/stage_a", path, previous_batch=20240531, **window)
+    via_snapshot = jobs.log_to_dimension(log, f"{workdir}/stage_b", dim, f"{workdir}/snap", **window)
+    assert _rows(via_history) == _rows(via_snapshot)

@@ -60,20 +60,13 @@ def segment_count(df: DataFrame, rows_per_segment: int | None = None) -> int:
     return max(-(-n // cap), spread if cap >= MIN_ROWS_PER_SEGMENT else 0)
 
 
-def range_segments(df: DataFrame, order: Sequence[Column | str], segments: int | None = None) -> DataFrame:
-    """Range-partition ``df`` on ``order`` and materialize it with ``SEG`` and ``POS`` columns.
-
-    ``SEG`` rises with the order; ``POS`` is the 0-based rank inside the segment.  Rows that tie on
-    the whole order (redelivered copies) are split by their scan position, so no group of copies
-    can pile into one segment, and the segment count grows with the input so that no segment holds
-    more than ``ROWS_PER_SEGMENT`` rows.  The result is a reliable checkpoint in the shared
-    checkpoint folder: lineage is cut and a lost executor does not change the numbering.
-    """
+def _range_segments(df: DataFrame, order: Sequence[Column | str], segments: int | None) -> tuple[DataFrame, int]:
     spark = df.sparkSession
     checkpoint_root(spark)
     parts = segments if segments is not None else segment_count(df)
     if parts == 0:
-        return df.withColumn(SEG, F.lit(0).cast("long")).withColumn(POS, F.lit(0).cast("long")).limit(0)
+        empty = df.withColumn(SEG, F.lit(0).cast("long")).withColumn(POS, F.lit(0).cast("long")).limit(0)
+        return empty, 0
     keys = [_sort_key(c) for c in order] + [F.col(_TIE).asc()]
     ranged = (
         df.withColumn(_TIE, F.monotonically_increasing_id())
@@ -84,7 +77,24 @@ def range_segments(df: DataFrame, order: Sequence[Column | str], segments: int |
         .withColumn(POS, F.col(_MONO).bitwiseAND(F.lit(_LOW33)))
         .drop(_MONO, _TIE)
     )
-    return ranged.checkpoint(eager=True)
+    if parts == 1:
+        # One task numbers every row, so a recomputation renumbers all of them together and stays
+        # consistent; nothing needs to be pinned down with a checkpoint.
+        return ranged, 1
+    return ranged.checkpoint(eager=True), parts
+
+
+def range_segments(df: DataFrame, order: Sequence[Column | str], segments: int | None = None) -> DataFrame:
+    """Range-partition ``df`` on ``order`` and add ``SEG`` and ``POS`` columns.
+
+    ``SEG`` rises with the order; ``POS`` is the 0-based rank inside the segment.  Rows that tie on
+    the whole order (redelivered copies) are split by their scan position, so no group of copies
+    can pile into one segment, and the segment count grows with the input so that no segment holds
+    more than ``ROWS_PER_SEGMENT`` rows.  With several segments the result is a reliable checkpoint
+    in the shared checkpoint folder: lineage is cut, every later step sees the same segments, and
+    a lost executor does not change the numbering.
+    """
+    return _range_segments(df, order, segments)[0]
 
 
 def segment_offsets(segmented: DataFrame) -> DataFrame:
@@ -99,7 +109,9 @@ def dense_position(df: DataFrame, order: Sequence[Column | str], out_col: str) -
 
     Copies that tie on the whole order get adjacent positions in an arbitrary order.
     """
-    segmented = range_segments(df, order)
+    segmented, parts = _range_segments(df, order, None)
+    if parts <= 1:
+        return segmented.withColumn(out_col, F.col(POS).cast("long")).drop(SEG, POS)
     offsets = segment_offsets(segmented)
     # One row per segment (about rows / ROWS_PER_SEGMENT): a small table, safe to broadcast.
     return (

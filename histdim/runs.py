@@ -131,6 +131,7 @@ def temp_view(spark: SparkSession, d: str) -> DataFrame:
 
 
 def dimension_readback(spark: SparkSession, d: str) -> DataFrame:
+    """The business columns of every dimension version, current or not."""
     return hist.business_rows(_dim(spark, d))
 
 
@@ -138,35 +139,43 @@ def dimension_readback(spark: SparkSession, d: str) -> DataFrame:
 
 
 def time_window_filter(spark: SparkSession, d: str) -> DataFrame:
+    """Change-log rows of the 2024-06-01 Seoul day (closed epoch-second window)."""
     return _time_window_filter(_log(spark, d), "inserted_at", DAY_START, DAY_END)
 
 
 def partition_stamp(spark: SparkSession, d: str) -> DataFrame:
+    """Every change-log row labelled with partition 20240601."""
     return _partition_stamp(_log(spark, d), "ds", DAY_DS)
 
 
 def surrogate_key(spark: SparkSession, d: str) -> DataFrame:
+    """The 2024-06-01 window numbered densely from 0 in (inserted_at, log_id) order."""
     window = _time_window_filter(_log(spark, d), "inserted_at", DAY_START, DAY_END)
     return _surrogate_key(window, "row_id", "inserted_at", ["log_id"])
 
 
 def partition_filter(spark: SparkSession, d: str) -> DataFrame:
+    """Staged partition 20240531."""
     return _slice(spark, d)
 
 
 def index_range_filter(spark: SparkSession, d: str) -> DataFrame:
+    """Staged changes with 2^33 <= row_id < 2^34, across all partitions."""
     return ch.index_range_filter(_stage(spark, d), "row_id", INDEX_START, INDEX_END)
 
 
 def row_kind_route(spark: SparkSession, d: str) -> DataFrame:
+    """Each change of partition 20240531 routed to insert, update or ignored."""
     return ch.row_kind_route(_slice(spark, d)).select("ds", "row_id", "rowkind", "route")
 
 
 def drop_control_columns(spark: SparkSession, d: str) -> DataFrame:
+    """Partition 20240531 without its index and row-kind columns."""
     return ch.drop_control_columns(_slice(spark, d))
 
 
 def business_projection(spark: SparkSession, d: str) -> DataFrame:
+    """The dimension's business columns, in order, from partition 20240531."""
     return ch.business_projection(_slice(spark, d), ACCOUNTS)
 
 
@@ -181,18 +190,22 @@ def conform_types(spark: SparkSession, d: str) -> DataFrame:
 
 
 def order_by_time(spark: SparkSession, d: str) -> DataFrame:
+    """The whole change log with each row's position in arrival order."""
     return _order_by_time(_log(spark, d))
 
 
 def order_by_index(spark: SparkSession, d: str) -> DataFrame:
+    """Partition 20240531 with each row's dense position in replay order."""
     return ch.order_by_index(_slice(spark, d))
 
 
 def preview_changes(spark: SparkSession, d: str) -> DataFrame:
+    """The first twenty changes of partition 20240531 in replay order."""
     return ch.preview_changes(_slice(spark, d))
 
 
 def run_window_bounds(spark: SparkSession, d: str) -> DataFrame:
+    """Each scheduled run's partition label, extraction window and batch time."""
     return jobs.run_window_bounds(_batches(spark, d))
 
 
@@ -200,18 +213,22 @@ def run_window_bounds(spark: SparkSession, d: str) -> DataFrame:
 
 
 def scd2_apply_run(spark: SparkSession, d: str) -> DataFrame:
+    """Partition 20240531 applied to the dimension at the 2024-05-31 batch time."""
     return scd2_apply(_dim(spark, d), _slice(spark, d), ACCOUNTS, _batch_us(spark, d, SLICE_RUN), order=["ds", "row_id"])
 
 
 def scd2_insert_run(spark: SparkSession, d: str) -> DataFrame:
+    """The INSERT changes of partition 20240531 added as current versions."""
     return scd2_insert(_dim(spark, d), _slice(spark, d), ACCOUNTS, _batch_us(spark, d, SLICE_RUN), order=["ds", "row_id"])
 
 
 def scd2_update_run(spark: SparkSession, d: str) -> DataFrame:
+    """The UPDATE changes of partition 20240531 applied: keys closed, versions added."""
     return scd2_update(_dim(spark, d), _slice(spark, d), ACCOUNTS, _batch_us(spark, d, SLICE_RUN), order=["ds", "row_id"])
 
 
 def scd2_expire_run(spark: SparkSession, d: str) -> DataFrame:
+    """Current versions of keys updated in partition 20240531, closed at the batch time."""
     return scd2_expire(_dim(spark, d), _slice(spark, d), ACCOUNTS, _batch_us(spark, d, SLICE_RUN))
 
 
@@ -272,6 +289,7 @@ def dimension_atomic_load(spark: SparkSession, d: str) -> DataFrame:
 
 
 def dimension_diff(spark: SparkSession, d: str) -> DataFrame:
+    """Versions new or closed by loading partition 20240531, compared with the dimension before."""
     before = _dim(spark, d)
     after = scd2_apply(before, _slice(spark, d), ACCOUNTS, _batch_us(spark, d, SLICE_RUN), order=["ds", "row_id"])
     return hist.diff_snapshots(before, after)
@@ -381,6 +399,7 @@ def latest_account_image(spark: SparkSession, d: str) -> DataFrame:
 
 
 def log_dedup(spark: SparkSession, d: str) -> DataFrame:
+    """The change log with one row per change id, written and read back."""
     target = scratch_dir(spark, "log-dedup") + "/log"
     sinks.write_snapshot(ls.log_dedup(_log(spark, d)), target)
     return spark.read.schema(LOG_SCHEMA).parquet(target)
@@ -390,46 +409,57 @@ def log_dedup(spark: SparkSession, d: str) -> DataFrame:
 
 
 def change_counts_by_day(spark: SparkSession, d: str) -> DataFrame:
+    """Change-log rows and distinct changes per Seoul arrival day and row kind."""
     return ls.change_counts_by_day(_log(spark, d))
 
 
 def log_duplicates(spark: SparkSession, d: str) -> DataFrame:
+    """Change ids delivered more than once, with their number of copies."""
     return ls.log_duplicates(_log(spark, d))
 
 
 def arrival_lag_report(spark: SparkSession, d: str) -> DataFrame:
+    """Per Seoul arrival day: rows, rows more than an hour late, and the largest lag."""
     return ls.arrival_lag_report(_log(spark, d))
 
 
 def arrival_lag_quantiles(spark: SparkSession, d: str) -> DataFrame:
+    """Per Seoul arrival day: median, 90th and 99th percentile arrival lag."""
     return ls.arrival_lag_quantiles(_log(spark, d))
 
 
 def distinct_accounts_per_day(spark: SparkSession, d: str) -> DataFrame:
+    """Distinct accounts changed per Seoul arrival day, exactly."""
     return ls.distinct_accounts_per_day(_log(spark, d))
 
 
 def approx_distinct_accounts_per_day(spark: SparkSession, d: str) -> DataFrame:
+    """Distinct accounts changed per Seoul arrival day, estimated."""
     return ls.approx_distinct_accounts_per_day(_log(spark, d))
 
 
 def top_changed_accounts(spark: SparkSession, d: str) -> DataFrame:
+    """The ten accounts with the most distinct changes."""
     return ls.top_changed_accounts(_log(spark, d))
 
 
 def approx_top_accounts(spark: SparkSession, d: str) -> DataFrame:
+    """The heaviest accounts of the change log with their row counts."""
     return ls.heavy_accounts(_log(spark, d))
 
 
 def sample_changes(spark: SparkSession, d: str) -> DataFrame:
+    """A one-percent Bernoulli sample of the change log within each row kind."""
     return ls.stratified_sample(_log(spark, d), "rowkind", SAMPLE_FRACTION)
 
 
 def stage_partition_summary(spark: SparkSession, d: str) -> DataFrame:
+    """Per staging partition: rows, changes, index range and arrival range."""
     return ls.stage_partition_summary(_stage(spark, d))
 
 
 def stage_log_reconcile(spark: SparkSession, d: str) -> DataFrame:
+    """Changes missing from, or extra in, partition 20240601 against its log window."""
     return ls.stage_log_reconcile(_log(spark, d), _stage(spark, d), DAY_START, DAY_END, DAY_DS)
 
 
@@ -437,62 +467,77 @@ def stage_log_reconcile(spark: SparkSession, d: str) -> DataFrame:
 
 
 def current_accounts(spark: SparkSession, d: str) -> DataFrame:
+    """The current versions of the dimension."""
     return hist.current_versions(_dim(spark, d))
 
 
 def accounts_as_of(spark: SparkSession, d: str) -> DataFrame:
+    """The dimension as it stood at 2023-06-30 15:00 UTC."""
     return hist.as_of(_dim(spark, d), AS_OF_US)
 
 
 def multi_current_keys(spark: SparkSession, d: str) -> DataFrame:
+    """Accounts with more than one current version."""
     return hist.multi_current_keys(_dim(spark, d))
 
 
 def dimension_interval_check(spark: SparkSession, d: str) -> DataFrame:
+    """Versions whose validity interval is inverted, mis-flagged or overlapping."""
     return hist.interval_problems(_dim(spark, d))
 
 
 def account_version_summary(spark: SparkSession, d: str) -> DataFrame:
+    """Per account: versions, current versions, first and last change, latest points."""
     return hist.version_summary(_dim(spark, d))
 
 
 def attribute_changes(spark: SparkSession, d: str) -> DataFrame:
+    """For each version after an account's first, the business columns that changed."""
     return hist.attribute_changes(_dim(spark, d))
 
 
 def rank_transitions(spark: SparkSession, d: str) -> DataFrame:
+    """How often accounts moved between ranks from one version to the next."""
     return hist.rank_transitions(_dim(spark, d))
 
 
 def account_history(spark: SparkSession, d: str) -> DataFrame:
+    """The numbered version history of one account."""
     return hist.account_history(_dim(spark, d), HISTORY_ID)
 
 
 def monthly_active_versions(spark: SparkSession, d: str) -> DataFrame:
+    """Versions and accounts valid at each month start from 2019-02 to 2024-06."""
     return hist.monthly_active_versions(spark, _dim(spark, d), FIRST_MONTH, LAST_MONTH)
 
 
 def family_groups(spark: SparkSession, d: str) -> DataFrame:
+    """Current accounts grouped by family account with their total points."""
     return hist.family_groups(_dim(spark, d))
 
 
 def points_by_rank_current(spark: SparkSession, d: str) -> DataFrame:
+    """Points of current versions by rank."""
     return hist.points_by_rank(_dim(spark, d))
 
 
 def shared_contacts(spark: SparkSession, d: str) -> DataFrame:
+    """Phone numbers and e-mail addresses held by several current accounts."""
     return hist.shared_contacts(_dim(spark, d))
 
 
 def orders_point_in_time(spark: SparkSession, d: str) -> DataFrame:
+    """Each order with the account version valid when it was placed."""
     return lookups.orders_point_in_time(read_table(spark, d, "delivery_orders"), _dim(spark, d))
 
 
 def orders_by_rank_at_order_time(spark: SparkSession, d: str) -> DataFrame:
+    """Delivered order value per Seoul day and rank at order time."""
     return lookups.delivered_by_rank(read_table(spark, d, "delivery_orders"), _dim(spark, d), DEFAULT_ZONE)
 
 
 def orders_unmatched_accounts(spark: SparkSession, d: str) -> DataFrame:
+    """Orders without a valid account version, with the reason."""
     return lookups.orders_unmatched(read_table(spark, d, "delivery_orders"), _dim(spark, d))
 
 
@@ -500,22 +545,26 @@ def orders_unmatched_accounts(spark: SparkSession, d: str) -> DataFrame:
 
 
 def streaming_stage_load(spark: SparkSession, d: str) -> DataFrame:
+    """The change log staged continuously into daily partitions."""
     work = scratch_dir(spark, "stream-stage")
     return loads.stage_stream(spark, table_path(d, "accounts_log"), f"{work}/stage", f"{work}/checkpoint")
 
 
 def streaming_dimension_load(spark: SparkSession, d: str) -> DataFrame:
+    """The change log applied continuously to the dimension, one state per slice."""
     work = scratch_dir(spark, "stream-dimension")
     initial = _dim_copy(spark, d, work)
     return loads.dimension_stream(spark, table_path(d, "accounts_log"), initial, f"{work}/snapshots", f"{work}/checkpoint")
 
 
 def streaming_change_counts(spark: SparkSession, d: str) -> DataFrame:
+    """Changes per UTC arrival hour and row kind, kept up to date by a stream."""
     work = scratch_dir(spark, "stream-counts")
     return loads.change_count_stream(spark, table_path(d, "accounts_log"), f"{work}/counts", f"{work}/checkpoint")
 
 
 def streaming_latest_image(spark: SparkSession, d: str) -> DataFrame:
+    """The latest applied change per account, kept up to date by a stream."""
     work = scratch_dir(spark, "stream-latest")
     return loads.latest_image_stream(spark, table_path(d, "accounts_log"), f"{work}/image", f"{work}/checkpoint")
 

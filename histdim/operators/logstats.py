@@ -192,13 +192,11 @@ def stage_log_reconcile(log_df: DataFrame, stage: DataFrame, start: int, end: in
 def late_arrival_report(log_df: DataFrame, stage: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
     """Per staged day: distinct changes of its local-day window, and how many the partition lacks."""
     days = stage.select("ds").distinct()
-    in_window = (
-        log_df.filter(F.col("inserted_at").isNotNull())
-        .select(F.date_format(local_date("inserted_at", zone), "yyyyMMdd").alias("ds"), "log_id")
-        .distinct()
+    labelled = log_df.filter(F.col("inserted_at").isNotNull()).select(
+        F.date_format(local_date("inserted_at", zone), "yyyyMMdd").alias("ds"), "log_id"
     )
     # One row per staged day: bounded by the number of partitions.
-    in_window = in_window.join(F.broadcast(days), "ds", "left_semi")
+    in_window = labelled.join(F.broadcast(days), "ds", "left_semi").distinct()
     carried = stage.select("ds", "log_id").distinct()
     flagged = in_window.join(carried.withColumn("_hit", F.lit(True)), ["ds", "log_id"], "left")
     return (

@@ -193,27 +193,55 @@ def monthly_active_versions(
 ) -> DataFrame:
     """For each month start (00:00 UTC on day 1) in [first, last]: versions valid then and distinct keys.
 
-    Each version is expanded only into the month starts it covers (at most the number of months in
-    the range), so the work is linear in the dimension.
+    Each version becomes a bitmask of the month starts it covers (63 months per long).  Keys OR
+    their versions' masks in a partial aggregation, and the per-month counts are bit sums in one
+    global aggregation, so nothing is expanded per month and a key with a long history is combined
+    map-side.
     """
     lo = (first.year - 1970) * 12 + first.month - 1
     hi = (last.year - 1970) * 12 + last.month - 1
+    months = hi - lo + 1
+    chunks = -(-months // 63)
     eff, exp = F.col(spec.effective), F.col(spec.expiration)
     e_idx, x_idx = _month_index(eff), _month_index(exp)
     first_covered = F.when(_month_start(e_idx) == eff, e_idx).otherwise(e_idx + 1)
     last_covered = F.when(_month_start(x_idx) < exp, x_idx).otherwise(x_idx - 1)
-    lo_c = F.greatest(first_covered, F.lit(lo))
-    hi_c = F.least(last_covered, F.lit(hi))
-    covered = dim.select(spec.key, lo_c.alias("_lo"), hi_c.alias("_hi")).filter(F.col("_lo") <= F.col("_hi"))
-    months = covered.select(spec.key, F.explode(F.sequence("_lo", "_hi")).alias("_m"))
-    counts = months.groupBy("_m").agg(
-        F.count(F.lit(1)).alias("versions"), F.countDistinct(spec.key).alias("accounts")
+    covered = dim.select(
+        spec.key,
+        (F.greatest(first_covered, F.lit(lo)) - lo).alias("_a"),
+        (F.least(last_covered, F.lit(hi)) - lo).alias("_b"),
+    )
+    masks = []
+    for c in range(chunks):
+        base, top = c * 63, min(c * 63 + 62, months - 1)
+        a, b = f"greatest(_a, {base})", f"least(_b, {top})"
+        masks.append(
+            F.expr(f"CASE WHEN {a} <= {b} THEN shiftleft(shiftrightunsigned(-1L, 64 - ({b} - {a} + 1)), {a} - {base}) ELSE 0L END")
+            .alias(f"_m{c}")
+        )
+    versions = covered.select(spec.key, *masks)
+    per_key = versions.filter(F.col(spec.key).isNotNull()).groupBy(spec.key).agg(
+        *[F.bit_or(f"_m{c}").alias(f"_m{c}") for c in range(chunks)]
     )
-    grid = spark.range(lo, hi + 1).select(F.col("id").cast("int").alias("_m"))
-    return grid.join(counts, "_m", "left").select(
-        _month_start(F.col("_m")).alias("month_start"),
-        F.coalesce("versions", F.lit(0)).cast("long").alias("versions"),
-        F.coalesce("accounts", F.lit(0)).cast("long").alias("accounts"),
+
+    def bit_sums(df: DataFrame, name: str) -> DataFrame:
+        sums = [
+            F.sum(F.shiftright(F.col(f"_m{m // 63}"), m % 63).bitwiseAND(F.lit(1))).alias(f"_{m}")
+            for m in range(months)
+        ]
+        totals = df.agg(*sums)
+        return totals.select(
+            F.posexplode(F.array(*[F.coalesce(F.col(f"_{m}"), F.lit(0)) for m in range(months)])).alias("_m", name)
+        )
+
+    return (
+        bit_sums(versions, "versions")
+        .join(bit_sums(per_key, "accounts"), "_m")
+        .select(
+            _month_start(F.col("_m") + lo).alias("month_start"),
+            F.col("versions").cast("long"),
+            F.col("accounts").cast("long"),
+        )
     )
 
 

@@ -43,6 +43,17 @@ ROWS_PER_SEGMENT = 1_000_000
 MIN_ROWS_PER_SEGMENT = 25_000
 
 
+def segments_for(n: int, spark, rows_per_segment: int | None = None) -> int:
+    """Segments for ``n`` rows: see ``segment_count``."""
+    cap = rows_per_segment or ROWS_PER_SEGMENT
+    try:
+        parallel = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    except ValueError:
+        parallel = 200
+    spread = min(parallel, -(-n // MIN_ROWS_PER_SEGMENT))
+    return max(-(-n // cap), spread if cap >= MIN_ROWS_PER_SEGMENT else 0)
+
+
 def segment_count(df: DataFrame, rows_per_segment: int | None = None) -> int:
     """Enough segments that none holds more than ``rows_per_segment`` rows (0 for an empty input).
 
@@ -50,14 +61,7 @@ def segment_count(df: DataFrame, rows_per_segment: int | None = None) -> int:
     spread over up to ``spark.sql.shuffle.partitions`` segments of at least ``MIN_ROWS_PER_SEGMENT``
     rows; small ones take a single segment, which needs no range sampling.
     """
-    n = df.count()
-    cap = rows_per_segment or ROWS_PER_SEGMENT
-    try:
-        parallel = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    except ValueError:
-        parallel = 200
-    spread = min(parallel, -(-n // MIN_ROWS_PER_SEGMENT))
-    return max(-(-n // cap), spread if cap >= MIN_ROWS_PER_SEGMENT else 0)
+    return segments_for(df.count(), df.sparkSession, rows_per_segment)
 
 
 def _range_segments(df: DataFrame, order: Sequence[Column | str], segments: int | None) -> tuple[DataFrame, int]:
@@ -104,12 +108,16 @@ def segment_offsets(segmented: DataFrame) -> DataFrame:
     return counts.select(SEG, F.coalesce(before, F.lit(0)).alias("_offset"))
 
 
-def dense_position(df: DataFrame, order: Sequence[Column | str], out_col: str) -> DataFrame:
+def dense_position(
+    df: DataFrame, order: Sequence[Column | str], out_col: str, rows: int | None = None
+) -> DataFrame:
     """Add ``out_col`` = 0-based position of each row in ``order`` (dense, unique, no jumps).
 
-    Copies that tie on the whole order get adjacent positions in an arbitrary order.
+    Copies that tie on the whole order get adjacent positions in an arbitrary order.  ``rows``, when
+    the caller already knows the row count, saves counting the input again.
     """
-    segmented, parts = _range_segments(df, order, None)
+    segments = None if rows is None else segments_for(rows, df.sparkSession)
+    segmented, parts = _range_segments(df, order, segments)
     if parts <= 1:
         return segmented.withColumn(out_col, F.col(POS).cast("long")).drop(SEG, POS)
     offsets = segment_offsets(segmented)

@@ -30,13 +30,15 @@ def time_order(ts_col: str, tiebreak: Sequence[str]) -> list[Column]:
     return [F.col(ts_col).asc_nulls_first(), *[F.col(c).asc_nulls_first() for c in tiebreak]]
 
 
-def surrogate_key(df: DataFrame, out_col: str, ts_col: str, tiebreak: Sequence[str] = ("log_id",)) -> DataFrame:
+def surrogate_key(
+    df: DataFrame, out_col: str, ts_col: str, tiebreak: Sequence[str] = ("log_id",), rows: int | None = None
+) -> DataFrame:
     """Number rows densely from 0 in (time, tiebreak) order; redelivered copies get adjacent numbers.
 
     The numbering is computed over balanced range segments (no single-task window), so it holds
     for any window size and any pile-up of equal times.
     """
-    return dense_position(df, time_order(ts_col, tiebreak), out_col)
+    return dense_position(df, time_order(ts_col, tiebreak), out_col, rows)
 
 
 def order_by_time(df: DataFrame, ts_col: str = "inserted_at", tiebreak: Sequence[str] = ("log_id",), pos_col: str = "pos") -> DataFrame:

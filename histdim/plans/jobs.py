@@ -85,13 +85,17 @@ def stage_window(
     timestamp_col: str = "inserted_at",
     surrogate_col: str | None = "row_id",
     tiebreak: Sequence[str] = ("log_id",),
+    window_rows: int | None = None,
 ) -> DataFrame:
-    """The rows one historic load writes: the window, stamped and numbered 0..n-1 in time order."""
+    """The rows one historic load writes: the window, stamped and numbered 0..n-1 in time order.
+
+    ``window_rows`` is the window's row count when the caller already knows it.
+    """
     if start is None or end is None:
         raise ValueError("both window bounds are required")
     staged = partition_stamp(time_window_filter(source, timestamp_col, start, end), partition_col, partition)
     if surrogate_col:
-        staged = surrogate_key(staged, surrogate_col, timestamp_col, tiebreak)
+        staged = surrogate_key(staged, surrogate_col, timestamp_col, tiebreak, rows=window_rows)
     return staged
 
 
@@ -100,11 +104,35 @@ def historic_load(source: DataFrame, dst: str, **params) -> None:
 
     Rows keep all their columns (nested ones included); the partition column is a constant label and
     the surrogate column numbers the window densely in (time, tiebreak) order.  Only the written
-    partition is replaced, so a rerun does not duplicate rows, and an empty window writes nothing.
+    partition is replaced, so a rerun does not duplicate rows, and an empty window writes nothing
+    (when ``window_rows`` says the window is empty, no Spark job runs at all).
     """
+    if params.get("window_rows") == 0:
+        return
     partition_overwrite(stage_window(source, **params), dst, params.get("partition_col", "ds"))
 
 
+def rows_per_run(
+    log_df: DataFrame, runs: list[dict], zone: str = DEFAULT_ZONE, timestamp_col: str = "inserted_at"
+) -> dict[str, int]:
+    """Row count of each run's window (its local calendar day), in one aggregation over the log.
+
+    A run's window is exactly its local day, so rows are counted per local-day label; the result
+    has one row per scheduled day.
+    """
+    labels = [r["ds"] for r in runs]
+    day = partition_label(local_date(timestamp_col, zone))
+    counted = (
+        log_df.filter(F.col(timestamp_col).isNotNull())
+        .groupBy(day.alias("ds"))
+        .agg(F.count(F.lit(1)).alias("n"))
+        .filter(F.col("ds").isin(labels))
+        .collect()
+    )
+    counts = {r["ds"]: r["n"] for r in counted}
+    return {label: counts.get(label, 0) for label in labels}
+
+
 def stage_days(
     log_df: DataFrame,
     days: DataFrame,
@@ -290,14 +318,15 @@ def rebuild_dimension(
     runs = run_window_bounds(load_batches).filter(
         (F.col("run_date") >= F.lit(first)) & (F.col("run_date") <= F.lit(last))
     )
-    zone = _single_zone(load_batches)
+    zone = schedule_zone(load_batches)
     stage_days(log_df, runs.select("ds"), stage_path, zone=zone)
     stage = read_stage(log_df.sparkSession, stage_path)
     staged_days = stage.join(F.broadcast(runs.select("ds")), "ds", "left_semi")
     return replay_days(staged_days, None, runs.select("ds", "batch_ts"), dst, dimension)
 
 
-def _single_zone(load_batches: DataFrame) -> str:
+def schedule_zone(load_batches: DataFrame) -> str:
+    """The one time zone of a schedule (a schedule that mixes zones is rejected)."""
     zones = [r[0] for r in load_batches.select("time_zone").distinct().limit(2).collect()]
     if len(zones) != 1:
         raise ValueError(f"the schedule must use one time zone, found {zones}")

@@ -329,8 +329,13 @@ def stage_backfill(spark: SparkSession, d: str) -> DataFrame:
     """Every scheduled day staged into its own partition, one run after another in date order."""
     target = _stage_copy(spark, d, scratch_dir(spark, "stage-backfill"))
     log_df = _log(spark, d)
-    for run in jobs.schedule(_batches(spark, d)):
-        jobs.historic_load(log_df, target, partition=run["ds"], start=run["window_start"], end=run["window_end"])
+    runs_ = jobs.schedule(_batches(spark, d))
+    sizes = jobs.rows_per_run(log_df, runs_, jobs.schedule_zone(_batches(spark, d)))
+    for run in runs_:
+        jobs.historic_load(
+            log_df, target, partition=run["ds"], start=run["window_start"], end=run["window_end"],
+            window_rows=sizes[run["ds"]],
+        )
     return read_partitioned(spark, target, STAGE_SCHEMA)
 
 

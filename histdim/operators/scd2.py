@@ -17,7 +17,9 @@ identical image still makes a new version.
 Per-key ordering runs in windows over ``(key, batch, index segment)`` groups, where an index segment
 is ``index >> 20``: because the index is unique inside a batch label, a group never holds more than
 2^20 rows, however hot the key.  Per-segment counts and first-update times are stitched together
-with windows over a small per-segment table, then joined back.
+with windows over a small per-segment table, then joined back.  That table stays small because
+staging indexes are dense within blocks (the staging jobs number 0..n-1; id generators that jump
+between tasks are dense inside each task), so a key has about one segment per 2^20 of its changes.
 """
 
 from __future__ import annotations

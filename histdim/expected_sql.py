@@ -490,3 +490,20 @@ SELECT {ts_from_us('CAST(floor(epoch_us(inserted_at) / 3600000000) AS BIGINT) *
   rowkind, count(*) AS changes
 FROM accounts_log WHERE inserted_at IS NOT NULL GROUP BY 1, 2, 3
 """
+
+REDUNDANT_VERSIONS_SQL = f"""
+WITH d AS ({DIMENSION_LOAD_MULTI_PARTITION_SQL}),
+o AS (
+  SELECT *, lag(struct_pack(email, nickname, phone_number, virtual_number, payment, family_account_id, points, rank,
+    role, created_on, last_updated_on, row_expiration)) OVER w AS p, row_number() OVER w AS n
+  FROM d WHERE id IS NOT NULL
+  WINDOW w AS (PARTITION BY id ORDER BY row_effective, row_expiration))
+SELECT id, count(*) AS redundant FROM o
+WHERE n > 1 AND row_effective = p.row_expiration
+  AND email IS NOT DISTINCT FROM p.email AND nickname IS NOT DISTINCT FROM p.nickname
+  AND phone_number IS NOT DISTINCT FROM p.phone_number AND virtual_number IS NOT DISTINCT FROM p.virtual_number
+  AND payment IS NOT DISTINCT FROM p.payment AND family_account_id IS NOT DISTINCT FROM p.family_account_id
+  AND points IS NOT DISTINCT FROM p.points AND rank IS NOT DISTINCT FROM p.rank AND role IS NOT DISTINCT FROM p.role
+  AND created_on IS NOT DISTINCT FROM p.created_on AND last_updated_on IS NOT DISTINCT FROM p.last_updated_on
+GROUP BY id
+"""

@@ -281,3 +281,24 @@ def version_churn_by_day(dim: DataFrame, zone: str = "Asia/Seoul", spec: Dimensi
         F.coalesce("closed", F.lit(0)).alias("closed"),
         (F.coalesce("opened", F.lit(0)) - F.coalesce("closed", F.lit(0))).alias("net"),
     )
+
+
+def redundant_versions(dim: DataFrame, spec: DimensionSpec = ACCOUNTS) -> DataFrame:
+    """Per key, versions that repeat the previous version's business image and start where it ended.
+
+    Loads make a new version even for an identical image, so such versions can be merged into their
+    predecessor without losing history; ``redundant`` is how many rows that would save.  NULL
+    against NULL counts as equal.  Keys without such versions are left out.
+    """
+    attrs = [c for c in spec.business_columns if c != spec.key]
+    keyed = dim.filter(F.col(spec.key).isNotNull()).select(spec.key, *attrs, spec.effective, spec.expiration)
+    paired = previous_row(keyed, [spec.key], _version_order(spec), [*attrs, spec.expiration], prefix="_prev_")
+    same = F.lit(True)
+    for c in attrs:
+        same = same & F.col(c).eqNullSafe(F.col("_prev_" + c))
+    touching = F.col(spec.effective) == F.col("_prev_" + spec.expiration)
+    return (
+        paired.filter(F.col("has_previous") & same & touching)
+        .groupBy(spec.key)
+        .agg(F.count(F.lit(1)).alias("redundant"))
+    )

@@ -586,3 +586,14 @@ def stage_key_skew(spark: SparkSession, d: str) -> DataFrame:
 def version_churn_by_day(spark: SparkSession, d: str) -> DataFrame:
     """Per Seoul day, dimension versions opened and closed."""
     return hist.version_churn_by_day(_dim(spark, d))
+
+
+def redundant_versions(spark: SparkSession, d: str) -> DataFrame:
+    """Per account, versions identical to their predecessor that could be merged into it.
+
+    Checked on the dimension after loading the staged days 2024-05-25..31 as one batch, where
+    redelivered changes leave identical, touching versions.
+    """
+    stage = _stage(spark, d).filter((F.col("ds") >= "20240525") & (F.col("ds") <= SLICE_DS))
+    loaded = scd2_apply(_dim(spark, d), stage, ACCOUNTS, _batch_us(spark, d, SLICE_RUN), order=["ds", "row_id"])
+    return hist.redundant_versions(loaded)

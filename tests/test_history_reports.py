@@ -38,3 +38,21 @@ def test_monthly_counts_match_brute_force(spark):
         valid = [(k, s, e) for k, s, e in rows if s <= m < e]
         assert got[m] == (len(valid), len({k for k, _, _ in valid if k is not None})), m
     assert len(got) == len(list(_month_starts(first, last)))
+
+
+def test_redundant_versions_brute_force(spark):
+    from histdim.operators.history import redundant_versions
+
+    # Small made-up histories: identical touching images, a gap, a changed value and NULLs.
+    t = [datetime(2024, 1, d, tzinfo=UTC) for d in range(1, 12)]
+    open_end = datetime(9999, 12, 31, tzinfo=UTC)
+    rows = [
+        ("a", 1, None, t[0], t[1]), ("a", 1, None, t[1], t[2]), ("a", 1, None, t[2], open_end),
+        ("b", 1, "x", t[0], t[1]), ("b", 1, "x", t[2], t[3]), ("b", 2, "x", t[3], open_end),
+        ("c", None, None, t[0], t[1]), ("c", None, None, t[1], open_end),
+        (None, 1, None, t[0], t[1]), (None, 1, None, t[1], open_end),
+    ]
+    data = [(k, None, nick, *([None] * 4), p, *([None] * 4), s, e, e == open_end) for k, p, nick, s, e in rows]
+    dim = spark.createDataFrame(data, ACCOUNTS.schema)
+    got = {r["id"]: r["redundant"] for r in redundant_versions(dim).collect()}
+    assert got == {"a": 2, "c": 1}

@@ -52,6 +52,15 @@ def append_rows(df: DataFrame, path: str, columns: list[str]) -> None:
     df.select(*columns).write.mode("append").parquet(path)
 
 
+def append_to_table(df: DataFrame, table: str) -> None:
+    """Append rows to a catalog table, matching columns by name (put in the table's order)."""
+    columns = df.sparkSession.table(table).columns
+    missing = [c for c in columns if c not in df.columns]
+    if missing:
+        raise ValueError(f"frame lacks column(s) {missing} of table {table}")
+    df.select(*columns).write.insertInto(table, overwrite=False)
+
+
 def write_snapshot(df: DataFrame, path: str) -> None:
     """Write a complete dimension snapshot to its own folder in one write."""
     df.write.mode("overwrite").parquet(path)

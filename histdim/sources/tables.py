@@ -28,14 +28,16 @@ def check_schema(actual: T.StructType, declared: T.StructType, what: str, allow_
         raise SchemaMismatch(f"{what}: " + "; ".join(problems))
 
 
-def table_scan(spark: SparkSession, path: str, declared: T.StructType, allow_extra: bool = False) -> DataFrame:
-    """Read a Parquet table with its declared schema, rejecting a source whose columns or types differ.
+def table_scan(spark: SparkSession, source: str, declared: T.StructType, allow_extra: bool = False) -> DataFrame:
+    """Read a table with its declared schema, rejecting a source whose columns or types differ.
 
-    The check uses the file footers only; the returned DataFrame lists the declared columns in
-    declared order, with every stored row (copies included) unchanged.
+    ``source`` is a catalog table name (``db.table``) or a Parquet path.  The check uses the catalog
+    or the file footers only; the returned DataFrame lists the declared columns in declared order,
+    with every stored row (copies included) unchanged.
     """
-    df = spark.read.parquet(path)
-    check_schema(df.schema, declared, path, allow_extra)
+    is_path = "/" in source or source.endswith(".parquet")
+    df = spark.read.parquet(source) if is_path else spark.table(source)
+    check_schema(df.schema, declared, source, allow_extra)
     return df.select(*[f.name for f in declared.fields])
 
 

@@ -119,3 +119,17 @@ def test_catalog_partition_overwrite_keeps_other_partitions(spark, sf001):
     assert after.filter("ds = '20240530'").count() == before_30
     assert after.filter("ds = '20240531'").count() == updates.count()
     assert spark.conf.get("spark.sql.sources.partitionOverwriteMode") == "STATIC"
+
+
+def test_table_scan_and_append_by_table_name(spark, sf001):
+    from histdim.schema import DIM_SCHEMA
+    from histdim.sources.sinks import append_to_table
+
+    dim = read_table(spark, sf001, "accounts_dim")
+    spark.sql("DROP TABLE IF EXISTS dim_append_check")
+    dim.write.saveAsTable("dim_append_check")
+    scanned = table_scan(spark, "dim_append_check", DIM_SCHEMA)
+    assert scanned.count() == dim.count()
+    append_to_table(dim.limit(5).select(*reversed(dim.columns)), "dim_append_check")
+    assert spark.table("dim_append_check").count() == dim.count() + 5
+    assert spark.table("dim_append_check").subtract(dim).count() == 0

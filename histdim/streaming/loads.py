@@ -23,7 +23,13 @@ from histdim.plans import history_table
 from histdim.schema import ACCOUNTS, INSERT, LOG_SCHEMA, STAGE_SCHEMA, UPDATE, DimensionSpec
 from histdim.sources.sinks import write_snapshot
 
-PROGRESS_SCHEMA = T.StructType([T.StructField("batch_id", T.LongType()), T.StructField("path", T.StringType())])
+PROGRESS_SCHEMA = T.StructType(
+    [
+        T.StructField("batch_id", T.LongType()),
+        T.StructField("path", T.StringType()),
+        T.StructField("mark_us", T.LongType()),
+    ]
+)
 SLICE_BITS = 40
 
 
@@ -80,20 +86,27 @@ class SnapshotChain:
             rows = []
         return rows[0]["path"] if rows else self.initial
 
-    def latest_batch_before(self, batch_id: int) -> int | None:
+    def latest_record_before(self, batch_id: int):
+        """The last recorded slice before ``batch_id`` as a row (batch_id, path, mark_us), or None."""
         try:
             rows = (
                 self.spark.read.schema(PROGRESS_SCHEMA).parquet(self.progress)
                 .filter(F.col("batch_id") < F.lit(batch_id))
-                .agg(F.max("batch_id").alias("b"))
+                .orderBy(F.col("batch_id").desc())
+                .limit(1)
                 .collect()
             )
         except AnalysisException:
             return None
-        return rows[0]["b"]
+        return rows[0] if rows else None
+
+    def latest_batch_before(self, batch_id: int) -> int | None:
+        row = self.latest_record_before(batch_id)
+        return None if row is None else row["batch_id"]
 
-    def record(self, batch_id: int, path: str) -> None:
-        self.spark.createDataFrame([(int(batch_id), path)], PROGRESS_SCHEMA).write.mode("append").parquet(self.progress)
+    def record(self, batch_id: int, path: str, mark_us: int | None = None) -> None:
+        row = [(int(batch_id), path, None if mark_us is None else int(mark_us))]
+        self.spark.createDataFrame(row, PROGRESS_SCHEMA).write.mode("append").parquet(self.progress)
 
     def read(self, path: str | None) -> DataFrame | None:
         if path is None:
@@ -103,7 +116,7 @@ class SnapshotChain:
     def commit(self, batch_id: int, df: DataFrame) -> str:
         path = f"{self.root}/slice={batch_id}"
         write_snapshot(df, path)
-        self.spark.createDataFrame([(int(batch_id), path)], PROGRESS_SCHEMA).write.mode("append").parquet(self.progress)
+        self.record(batch_id, path)
         return path
 
     def latest(self) -> DataFrame | None:
@@ -155,33 +168,36 @@ def dimension_stream(
 
     The dimension is kept in the history layout (``histdim.plans.history_table``): a slice reads
     only the current rows left by the previous slice and writes its own closed and current
-    partitions, named by the slice's batch id.  A slice's batch time is one second after the later
-    of the previous state's latest effective time and the slice's latest arrival, so batch times rise
-    from slice to slice and a replayed slice gets the same time again.
+    partitions, named by the slice's batch id.  A slice's batch time is one second after the later of
+    the previous slice's recorded mark (an upper bound of its effective times, kept in the progress
+    table so no slice rescans the dimension) and the slice's latest arrival; batch times rise from
+    slice to slice and a replayed slice gets the same time again.
     """
     history = f"{out_root}/history"
     chain = SnapshotChain(spark, out_root, None, spec.schema)
     first = -1
-    if chain.latest_batch_before(1 << 62) is None:
-        history_table.import_dimension(spark.read.schema(spec.schema).parquet(initial_dim), history, first, spec)
+    if chain.latest_record_before(1 << 62) is None:
+        initial = spark.read.schema(spec.schema).parquet(initial_dim)
+        history_table.import_dimension(initial, history, first, spec)
+        # The import is recorded with its latest effective time as the mark of slice -1.
+        mark = initial.agg(F.max(F.unix_micros(spec.effective)).alias("m")).collect()[0]["m"] or 0
+        chain.record(first, history, mark)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        previous = chain.latest_batch_before(batch_id)
-        previous = first if previous is None else previous
+        previous = chain.latest_record_before(batch_id)
         applied = batch.filter(F.col("rowkind").isin(INSERT, UPDATE) & F.col("inserted_at").isNotNull())
-        last_state = spark.read.parquet(history).filter(F.col("batch") == F.lit(previous))
-        marks = last_state.agg(F.max(F.unix_micros(spec.effective)).alias("m")).collect()[0]["m"] or 0
-        arrived = applied.agg(F.max(F.unix_micros("inserted_at")).alias("m")).collect()[0]["m"] or 0
-        batch_us = max(int(marks), int(arrived)) + 1_000_000
-        indexed = dense_position(applied, [F.col("log_id").asc()], "_idx")
+        stats = applied.agg(F.count(F.lit(1)).alias("n"), F.max(F.unix_micros("inserted_at")).alias("m")).collect()[0]
+        batch_us = max(int(previous["mark_us"] or 0), int(stats["m"] or 0)) + 1_000_000
+        indexed = dense_position(applied, [F.col("log_id").asc()], "_idx", rows=stats["n"])
         history_table.load_batch(
-            spark, history, indexed, spec, previous_batch=previous, batch=batch_id, batch_ts=batch_us, order=["_idx"]
+            spark, history, indexed, spec, previous_batch=previous["batch_id"], batch=batch_id,
+            batch_ts=batch_us, order=["_idx"],
         )
-        chain.record(batch_id, history)
+        # Every effective time of this slice is below batch_us + n: the next slice starts after it.
+        chain.record(batch_id, history, batch_us + int(stats["n"]))
 
     _run(log_stream(spark, log_path), checkpoint, handle)
-    latest = chain.latest_batch_before(1 << 62)
-    return history_table.read_as_of(spark, history, first if latest is None else latest, spec)
+    return history_table.read_as_of(spark, history, chain.latest_batch_before(1 << 62), spec)
 
 
 def change_count_stream(

@@ -55,11 +55,6 @@ def partition_label(day: Column | str) -> Column:
     return F.date_format(_col(day), "yyyyMMdd")
 
 
-def add_micros(ts: Column | str, micros: Column) -> Column:
-    """An instant shifted by a whole number of microseconds."""
-    return F.timestamp_micros(F.unix_micros(_col(ts)) + micros)
-
-
 def seconds_between(later: Column | str, earlier: Column | str) -> Column:
     """Signed difference of two instants in seconds, keeping the microsecond fraction."""
     return (F.unix_micros(_col(later)) - F.unix_micros(_col(earlier))) / F.lit(1_000_000.0)

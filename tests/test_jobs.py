@@ -133,3 +133,21 @@ def test_table_scan_and_append_by_table_name(spark, sf001):
     append_to_table(dim.limit(5).select(*reversed(dim.columns)), "dim_append_check")
     assert spark.table("dim_append_check").count() == dim.count() + 5
     assert spark.table("dim_append_check").subtract(dim).count() == 0
+
+
+def test_failed_atomic_load_keeps_previous_rows(spark, sf001, workdir):
+    from histdim.sources.sinks import publish_table
+
+    dim = read_table(spark, sf001, "accounts_dim")
+    dim.write.parquet(f"{workdir}/v0")
+    table = "atomic_load_check"
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    publish_table(spark, table, f"{workdir}/v0")
+    stage = read_table(spark, sf001, "accounts_stage")
+    broken = stage.withColumn("points", F.when(F.col("rowkind") == "UPDATE", F.raise_error(F.lit("made-up failure for the test"))).otherwise(F.col("points")))
+    with pytest.raises(Exception):
+        jobs.atomic_dimension_load(spark, table, broken, f"{workdir}/v1", partition="20240531", batch_ts=T)
+    assert spark.table(table).count() == dim.count()
+    good = jobs.atomic_dimension_load(spark, table, stage, f"{workdir}/v2", partition="20240531", batch_ts=T)
+    assert good.count() > dim.count()
+    assert spark.read.parquet(f"{workdir}/v0").count() == dim.count()

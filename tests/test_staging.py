@@ -92,3 +92,23 @@ def test_stage_days_equals_daily_loads(spark, workdir):
     b = read_partitioned(spark, together, STAGE_SCHEMA).select("ds", "row_id", "log_id").collect()
     assert sorted(map(tuple, a)) == sorted(map(tuple, b))
     assert len(a) == 60
+
+
+def test_restage_repairs_late_partitions(spark, sf001, workdir):
+    from histdim.operators.logstats import late_arrival_report
+    from histdim.sources.tables import read_table
+
+    path = f"{workdir}/stage"
+    read_table(spark, sf001, "accounts_stage").write.partitionBy("ds").parquet(path)
+    log = read_table(spark, sf001, "accounts_log")
+    report = late_arrival_report(log, read_partitioned(spark, path, STAGE_SCHEMA)).collect()
+    assert report, "the stale partition should lack late changes"
+    jobs.stage_days(log, spark.createDataFrame([(r["ds"],) for r in report], "ds string"), path)
+    after = late_arrival_report(log, read_partitioned(spark, path, STAGE_SCHEMA)).collect()
+    assert after == []
+    restaged = read_partitioned(spark, path, STAGE_SCHEMA).filter(F.col("ds").isin([r["ds"] for r in report]))
+    per_day = {}
+    for r in restaged.collect():
+        per_day.setdefault(r["ds"], []).append(r["row_id"])
+    for ids in per_day.values():
+        assert sorted(ids) == list(range(len(ids)))

@@ -476,3 +476,30 @@ def log_to_history(
         spark, history_path, changes, spec, previous_batch=previous_batch, batch=int(partition), batch_ts=batch_ts
     )
     return history_table.read_as_of(spark, history_path, int(partition), spec)
+
+
+def rebuild_into_history(
+    log_df: DataFrame,
+    load_batches: DataFrame,
+    stage_path: str,
+    history_path: str,
+    dimension: str = "accounts",
+    *,
+    first: date,
+    last: date,
+) -> DataFrame:
+    """Rebuild a dimension day by day into the history layout, keeping every day's state readable.
+
+    All run days are staged in one job; then each day, in run-date order, is applied to the
+    previous day's current rows only.  The final state equals ``rebuild_dimension``.
+    """
+    from histdim.plans import history_table
+
+    spec = dimension_spec(dimension)
+    spark = log_df.sparkSession
+    runs = schedule(load_batches, first, last)
+    stage_days(log_df, spark.createDataFrame([(r["ds"],) for r in runs], "ds string"), stage_path,
+               zone=schedule_zone(load_batches))
+    start = int(runs[0]["ds"]) - 1 if runs else 0
+    history_table.import_dimension(empty_dimension(spark, spec), history_path, start, spec)
+    return replay_into_history(read_stage(spark, stage_path), history_path, runs, start, spec.name)

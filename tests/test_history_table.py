@@ -46,3 +46,16 @@ def test_daily_run_into_history_matches_snapshot_run(spark, sf001, workdir):
     via_history = jobs.log_to_history(log, f"{workdir}/stage_a", path, previous_batch=20240531, **window)
     via_snapshot = jobs.log_to_dimension(log, f"{workdir}/stage_b", dim, f"{workdir}/snap", **window)
     assert _rows(via_history) == _rows(via_snapshot)
+
+
+def test_rebuild_into_history_matches_set_based_rebuild(spark, sf001, workdir):
+    from datetime import date
+
+    log = read_table(spark, sf001, "accounts_log")
+    batches = read_table(spark, sf001, "load_batches")
+    window = dict(first=date(2024, 6, 1), last=date(2024, 6, 30))
+    by_day = jobs.rebuild_into_history(log, batches, f"{workdir}/s1", f"{workdir}/h", **window)
+    at_once = jobs.rebuild_dimension(log, batches, f"{workdir}/s2", f"{workdir}/d", **window)
+    assert _rows(by_day) == _rows(at_once)
+    mid = history_table.read_as_of(spark, f"{workdir}/h", 20240615, ACCOUNTS)
+    assert 0 < mid.count() < by_day.count()

@@ -58,6 +58,34 @@ def _best_by_range_join(facts: DataFrame, versions: DataFrame) -> DataFrame:
     return matched.groupBy("_f").agg(F.min_by(F.struct(*_PAYLOAD), preference).alias("_v"))
 
 
+def _as_events(versions: DataFrame, facts: DataFrame) -> DataFrame:
+    """Versions (type 0, carrying their payload) and facts (type 1, asking for one) as one stream."""
+    payload = F.struct(*_PAYLOAD)
+    payload_type = versions.select(payload.alias("_v")).schema["_v"].dataType
+    fact_id_type = facts.schema["_f"].dataType
+    as_versions = versions.select(
+        "_k",
+        F.col("_s").alias("_time"),
+        F.lit(0).alias("_type"),
+        "_rank",
+        "_points",
+        payload.alias("_v"),
+        F.lit(None).cast(fact_id_type).alias("_f"),
+        F.lit(None).cast("timestamp").alias("_t"),
+    )
+    as_facts = facts.select(
+        "_k",
+        F.col("_t").alias("_time"),
+        F.lit(1).alias("_type"),
+        F.lit(None).cast(versions.schema["_rank"].dataType).alias("_rank"),
+        F.lit(None).cast(versions.schema["_points"].dataType).alias("_points"),
+        F.lit(None).cast(payload_type).alias("_v"),
+        "_f",
+        "_t",
+    )
+    return as_versions.unionByName(as_facts)
+
+
 def as_of_versions(facts: DataFrame, versions: DataFrame, max_levels: int = 6) -> DataFrame:
     """For facts (``_f``, ``_k``, ``_t``) and versions (``_k``, ``_s``, ``_e``, ``_rank``, ``_points``):
     one row (``_f``, ``_v``) per fact that has a valid version, ``_v`` being the preferred one."""
@@ -68,18 +96,11 @@ def as_of_versions(facts: DataFrame, versions: DataFrame, max_levels: int = 6) -
         if level == max_levels:
             found.append(_best_by_range_join(open_facts, level_versions))
             break
-        events = level_versions.select(
-            "_k", F.col("_s").alias("_time"), F.lit(0).alias("_type"), "_rank", "_points",
-            F.struct(*_PAYLOAD).alias("_v"), F.lit(None).cast("long").alias("_f"), F.lit(None).cast("timestamp").alias("_t"),
-        ).unionByName(
-            open_facts.select(
-                "_k", F.col("_t").alias("_time"), F.lit(1).alias("_type"), F.lit(None).cast("string").alias("_rank"),
-                F.lit(None).cast("long").alias("_points"), F.lit(None).alias("_v").cast(
-                    "struct<_s:timestamp,_e:timestamp,_rank:string,_points:bigint>"), "_f", "_t",
-            )
-        )
+        events = _as_events(level_versions, open_facts)
         scanned = last_value_before(events, ["_k"], _version_order(), "_v", "_cand").filter(F.col("_type") == 1)
+        # The latest started version answers a fact when it is still valid at the fact's time.
         found.append(scanned.filter(F.col("_cand._e") > F.col("_t")).select("_f", F.col("_cand").alias("_v")))
+        # Otherwise only a version outliving its successor's start can still be valid: peel a level.
         open_facts = scanned.filter(F.col("_cand._e") <= F.col("_t")).select("_f", "_k", "_t")
         if open_facts.isEmpty():
             break

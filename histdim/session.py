@@ -14,22 +14,30 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of this session.
+def choose_checkpoint_root(current: str | None, configured: str | None, master: str) -> str | None:
+    """The folder to use: the context's, else the configured one; ``None`` asks for a local folder.
 
-    A local session without one gets a temporary folder; on a cluster the setting is required,
-    because executors must all reach the folder and it must outlive any one machine.
+    On a cluster a missing setting is an error, because executors must all reach the folder and it
+    must outlive any one machine.
     """
+    if current:
+        return current
+    if configured:
+        return configured
+    if not master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster (for example on HDFS or S3)")
+    return None
+
+
+def checkpoint_root(spark: SparkSession) -> str:
+    """The shared checkpoint folder of this session (a temporary folder only for a local session)."""
     sc = spark.sparkContext
-    root = sc.getCheckpointDir()
-    if root:
-        return root.rstrip("/")
-    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
-    if not root:
-        if not sc.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster (for example on HDFS or S3)")
+    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
+    root = choose_checkpoint_root(sc.getCheckpointDir(), configured, sc.master)
+    if root is None:
         root = tempfile.mkdtemp(prefix="histdim-")
-    sc.setCheckpointDir(root)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return sc.getCheckpointDir().rstrip("/")
 
 

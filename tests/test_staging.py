@@ -112,3 +112,16 @@ def test_restage_repairs_late_partitions(spark, sf001, workdir):
         per_day.setdefault(r["ds"], []).append(r["row_id"])
     for ids in per_day.values():
         assert sorted(ids) == list(range(len(ids)))
+
+
+def test_rows_per_run_at_day_boundaries(spark):
+    # Made-up rows at and just before Seoul midnight (15:00 UTC), plus a NULL time.
+    rows = [
+        (1, datetime(2024, 6, 1, 14, 59, 59, 999999, tzinfo=UTC)),
+        (2, datetime(2024, 6, 1, 15, 0, 0, tzinfo=UTC)),
+        (3, datetime(2024, 6, 2, 14, 59, 59, tzinfo=UTC)),
+        (4, datetime(2024, 6, 2, 15, 0, 0, tzinfo=UTC)),
+        (5, None),
+    ]
+    runs = [{"ds": "20240601"}, {"ds": "20240602"}, {"ds": "20240603"}, {"ds": "20240604"}]
+    assert jobs.rows_per_run(_log(spark, rows), runs) == {"20240601": 1, "20240602": 2, "20240603": 1, "20240604": 0}

@@ -17,17 +17,19 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DoubleType, LongType
+from pyspark.sql.types import ArrayType, BinaryType, DoubleType, LongType, StructField, StructType
 
 from histdim.llm.components import connected_components, written
 from histdim.llm.text import shingle_set
 
-#: Registers in 32 bands of 4: a pair of similarity 0.8 shares no band once in 20 million times.
-REGISTERS, BAND = 128, 4
+#: Registers in 48 bands of 6: a pair of similarity 0.8 shares no band about once in two million times.
+REGISTERS, BAND = 288, 6
 #: Grid base, rate and largest value of a register.
 BASE, RATE, LIMIT = 1.001, 20.0, 65_535
-#: Pairs estimated more than this below the wanted similarity are not compared in full (5 deviations).
-SLACK = 0.2
+#: Estimates lie within this of the true similarity (over five standard deviations).
+SLACK = 0.15
+#: What more sets than this around a hub hold counts as part of the hub when pairs are ruled out.
+OFTEN = 8
 
 _RANDOM = np.random.default_rng(11)
 _FLIP = _RANDOM.integers(0, 2**32, REGISTERS, dtype=np.uint32)
@@ -101,10 +103,15 @@ def _sets(texts: pa.Array, sizes: pa.Array) -> pa.Array:
     return pa.array([shingle_set(text.as_py(), size.as_py()).tobytes() for text, size in zip(texts, sizes)], pa.binary())
 
 
-@F.arrow_udf(LongType())
-def _common(left: pa.Array, right: pa.Array) -> pa.Array:
-    pairs = zip(left, right)
-    return pa.array([len(np.intersect1d(np.frombuffer(a.as_py(), np.uint64), np.frombuffer(b.as_py(), np.uint64), assume_unique=True)) for a, b in pairs], pa.int64())
+@F.arrow_udf(StructType([StructField("common", LongType()), StructField("extras", ArrayType(LongType()))]))
+def _compare(left: pa.Array, right: pa.Array) -> pa.Array:
+    """Size of the intersection of two sets, and what only the left one holds."""
+    common, extras = [], []
+    for a, b in zip(left, right):
+        own, other = (np.frombuffer(x.as_py(), np.uint64) for x in (a, b))
+        extras.append(np.setdiff1d(own, other, assume_unique=True).view(np.int64))
+        common.append(len(own) - len(extras[-1]))
+    return pa.StructArray.from_arrays([pa.array(common, pa.int64()), pa.array(extras, pa.list_(pa.int64()))], names=["common", "extras"])
 
 
 def near_duplicates(documents: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
@@ -115,46 +122,72 @@ def near_duplicates(documents: DataFrame, shingle: int = 5, percent: int = 80) -
     smallest ``doc_id`` that links reach.  Documents without words have an empty set and stay alone,
     as do rows with a null ``doc_id`` (null component).  Other columns are dropped.
 
-    Equal sets are merged first, so copies never form pairs.  In each band, every set is compared with
-    one hub; after that, only sets outside a band's largest component are compared with the others, so
-    no link between two components is missed and a large group never meets itself pair by pair.
+    Large groups never meet pair by pair.  Equal sets are merged first.  In each band, every set is
+    compared with one hub, the set that shares most bands with others.  Two sets that this leaves in
+    different components can only be linked if they share something rare that their hub lacks, if both
+    are small enough for their overlap with the hub and what is frequent around it, or if one is far
+    from the hub.  Only such pairs are looked at again.
     """
+    least = percent / 100
+    reach = (100 + percent) / percent  # linked sets have at most so many elements for each one they share
     rows = written(sketches(documents, shingle), "sketches")
     named = rows.where("n_shingles > 0 and doc_id is not null")
     sets = named.groupBy("digest").agg(F.min("doc_id").alias("id"), F.first("n_shingles").alias("n"), F.first("registers").alias("registers"))
     sets = written(sets, "sets")
     banded = sets.select("id", F.explode(_bands("registers")).alias("band"))
-    crowded = banded.groupBy("band").agg(F.count("*").alias("k"), F.min_by("id", F.xxhash64("id", "band")).alias("hub")).where("k > 1")
-    members = written(banded.join(crowded, "band").select("band", "id", "hub"), "members")
+    crowded = banded.groupBy("band").agg(F.count("*").alias("k")).where("k > 1")
+    shared = written(banded.join(crowded, "band"), "bands")
+    central = shared.groupBy("id").agg(F.sum("k").alias("weight"))
+    hubs = shared.join(central, "id").groupBy("band").agg(F.max_by("id", F.struct("weight", "id")).alias("hub"))
+    members = written(shared.join(hubs, "band").where("id <> hub").select("band", "id", "hub"), "members")
 
-    several = members.select("id").distinct()
-    wanted = documents.select(F.col("doc_id").cast("long").alias("id"), "text").join(several, "id", "left_semi")
+    wanted = documents.select(F.col("doc_id").cast("long").alias("id"), "text").join(central.select("id"), "id", "left_semi")
     full = written(wanted.select("id", _sets("text", F.lit(shingle)).alias("hashes")).dropDuplicates(["id"]), "full")
-    profile = sets.select("id", "n", "registers")
-
-    def links(pairs: DataFrame) -> DataFrame:
-        """The pairs (``a``, ``b``) whose sets are similar enough."""
-        a, b = (profile.select(*[F.col(c).alias(f"{c}_{side}") for c in profile.columns]) for side in "ab")
-        near = pairs.distinct().join(a, F.col("a") == F.col("id_a")).join(b, F.col("b") == F.col("id_b"))
-        near = near.where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
-        near = near.where(_estimate("registers_a", "registers_b", "n_a", "n_b") >= percent / 100 - SLACK).select("a", "b", "n_a", "n_b")
-        near = near.join(full.select(F.col("id").alias("a"), F.col("hashes").alias("hashes_a")), "a")
-        near = near.join(full.select(F.col("id").alias("b"), F.col("hashes").alias("hashes_b")), "b")
-        near = near.select("a", "b", "n_a", "n_b", _common("hashes_a", "hashes_b").alias("common"))
-        return near.where(100 * F.col("common") >= percent * (F.col("n_a") + F.col("n_b") - F.col("common"))).select("a", "b")
-
-    found = written(links(members.where("id <> hub").select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b"))), "links")
-    groups = connected_components(found)
-    placed = members.join(groups, "id", "left").select("band", "id", F.coalesce("component", "id").alias("component"))
-    parts = placed.groupBy("band", "component").agg(F.count("*").alias("k"))
-    split = parts.groupBy("band").agg(F.count("*").alias("parts"), F.max_by("component", F.struct("k", "component")).alias("main")).where("parts > 1")
-    mixed = written(placed.join(split.select("band", "main"), "band"), "mixed")
-    rest = mixed.where("component <> main").select("band", F.col("id").alias("a"), F.col("component").alias("part"))
-    across = rest.join(mixed.select("band", F.col("id").alias("b"), "component"), "band").where("part <> component")
-    more = links(across.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")))
-    groups = connected_components(found.unionByName(more))
-
-    placed = named.join(sets.select("digest", "id"), "digest").join(groups, "id", "left")
-    linked = placed.select("doc_id", "n_shingles", F.coalesce("component", "id").alias("component_id"))
+
+    def compared(pairs: DataFrame, lowest: float) -> DataFrame:
+        """Pairs (``id``, ``hub``) estimated at ``lowest`` or more, with both sizes and the comparison of their sets."""
+        own, other = sets.select("id", "n", "registers"), sets.select(F.col("id").alias("hub"), F.col("n").alias("n_hub"), F.col("registers").alias("registers_hub"))
+        near = pairs.join(own, "id").join(other, "hub").where(_estimate("registers", "registers_hub", "n", "n_hub") >= lowest)
+        near = near.select("id", "hub", "n", "n_hub").join(full, "id").join(full.select(F.col("id").alias("hub"), F.col("hashes").alias("hashes_hub")), "hub")
+        near = near.select("id", "hub", "n", "n_hub", _compare("hashes", "hashes_hub").alias("found")).select("id", "hub", "n", "n_hub", "found.*")
+        return near.withColumn("linked", 100 * F.col("common") >= percent * (F.col("n") + F.col("n_hub") - F.col("common")))
+
+    # A set less similar than 2 * least - 1 to a hub cannot be linked to one that is linked to the hub.
+    stars = written(compared(members.select("id", "hub").distinct(), 2 * least - 1 - SLACK), "stars")
+    links = stars.where("linked").select(F.col("id").alias("a"), F.col("hub").alias("b"))
+    groups = connected_components(links)
+
+    def placed(frame: DataFrame, name: str) -> DataFrame:
+        """``frame`` with the component of the set in column ``name``."""
+        found = groups.select(F.col("id").alias(name), F.col("component").alias(f"{name}_group"))
+        return frame.join(found, name, "left").withColumn(f"{name}_group", F.coalesce(f"{name}_group", name))
+
+    around = placed(placed(stars, "id"), "hub").select("hub", "id", "n", "common", "id_group", "hub_group", F.explode_outer("extras").alias("extra"))
+    frequent = around.groupBy("hub", "extra").agg(F.count("*").alias("k")).where(F.col("k") > OFTEN).select("hub", "extra", F.lit(1).alias("often"))
+    around = around.join(frequent, ["hub", "extra"], "left").groupBy("hub", "id", "n", "common", "id_group", "hub_group")
+    around = around.agg(F.count("often").alias("more"), F.collect_list(F.expr("if(often is null, extra, null)")).alias("extras"))
+    around = written(around.withColumn("common", F.col("common") + F.col("more")), "around")
+    left = around.where("id_group <> hub_group").select("hub", F.col("id").alias("a"), F.col("n").alias("n_a"), F.col("common").alias("common_a"), F.col("id_group").alias("group_a"), "extras")
+    right = around.select("hub", F.col("id").alias("b"), F.col("n").alias("n_b"), F.col("common").alias("common_b"), F.col("id_group").alias("group_b"), "extras")
+    fits = (F.col("n_a") + F.col("n_b")) <= reach * (F.least("common_a", "common_b") + F.col("both"))
+    extra = left.withColumn("extra", F.explode("extras")).drop("extras").join(right.withColumn("extra", F.explode("extras")).drop("extras"), ["hub", "extra"]).where("group_a <> group_b")
+    extra = extra.groupBy("hub", "a", "b", "n_a", "n_b", "common_a", "common_b").agg(F.count("*").alias("both")).where(fits).select("a", "b")
+
+    step = float(np.log(1.02))
+    sized = F.floor(F.log(F.col("n_b")) / step)
+    sizes = F.sequence(F.floor(F.log(least * F.col("n_a")) / step), F.floor(F.log(reach * F.col("common_a") - F.col("n_a")) / step))
+    small = left.drop("extras").where(reach * F.col("common_a") - F.col("n_a") >= least * F.col("n_a")).withColumn("size", F.explode(sizes))
+    small = small.join(right.drop("extras").withColumn("size", sized), ["hub", "size"]).withColumn("both", F.lit(0)).where(fits & F.expr("group_a <> group_b")).select("a", "b")
+
+    near = stars.select("id", "hub", "linked")
+    apart = placed(members.join(near, ["id", "hub"], "left").where("linked is null or not linked"), "id")
+    far = apart.where("linked is null").select("band", F.col("id").alias("a"), F.col("id_group").alias("group_a"))
+    far = far.join(apart.select("band", F.col("id").alias("b"), F.col("id_group").alias("group_b")), "band").where("group_a <> group_b").select("a", "b")
+
+    again = extra.unionByName(small).unionByName(far).select(F.greatest("a", "b").alias("id"), F.least("a", "b").alias("hub")).distinct()
+    more = compared(again, least - SLACK).where("linked").select(F.col("id").alias("a"), F.col("hub").alias("b"))
+    groups = connected_components(links.unionByName(more))
+
+    linked = placed(named.join(sets.select("digest", "id"), "digest"), "id").select("doc_id", "n_shingles", F.col("id_group").alias("component_id"))
     alone = rows.where("not (n_shingles > 0 and doc_id is not null)")
     return linked.unionByName(alone.select("doc_id", "n_shingles", F.col("doc_id").alias("component_id")))

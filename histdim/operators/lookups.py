@@ -9,8 +9,7 @@ preferred one comes last.
 The latest started version is the answer when it is still valid.  When it has already ended, the
 valid version (if any) must be one that outlives the start of the version after it; so the scan is
 repeated over those overlapping versions only, for the orders still open, level by level.  Histories
-where current versions are closed together need one or two levels.  Orders still open after
-``max_levels`` are finished by an exact range join restricted to the remaining overlapping versions.
+where current versions are closed together need one or two levels.
 """
 
 from __future__ import annotations
@@ -21,43 +20,31 @@ from pyspark.sql import functions as F
 from histdim.functions.timefn import DEFAULT_ZONE, local_date
 from histdim.operators.ordered import last_value_before, neighbour_bounds
 from histdim.schema import ACCOUNTS, DimensionSpec
+from histdim.session import checkpoint_root
 
 _PAYLOAD = ["_s", "_e", "_rank", "_points"]
 
 
 def _version_order():
     # Start time, then the preference among equal starts, worst first: NULL points, lower points,
-    # NULL rank, larger rank.  The last version in this order is the preferred one.
+    # NULL rank, larger rank.  The last version in this order is the preferred one; among equal ones
+    # it is the one that ends last.
     return [
         F.col("_time").asc(),
         F.col("_type").asc(),
         F.col("_points").asc_nulls_first(),
         F.col("_rank").desc_nulls_first(),
+        F.col("_e").asc(),
     ]
 
 
 def _overlapping(versions: DataFrame) -> DataFrame:
     """Versions that are still valid when the next version (in preference order) starts."""
-    order = [F.col("_s").asc(), F.col("_points").asc_nulls_first(), F.col("_rank").desc_nulls_first()]
+    order = [F.col("_s").asc(), F.col("_points").asc_nulls_first(), F.col("_rank").desc_nulls_first(), F.col("_e").asc()]
     bounds = neighbour_bounds(versions, ["_k"], order, "_e", "_s")
     return bounds.filter(F.col("_e") > F.col("after_min")).drop("before_max", "after_min")
 
 
-def _best_by_range_join(facts: DataFrame, versions: DataFrame) -> DataFrame:
-    """Exact lookup by a range join; used only for the few facts left after the as-of levels."""
-    v = versions.withColumnRenamed("_k", "_vk")
-    cond = (facts["_k"] == v["_vk"]) & (v["_s"] <= facts["_t"]) & (facts["_t"] < v["_e"])
-    matched = facts.join(v, cond)
-    preference = F.struct(
-        (-F.unix_micros("_s")).alias("a"),
-        F.col("_points").isNull().alias("b"),
-        (-F.col("_points")).alias("c"),
-        F.col("_rank").isNull().alias("d"),
-        F.col("_rank").alias("e"),
-    )
-    return matched.groupBy("_f").agg(F.min_by(F.struct(*_PAYLOAD), preference).alias("_v"))
-
-
 def _as_events(versions: DataFrame, facts: DataFrame) -> DataFrame:
     """Versions (type 0, carrying their payload) and facts (type 1, asking for one) as one stream."""
     payload = F.struct(*_PAYLOAD)
@@ -69,6 +56,7 @@ def _as_events(versions: DataFrame, facts: DataFrame) -> DataFrame:
         F.lit(0).alias("_type"),
         "_rank",
         "_points",
+        "_e",
         payload.alias("_v"),
         F.lit(None).cast(fact_id_type).alias("_f"),
         F.lit(None).cast("timestamp").alias("_t"),
@@ -79,6 +67,7 @@ def _as_events(versions: DataFrame, facts: DataFrame) -> DataFrame:
         F.lit(1).alias("_type"),
         F.lit(None).cast(versions.schema["_rank"].dataType).alias("_rank"),
         F.lit(None).cast(versions.schema["_points"].dataType).alias("_points"),
+        F.lit(None).cast("timestamp").alias("_e"),
         F.lit(None).cast(payload_type).alias("_v"),
         "_f",
         "_t",
@@ -86,29 +75,30 @@ def _as_events(versions: DataFrame, facts: DataFrame) -> DataFrame:
     return as_versions.unionByName(as_facts)
 
 
-def as_of_versions(facts: DataFrame, versions: DataFrame, max_levels: int = 6) -> DataFrame:
+def as_of_versions(facts: DataFrame, versions: DataFrame) -> DataFrame:
     """For facts (``_f``, ``_k``, ``_t``) and versions (``_k``, ``_s``, ``_e``, ``_rank``, ``_points``):
-    one row (``_f``, ``_v``) per fact that has a valid version, ``_v`` being the preferred one."""
+    one row (``_f``, ``_v``) per fact that has a valid version, ``_v`` being the preferred one.
+
+    Every level takes at least the last version of each key out, so the levels end; each is computed
+    once and kept in the checkpoint folder.
+    """
+    checkpoint_root(facts.sparkSession)
     open_facts = facts.filter(F.col("_k").isNotNull() & F.col("_t").isNotNull())
     level_versions = versions.filter(F.col("_k").isNotNull() & (F.col("_e") > F.col("_s")))
-    found = []
-    for level in range(max_levels + 1):
-        if level == max_levels:
-            found.append(_best_by_range_join(open_facts, level_versions))
-            break
+    out = None
+    while True:
         events = _as_events(level_versions, open_facts)
         scanned = last_value_before(events, ["_k"], _version_order(), "_v", "_cand").filter(F.col("_type") == 1)
+        # A fact without a version before it can have none at a later level either.
+        scanned = scanned.filter(F.col("_cand").isNotNull()).select("_f", "_k", "_t", "_cand").checkpoint()
         # The latest started version answers a fact when it is still valid at the fact's time.
-        found.append(scanned.filter(F.col("_cand._e") > F.col("_t")).select("_f", F.col("_cand").alias("_v")))
+        found = scanned.filter(F.col("_cand._e") > F.col("_t")).select("_f", F.col("_cand").alias("_v"))
+        out = found if out is None else out.unionByName(found)
         # Otherwise only a version outliving its successor's start can still be valid: peel a level.
         open_facts = scanned.filter(F.col("_cand._e") <= F.col("_t")).select("_f", "_k", "_t")
         if open_facts.isEmpty():
-            break
-        level_versions = _overlapping(level_versions)
-    out = found[0]
-    for part in found[1:]:
-        out = out.unionByName(part)
-    return out
+            return out
+        level_versions = _overlapping(level_versions).checkpoint()
 
 
 def orders_point_in_time(orders: DataFrame, dim: DataFrame, spec: DimensionSpec = ACCOUNTS) -> DataFrame:
@@ -141,7 +131,8 @@ def orders_unmatched(orders: DataFrame, dim: DataFrame, spec: DimensionSpec = AC
     """Orders without a valid version, with the first reason that applies."""
     pit = orders_point_in_time(orders, dim, spec).filter(F.col("version_effective").isNull())
     known = dim.filter(F.col(spec.key).isNotNull()).select(F.col(spec.key).alias("account_id")).distinct()
-    flagged = pit.join(known.withColumn("_known", F.lit(True)), "account_id", "left")
+    named = pit.filter(F.col("account_id").isNotNull()).join(known.withColumn("_known", F.lit(True)), "account_id", "left")
+    flagged = named.unionByName(pit.filter(F.col("account_id").isNull()), allowMissingColumns=True)
     reason = (
         F.when(F.col("account_id").isNull(), F.lit("null_account"))
         .when(F.col("_known").isNull(), F.lit("unknown_account"))

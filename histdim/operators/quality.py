@@ -14,7 +14,7 @@ def legacy_feed_checks() -> list[tuple[str, Column]]:
     ("null_key", F.col("id").isNotNull()),
     ("bad_kind", F.col("rowkind").isin(INSERT, UPDATE, DELETE)),
     ("null_time", F.col("inserted_at").isNotNull()),
-    ("bad_points", conform.integer_text_is_valid("points")),
+    ("bad_points", conform.is_integer_text("points")),
     (
         "bad_timestamp",
         conform.timestamp_text_is_valid(F.col("created_on").cast("string"))

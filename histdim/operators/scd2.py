@@ -125,13 +125,14 @@ def null_key_versions(prepared: DataFrame, spec: DimensionSpec) -> DataFrame:
 def close_current(dim: DataFrame, closers: DataFrame, spec: DimensionSpec) -> DataFrame:
     """Close every current row whose key appears in ``closers`` (``key``, ``_close_us``).
 
-    Closed rows are filtered out at the scan and never shuffled.  The current rows meet the
+    Closed rows and rows without a key are filtered out at the scan and never shuffled.  The current rows meet the
     one-row-per-key closers in an equi-join; adaptive execution broadcasts the closers when they
     turn out small and splits a hot key's partition otherwise.
     """
     cur = F.col(spec.current)
-    untouched = dim.filter(~cur).select(*spec.columns)
-    live = dim.filter(cur).join(closers.select(spec.key, "_close_us"), spec.key, "left")
+    named = F.col(spec.key).isNotNull()
+    untouched = dim.filter(~cur | ~named).select(*spec.columns)
+    live = dim.filter(cur & named).join(closers.select(spec.key, "_close_us"), spec.key, "left")
     hit = F.col("_close_us").isNotNull()
     live = live.select(
         *[F.col(c) for c in spec.business_columns],

@@ -14,9 +14,11 @@ from histdim.operators.ordered import dense_position
 def time_window_filter(df: DataFrame, ts_col: str, start: int, end: int) -> DataFrame:
     """Rows whose time, truncated to whole epoch seconds, lies in the closed range [start, end].
 
-    NULL times are dropped.  The predicate compares the bare column with timestamp bounds so that
+    NULL times are dropped.  A number column holds epoch seconds.  For timestamps the predicate compares the bare column with timestamp bounds so that
     Parquet row groups outside the window are skipped.
     """
+    if df.schema[ts_col].dataType.typeName() not in ("timestamp", "timestamp_ntz"):
+        return df.filter(F.col(ts_col).cast("long").between(start, end))
     return df.filter(epoch_second_window(ts_col, start, end))
 
 

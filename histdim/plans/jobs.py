@@ -20,7 +20,7 @@ from histdim.operators.ordered import dense_position
 from histdim.operators.scd2 import empty_dimension, require_columns, scd2_apply
 from histdim.operators.staging import partition_stamp, surrogate_key, time_order, time_window_filter
 from histdim.schema import INSERT, STAGE_SCHEMA, UPDATE, DimensionSpec, dimension_spec
-from histdim.sources.sinks import partition_overwrite, publish_table, write_snapshot
+from histdim.sources.sinks import overwrite_table_partitions, partition_overwrite, publish_table, write_snapshot
 from histdim.sources.tables import read_partitioned
 
 # ---------------------------------------------------------------------------------------------
@@ -112,6 +112,11 @@ def historic_load(source: DataFrame, dst: str, **params) -> None:
     partition_overwrite(stage_window(source, **params), dst, params.get("partition_col", "ds"))
 
 
+def historic_load_table(source: DataFrame, table: str, **params) -> None:
+    """``historic_load`` into a partitioned catalog table, named instead of a folder."""
+    overwrite_table_partitions(stage_window(source, **params), table)
+
+
 def rows_per_run(
     log_df: DataFrame, runs: list[dict], zone: str = DEFAULT_ZONE, timestamp_col: str = "inserted_at"
 ) -> dict[str, int]:
@@ -252,27 +257,6 @@ def log_to_dimension(
     return dimension_incremental(stage, previous, dst, spec.name, batch_ts=batch_ts, partition=partition)
 
 
-def dimension_replay(
-    stage: DataFrame,
-    previous: DataFrame,
-    runs: list[dict],
-    out_dir: str,
-    dimension: str = "accounts",
-) -> DataFrame:
-    """Apply staged days one batch per day, in run order; each day writes its own snapshot.
-
-    Each day's load reads the snapshot written by the day before.  Returns the last snapshot.
-    """
-    spec = dimension_spec(dimension)
-    current = previous.select(*spec.columns)
-    for run in runs:
-        path = f"{out_dir}/ds={run['ds']}"
-        current = dimension_incremental(
-            stage, current, path, spec.name, batch_ts=run["batch_us"], partition=run["ds"], preview=0
-        )
-    return current
-
-
 def replay_days(
     stage: DataFrame,
     previous: DataFrame | None,
@@ -340,8 +324,8 @@ def schedule_zone(load_batches: DataFrame) -> str:
 def conform_text_changes(text_log: DataFrame, spec: DimensionSpec, kind_col: str = "rowkind") -> DataFrame:
     """Applied changes of the loosely typed feed converted to the dimension's types, strictly.
 
-    Integers become decimal text, points must be integer text (else the row raises an error when
-    evaluated), and timestamp text is read as UTC.  Other kinds are never converted.
+    Integers become decimal text, points must be integer text and times timestamp text, read as UTC
+    (else the row raises an error when evaluated).  Other kinds are never converted.
     """
     applied = text_log.filter(F.col(kind_col).isin(INSERT, UPDATE))
     out = []
@@ -351,16 +335,26 @@ def conform_text_changes(text_log: DataFrame, spec: DimensionSpec, kind_col: str
         if kind == "bigint":
             out.append(conform.strict_long(src.cast("string"), name).alias(name))
         elif kind == "timestamp":
-            out.append(conform.utc_timestamp_text(src.cast("string")).alias(name))
+            out.append(conform.strict_utc_timestamp(src.cast("string"), name).alias(name))
         else:
             out.append(src.cast("string").alias(name))
     extra = [c for c in applied.columns if c not in spec.business_columns]
     return applied.select(*[F.col(c) for c in extra], *out)
 
 
-def bad_integer_rows(text_log: DataFrame, column: str = "points", kind_col: str = "rowkind") -> DataFrame:
+def refuse_unconvertible(text_log: DataFrame, spec: DimensionSpec, kind_col: str = "rowkind") -> None:
+    """Raise an error if an applied change holds text that is no integer or timestamp where one is due."""
+    broken = F.lit(None).cast("string")
+    for f in spec.business.fields:
+        kind = f.dataType.simpleString()
+        if kind in ("bigint", "timestamp"):
+            text, noun = F.col(f.name).cast("string"), "an integer" if kind == "bigint" else "a timestamp"
+            valid = conform.integer_text_is_valid(text) if kind == "bigint" else conform.timestamp_text_is_valid(text)
+            broken = F.coalesce(broken, F.when(~valid, F.concat(F.lit(f"{f.name} text '"), text, F.lit(f"' is not {noun}"))))
     applied = text_log.filter(F.col(kind_col).isin(INSERT, UPDATE))
-    return applied.filter(~conform.integer_text_is_valid(column))
+    bad = applied.select("log_id", broken.alias("broken")).filter("broken is not null").limit(1).collect()
+    if bad:
+        raise ValueError(f"refusing the batch: in change {bad[0]['log_id']}, {bad[0]['broken']}")
 
 
 def load_text_feed(
@@ -375,12 +369,10 @@ def load_text_feed(
     """Load the legacy feed into the dimension in (inserted_at NULLs first, log_id) order.
 
     The whole batch is refused, before anything is written, when an applied row's points text is
-    not an integer; rows of other kinds never cause it.  Extra columns are dropped.
+    not an integer or a time not a timestamp; rows of other kinds never cause it.  Extra columns are dropped.
     """
     spec = dimension_spec(dimension)
-    bad = bad_integer_rows(text_log, "points", kind_col).select("log_id", "points").limit(1).collect()
-    if bad:
-        raise ValueError(f"refusing the batch: points text {bad[0]['points']!r} of change {bad[0]['log_id']} is not an integer")
+    refuse_unconvertible(text_log, spec, kind_col)
     conformed = conform_text_changes(text_log, spec, kind_col)
     indexed = dense_position(conformed, time_order("inserted_at", ["log_id"]), "_idx")
     new = scd2_apply(previous, indexed, spec, batch_ts, order=["_idx"], kind_col=kind_col)

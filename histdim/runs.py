@@ -180,11 +180,9 @@ def business_projection(spark: SparkSession, d: str) -> DataFrame:
 
 
 def conform_types(spark: SparkSession, d: str) -> DataFrame:
-    """Applied legacy-feed changes in dimension types; refuses the whole input on bad integer text."""
+    """Applied legacy-feed changes in dimension types; refuses the whole input on text that does not convert."""
     text = _text(spark, d)
-    bad = jobs.bad_integer_rows(text).select("log_id", "points").limit(1).collect()
-    if bad:
-        raise ValueError(f"points text {bad[0]['points']!r} of change {bad[0]['log_id']} is not an integer")
+    jobs.refuse_unconvertible(text, ACCOUNTS)
     conformed = jobs.conform_text_changes(text, ACCOUNTS)
     return conformed.select("log_id", *ACCOUNTS.business_columns)
 

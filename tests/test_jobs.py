@@ -151,3 +151,25 @@ def test_failed_atomic_load_keeps_previous_rows(spark, sf001, workdir):
     good = jobs.atomic_dimension_load(spark, table, stage, f"{workdir}/v2", partition="20240531", batch_ts=T)
     assert good.count() > dim.count()
     assert spark.read.parquet(f"{workdir}/v0").count() == dim.count()
+
+
+def test_bad_time_text_refuses_the_batch_only_on_applied_rows(spark, workdir):
+    empty = jobs.empty_dimension(spark, ACCOUNTS)
+    bad = _text_rows(spark, [(1, "INSERT", 7, "3", None), (2, "UPDATE", 7, "4", "not a time")])
+    with pytest.raises(ValueError, match="not a timestamp"):
+        jobs.load_text_feed(bad, empty, f"{workdir}/dim", batch_ts=T)
+    assert not os.path.exists(f"{workdir}/dim")
+    ignored = _text_rows(spark, [(1, "INSERT", 7, "3", None), (2, "DELETE", 7, "4", "not a time")])
+    assert jobs.load_text_feed(ignored, empty, f"{workdir}/dim", batch_ts=T).count() == 1
+
+
+def test_historic_load_replaces_one_partition_of_a_named_table(spark):
+    log = spark.createDataFrame([(i, 100 + i) for i in range(10)], "log_id bigint, inserted_at bigint")
+    spark.sql("create table staged_by_name (log_id bigint, inserted_at bigint, row_id bigint, ds string) using parquet partitioned by (ds)")
+    try:
+        for label, start, end in [("a", 100, 104), ("b", 105, 109), ("b", 107, 108), ("b", 107, 108), ("a", 500, 600)]:
+            jobs.historic_load_table(log, "staged_by_name", partition=label, start=start, end=end)
+        rows = spark.table("staged_by_name").orderBy("ds", "row_id").collect()
+        assert [(r["ds"], r["log_id"], r["row_id"]) for r in rows] == [("a", i, i) for i in range(5)] + [("b", 7, 0), ("b", 8, 1)]
+    finally:
+        spark.sql("drop table staged_by_name")

@@ -41,9 +41,14 @@ def _brute(versions, facts):
     return out
 
 
-@pytest.mark.parametrize("seed,levels", [(1, 6), (2, 1), (3, 0), (4, 2)])
-def test_as_of_matches_brute_force(spark, seed, levels, small_segments):
-    versions, facts = _case(seed)
+def _nested(depth):
+    """One hot account whose versions lie inside each other, so a late order needs many levels."""
+    versions = [("hot", i, 120 - i, "GOLD", i) for i in range(depth)]
+    return versions, [(t, "hot", t) for t in range(-2, 125)]
+
+
+@pytest.mark.parametrize("versions,facts", [_case(1), _case(2), _nested(9)], ids=["random 1", "random 2", "nested"])
+def test_as_of_matches_brute_force(spark, versions, facts, small_segments):
     def ts(m):
         return None if m is None else BASE + timedelta(minutes=m)
 
@@ -59,7 +64,7 @@ def test_as_of_matches_brute_force(spark, seed, levels, small_segments):
             r["_v"]["_rank"],
             r["_v"]["_points"],
         )
-        for r in as_of_versions(fdf, vdf, max_levels=levels).collect()
+        for r in as_of_versions(fdf, vdf).collect()
     }
     want = _brute(versions, facts)
     # Ties on start, points and rank are interchangeable only when their intervals also agree.

@@ -73,11 +73,12 @@ class ByteBpe(_Encoder):
 
 
 class WordBpe(_Encoder):
-    """Vocabularies with word ends, which drop all white space."""
+    """Lower-case vocabularies with word ends, which drop all white space."""
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Little-endian 32-bit ids of each text; none for a null or empty text."""
-        cut = [(t or "").replace("\n", " ").split(" ") for t in texts]
+        plain = [t.lower() if t and t.isascii() else t or "" for t in texts]  # as the vocabulary itself does
+        cut = [t.replace("\n", " ").split(" ") for t in plain]
         self.learn(set().union(*cut))
         get = self.cache.__getitem__
         return [b"".join(map(get, c)) for c in cut]

@@ -15,7 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DoubleType, LongType, StructField, StructType
 
@@ -30,6 +30,8 @@ BASE, RATE, LIMIT = 1.001, 20.0, 65_535
 SLACK = 0.15
 #: What more sets than this around a hub hold counts as part of the hub when pairs are ruled out.
 OFTEN = 8
+#: 64-bit words that mark which parts of its hub a set lacks.
+GAP_WORDS = 8
 
 _RANDOM = np.random.default_rng(11)
 _FLIP = _RANDOM.integers(0, 2**32, REGISTERS, dtype=np.uint32)
@@ -103,15 +105,20 @@ def _sets(texts: pa.Array, sizes: pa.Array) -> pa.Array:
     return pa.array([shingle_set(text.as_py(), size.as_py()).tobytes() for text, size in zip(texts, sizes)], pa.binary())
 
 
-@F.arrow_udf(StructType([StructField("common", LongType()), StructField("extras", ArrayType(LongType()))]))
+@F.arrow_udf(StructType([StructField("common", LongType()), StructField("extras", ArrayType(LongType())), StructField("gaps", ArrayType(LongType()))]))
 def _compare(left: pa.Array, right: pa.Array) -> pa.Array:
-    """Size of the intersection of two sets, and what only the left one holds."""
-    common, extras = [], []
+    """Size of the intersection of two sets, what only the left one holds, and marks of what only the right one holds."""
+    common, extras, gaps = [], [], []
     for a, b in zip(left, right):
         own, other = (np.frombuffer(x.as_py(), np.uint64) for x in (a, b))
         extras.append(np.setdiff1d(own, other, assume_unique=True).view(np.int64))
         common.append(len(own) - len(extras[-1]))
-    return pa.StructArray.from_arrays([pa.array(common, pa.int64()), pa.array(extras, pa.list_(pa.int64()))], names=["common", "extras"])
+        marks = np.zeros(64 * GAP_WORDS, np.uint8)
+        marks[np.setdiff1d(other, own, assume_unique=True) % np.uint64(len(marks))] = 1
+        gaps.append(np.packbits(marks).view(np.int64))
+    return pa.StructArray.from_arrays(
+        [pa.array(common, pa.int64()), pa.array(extras, pa.list_(pa.int64())), pa.array(gaps, pa.list_(pa.int64()))], names=["common", "extras", "gaps"]
+    )
 
 
 def near_duplicates(documents: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
@@ -126,7 +133,8 @@ def near_duplicates(documents: DataFrame, shingle: int = 5, percent: int = 80) -
     compared with one hub, the set that shares most bands with others.  Two sets that this leaves in
     different components can only be linked if they share something rare that their hub lacks, if both
     are small enough for their overlap with the hub and what is frequent around it, or if one is far
-    from the hub.  Only such pairs are looked at again.
+    from the hub.  What either lacks of the hub is missing from their overlap too.  Only pairs that
+    pass these bounds are looked at again.
     """
     least = percent / 100
     reach = (100 + percent) / percent  # linked sets have at most so many elements for each one they share
@@ -162,29 +170,41 @@ def near_duplicates(documents: DataFrame, shingle: int = 5, percent: int = 80) -
         found = groups.select(F.col("id").alias(name), F.col("component").alias(f"{name}_group"))
         return frame.join(found, name, "left").withColumn(f"{name}_group", F.coalesce(f"{name}_group", name))
 
-    around = placed(placed(stars, "id"), "hub").select("hub", "id", "n", "common", "id_group", "hub_group", F.explode_outer("extras").alias("extra"))
+    around = placed(placed(stars, "id"), "hub").select("hub", "id", "n", "n_hub", "common", "gaps", "id_group", "hub_group", F.explode_outer("extras").alias("extra"))
     frequent = around.groupBy("hub", "extra").agg(F.count("*").alias("k")).where(F.col("k") > OFTEN).select("hub", "extra", F.lit(1).alias("often"))
-    around = around.join(frequent, ["hub", "extra"], "left").groupBy("hub", "id", "n", "common", "id_group", "hub_group")
+    around = around.join(frequent, ["hub", "extra"], "left").groupBy("hub", "id", "n", "n_hub", "common", "gaps", "id_group", "hub_group")
     around = around.agg(F.count("often").alias("more"), F.collect_list(F.expr("if(often is null, extra, null)")).alias("extras"))
     around = written(around.withColumn("common", F.col("common") + F.col("more")), "around")
-    left = around.where("id_group <> hub_group").select("hub", F.col("id").alias("a"), F.col("n").alias("n_a"), F.col("common").alias("common_a"), F.col("id_group").alias("group_a"), "extras")
-    right = around.select("hub", F.col("id").alias("b"), F.col("n").alias("n_b"), F.col("common").alias("common_b"), F.col("id_group").alias("group_b"), "extras")
-    fits = (F.col("n_a") + F.col("n_b")) <= reach * (F.least("common_a", "common_b") + F.col("both"))
-    extra = left.withColumn("extra", F.explode("extras")).drop("extras").join(right.withColumn("extra", F.explode("extras")).drop("extras"), ["hub", "extra"]).where("group_a <> group_b")
-    extra = extra.groupBy("hub", "a", "b", "n_a", "n_b", "common_a", "common_b").agg(F.count("*").alias("both")).where(fits).select("a", "b")
+
+    def side(rows: DataFrame, name: str) -> DataFrame:
+        return rows.select("hub", "n_hub", "extras", *(F.col(c).alias(f"{c}_{name}") for c in ("id", "n", "common", "more", "gaps", "id_group")))
+
+    def fits(overlap: Column) -> Column:
+        """Whether two sets around a hub with so much in common can be linked."""
+        return (F.col("n_a") + F.col("n_b") <= reach * overlap) & (F.col("id_group_a") != F.col("id_group_b"))
+
+    left, right = side(around.where("id_group <> hub_group"), "a"), side(around, "b").drop("n_hub")
+    at_most = F.least("common_a", "common_b")
+
+    extra = left.drop("gaps_a", "n_hub").withColumn("extra", F.explode("extras")).drop("extras")
+    extra = extra.join(right.drop("gaps_b").withColumn("extra", F.explode("extras")).drop("extras"), ["hub", "extra"]).where("id_group_a <> id_group_b")
+    extra = extra.groupBy("id_a", "id_b", "n_a", "n_b", "common_a", "common_b", "id_group_a", "id_group_b", "hub").agg(F.count("*").alias("both"))
+    extra = extra.where(fits(at_most + F.col("both"))).select("id_a", "id_b")
 
     step = float(np.log(1.02))
     sized = F.floor(F.log(F.col("n_b")) / step)
     sizes = F.sequence(F.floor(F.log(least * F.col("n_a")) / step), F.floor(F.log(reach * F.col("common_a") - F.col("n_a")) / step))
+    lacking = F.expr(" + ".join(f"bit_count(gaps_a[{k}] | gaps_b[{k}])" for k in range(GAP_WORDS)))
     small = left.drop("extras").where(reach * F.col("common_a") - F.col("n_a") >= least * F.col("n_a")).withColumn("size", F.explode(sizes))
-    small = small.join(right.drop("extras").withColumn("size", sized), ["hub", "size"]).withColumn("both", F.lit(0)).where(fits & F.expr("group_a <> group_b")).select("a", "b")
+    small = small.join(right.drop("extras").withColumn("size", sized), ["hub", "size"])
+    small = small.where(fits(F.least(at_most, F.col("n_hub") - lacking + F.least("more_a", "more_b")))).select("id_a", "id_b")
 
     near = stars.select("id", "hub", "linked")
     apart = placed(members.join(near, ["id", "hub"], "left").where("linked is null or not linked"), "id")
-    far = apart.where("linked is null").select("band", F.col("id").alias("a"), F.col("id_group").alias("group_a"))
-    far = far.join(apart.select("band", F.col("id").alias("b"), F.col("id_group").alias("group_b")), "band").where("group_a <> group_b").select("a", "b")
+    far = apart.where("linked is null").select("band", F.col("id").alias("id_a"), F.col("id_group").alias("group_a"))
+    far = far.join(apart.select("band", F.col("id").alias("id_b"), F.col("id_group").alias("group_b")), "band").where("group_a <> group_b").select("id_a", "id_b")
 
-    again = extra.unionByName(small).unionByName(far).select(F.greatest("a", "b").alias("id"), F.least("a", "b").alias("hub")).distinct()
+    again = extra.unionByName(small).unionByName(far).select(F.greatest("id_a", "id_b").alias("id"), F.least("id_a", "id_b").alias("hub")).distinct()
     more = compared(again, least - SLACK).where("linked").select(F.col("id").alias("a"), F.col("hub").alias("b"))
     groups = connected_components(links.unionByName(more))
 

@@ -507,3 +507,13 @@ WHERE n > 1 AND row_effective = p.row_expiration
   AND created_on IS NOT DISTINCT FROM p.created_on AND last_updated_on IS NOT DISTINCT FROM p.last_updated_on
 GROUP BY id
 """
+
+REPAIR_HISTORY_SQL = f"""
+WITH v AS (SELECT DISTINCT {BUSINESS}, row_effective FROM accounts_dim WHERE id IS NOT NULL),
+r AS (
+  SELECT *, (SELECT min(o.row_effective) FROM v AS o WHERE o.id = v.id AND o.row_effective > v.row_effective) AS n
+  FROM v)
+SELECT {BUSINESS}, row_effective, coalesce(n, {OPEN_END}) AS row_expiration, n IS NULL AS row_indicator FROM r
+UNION ALL
+SELECT {BUSINESS}, row_effective, row_expiration, row_indicator FROM accounts_dim WHERE id IS NULL
+"""

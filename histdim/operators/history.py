@@ -302,3 +302,24 @@ def redundant_versions(dim: DataFrame, spec: DimensionSpec = ACCOUNTS) -> DataFr
         .groupBy(spec.key)
         .agg(F.count(F.lit(1)).alias("redundant"))
     )
+
+
+def repair_versions(dim: DataFrame, spec: DimensionSpec = ACCOUNTS) -> DataFrame:
+    """Make each key's versions follow one another without gaps or overlaps.
+
+    Versions that agree in all business columns and their start are kept once.  Each ends where the
+    key's next later start lies; those with the latest start are current, with an open end.  Versions
+    with equal starts share their end and flag.  Rows with a NULL key stay as they are.
+    """
+    keyed = dim.filter(F.col(spec.key).isNotNull())
+    versions = keyed.select(*spec.business_columns, spec.effective).distinct()
+    starts = keyed.filter(F.col(spec.effective).isNotNull()).select(spec.key, spec.effective).distinct()
+    following = neighbour_bounds(starts, [spec.key], [F.col(spec.effective).asc()], spec.effective, spec.effective)
+    ends = following.select(spec.key, spec.effective, F.col("after_min").alias("_next"))
+    repaired = versions.join(ends, [spec.key, spec.effective], "left").select(
+        *spec.business_columns,
+        spec.effective,
+        F.coalesce("_next", open_end()).alias(spec.expiration),
+        F.col("_next").isNull().alias(spec.current),
+    )
+    return repaired.unionByName(dim.filter(F.col(spec.key).isNull()).select(*spec.columns))

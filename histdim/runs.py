@@ -595,3 +595,10 @@ def redundant_versions(spark: SparkSession, d: str) -> DataFrame:
     stage = _stage(spark, d).filter((F.col("ds") >= "20240525") & (F.col("ds") <= SLICE_DS))
     loaded = scd2_apply(_dim(spark, d), stage, ACCOUNTS, _batch_us(spark, d, SLICE_RUN), order=["ds", "row_id"])
     return hist.redundant_versions(loaded)
+
+
+def repair_history(spark: SparkSession, d: str) -> DataFrame:
+    """Repair the validity of all versions after interrupted loads and write a new snapshot; the old one stays."""
+    dst = scratch_dir(spark, "repair-history") + "/accounts_dim"
+    sinks.write_snapshot(hist.repair_versions(_dim(spark, d)), dst)
+    return spark.read.schema(ACCOUNTS.schema).parquet(dst)

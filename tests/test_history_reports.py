@@ -56,3 +56,26 @@ def test_redundant_versions_brute_force(spark):
     dim = spark.createDataFrame(data, ACCOUNTS.schema)
     got = {r["id"]: r["redundant"] for r in redundant_versions(dim).collect()}
     assert got == {"a": 2, "c": 1}
+
+
+def test_repaired_versions_follow_one_another_and_stay_repaired(spark):
+    from datetime import datetime
+
+    from histdim.operators.history import repair_versions
+    from histdim.schema import ACCOUNTS
+
+    def version(key, rank, start, end, current):
+        business = {"id": key, "rank": rank}
+        days = [datetime(2024, 1, start), datetime(2024, 1, end)]
+        return tuple(business.get(c) for c in ACCOUNTS.business_columns) + (*days, current)
+
+    rows = [
+        version("a", "x", 1, 9, True), version("a", "x", 1, 4, False), version("a", "y", 5, 7, False),
+        version("a", "z", 5, 6, True), version("A", "x", 2, 3, False), version(None, "x", 1, 2, True), version(None, "x", 1, 2, True),
+    ]
+    once = repair_versions(spark.createDataFrame(rows, ACCOUNTS.schema))
+    found = sorted((r["id"] or "", r["rank"], r["row_effective"].day, r["row_indicator"]) for r in once.collect())
+    assert found == [("", "x", 1, True), ("", "x", 1, True), ("A", "x", 2, True), ("a", "x", 1, False), ("a", "y", 5, True), ("a", "z", 5, True)]
+    assert once.filter("id = 'a' and rank = 'x'").selectExpr("day(row_expiration) as d").first()["d"] == 5
+    again = repair_versions(once)
+    assert again.exceptAll(once).isEmpty() and once.exceptAll(again).isEmpty()

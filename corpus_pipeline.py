@@ -18,7 +18,7 @@ from histdim.session import scratch_dir
 def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that pass all quality rules."""
     ship_library(spark)
-    return ledger.keep_documents(docs, "web-1")
+    return ledger.keep_documents(docs, "web-2")
 
 
 def shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_upper_words")
+MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_upper_words", "n_dup_chars")
 
 #: Rule names in bit order, each with the condition that fails a document.  New rules go to the end.
 RULES = {
@@ -26,12 +26,15 @@ RULES = {
     "upper_case": "100 * n_upper_words > 30 * n_words",
     "repeated_lines": "100 * n_dup_lines > 30 * n_lines",
     "word_length": "word_chars < 2 * n_words or word_chars > 15 * n_words",
+    "repeated_text": "100 * n_dup_chars > 30 * word_chars",
 }
 
 #: Rules of each policy version; published versions are never edited.
 POLICIES = {
     "base": ("few_words", "repeated_phrases"),
     "web-1": ("few_words", "repeated_phrases", "symbols", "upper_case", "repeated_lines", "word_length"),
+    # Weighs repeated lines by their characters, so one short repeated line does not fail a long text of few lines.
+    "web-2": ("few_words", "repeated_phrases", "symbols", "upper_case", "repeated_text", "word_length"),
 }
 
 _SPACES = " \t\n\x0b\x0c\r"
@@ -50,19 +53,26 @@ def repeated_words(words: list[bytes], size: int = 3) -> int:
     return sum(covered)
 
 
+def visible_chars(text: str) -> int:
+    """Characters that are no white space."""
+    return len(text) - sum(map(text.count, _SPACES))
+
+
 def measure(text: str | None) -> tuple[int, ...]:
     """The measurements of one text, in the order of ``MEASURES``; zeros for a null text."""
     text = text or ""
     words = text.encode().split()
     lines = [line for line in text.split("\n") if line.strip(_SPACES)]
+    distinct, chars = set(lines), visible_chars(text)
     return (
         len(words),
-        len(text) - sum(map(text.count, _SPACES)),
+        chars,
         sum(map(text.count, "#*$%&|<>")),
-        len(lines) - len(set(lines)),
+        len(lines) - len(distinct),
         repeated_words(words),
         len(lines),
         sum(map(bytes.isupper, words)),
+        chars - visible_chars("".join(distinct)) if len(distinct) < len(lines) else 0,
     )
 
 

@@ -25,7 +25,7 @@ def vocabulary(name: str) -> str:
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Measurements, failed rules and verdicts of every document."""
     rows = ledger.quality_ledger(documents(spark, tables_dir))
-    return rows.select("*", (~ledger.passes(F.col("failures"), "base")).alias("base_failed"), ledger.passes(F.col("failures"), "web-1").alias("kept"))
+    return rows.select("*", (~ledger.passes(F.col("failures"), "base")).alias("base_failed"), ledger.passes(F.col("failures"), "web-2").alias("kept"))
 
 
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from histdim.llm import decontamination, ledger, line_dedup, near_dedup
+from histdim.llm import decontamination, ledger, line_dedup, near_dedup, queries
 from histdim.llm.components import connected_components
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -37,6 +37,21 @@ def test_policies_and_ablations_agree_with_the_ledger(docs):
     assert [r["failed"] for r in ledger.ablations(rows.limit(0), "base").collect()] == [0, 0]
 
 
+def test_a_short_repeated_line_does_not_fail_a_long_text(spark):
+    body = [" ".join(f"word{i}x{k}" for k in range(60)) for i in range(2)]
+    texts = [(1, f"{body[0]}\nread more here\nread more here"), (2, f"{body[0]}\n{body[1]}\n {body[1]}\n{body[1]}")]
+    rows = ledger.quality_ledger(spark.createDataFrame(texts, "doc_id bigint, text string"))
+    found = {r["doc_id"]: r for r in rows.withColumn("kept", ledger.passes(F.col("failures"), "web-2")).collect()}
+    assert (found[1]["n_dup_chars"], found[2]["n_dup_chars"]) == (12, len(body[1].replace(" ", "")))
+    assert found[1]["kept"] and not found[2]["kept"]
+
+
+def test_document_quality_keeps_clean_texts_with_a_short_repeated_line(spark, workdir):
+    text = " ".join(f"word{k}" for k in range(60)) + "\nread more here\nread more here"
+    spark.createDataFrame([(1, text)], "doc_id bigint, text string").write.parquet(f"{workdir}/documents.parquet")
+    assert [r["kept"] for r in queries.document_quality(spark, workdir).collect()] == [True]
+
+
 def test_shared_lines_stay_in_one_document(docs, texts):
     rows = {r["doc_id"]: r for r in line_dedup.drop_shared_lines(docs).collect()}
     assert rows[0]["text"] == "" and rows[0]["n_dropped"] == 1

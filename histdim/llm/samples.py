@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from math import isqrt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
 def bounded_sample(rows: DataFrame, key: str, most: int) -> list:
-    """About ``most`` rows on the driver, chosen by a hash of ``key``; never more, all if there are fewer."""
-    total = rows.count()
-    chosen = rows if total <= most else rows.where(F.pmod(F.xxhash64(F.lit("sample"), key), F.lit(1_000_000)) < int(1_000_000 * most / total))
-    return chosen.orderBy(F.xxhash64(F.lit("sample"), key)).collect()[:most]
+    """The ``most`` rows with the lowest hashes of ``key``, on the driver; all rows if there are fewer."""
+    total, order = rows.count(), F.xxhash64(F.lit("sample"), key)
+    # Hashes are spread evenly over 64 bits: a few more rows than needed lie below this bound, however large the table.
+    enough = most + 10 * isqrt(most) + 50
+    chosen = rows if total <= enough else rows.where(order < enough * 2**64 // total - 2**63)
+    return chosen.orderBy(order).limit(most).collect()

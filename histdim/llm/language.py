@@ -15,11 +15,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, StringType, StructField, StructType
 
-from histdim.llm.samples import bounded_sample
+from histdim.llm.samples import grouped_sample
 
 SUBWORD_BITS, WIDTH, PASSES, STEP = 13, 16, 12, 20.0
-#: Rows a model is fitted on, and the longest text among them in bytes.
-SAMPLE_ROWS, SAMPLE_BYTES = 3_000, 50_000
+#: Rows a model is fitted on, shared equally by the languages, the rows that each language gives in any case
+#: (all it has, if fewer), and the longest text among them in bytes.
+SAMPLE_ROWS, LANGUAGE_ROWS, SAMPLE_BYTES = 3_000, 50, 50_000
 UNKNOWN = "und"
 
 _LETTER = re.compile(r"[^\W\d_]")
@@ -92,9 +93,12 @@ def fit(texts: list[str], languages: list[str]) -> LanguageModel | None:
 
 
 def train_language_model(documents: DataFrame, key: str = "doc_id") -> LanguageModel | None:
-    """Fit on a sample of at most ``SAMPLE_ROWS`` documents that have a language."""
+    """Fit on a sample of the documents that have a language, drawn per language so that rare ones are learned too.
+
+    It holds at most ``SAMPLE_ROWS`` documents, or ``LANGUAGE_ROWS`` of each language if that is more.
+    """
     usable = documents.where((F.octet_length("text") <= SAMPLE_BYTES) & F.col("lang").isNotNull()).select(key, "text", "lang")
-    rows = bounded_sample(usable, key, SAMPLE_ROWS)
+    rows = grouped_sample(usable, key, "lang", SAMPLE_ROWS, LANGUAGE_ROWS)
     return fit([r["text"] for r in rows], [r["lang"] for r in rows])
 
 

@@ -89,6 +89,13 @@ def mask(policy: str) -> int:
     return sum(1 << names.index(rule) for rule in POLICIES[policy])
 
 
+def _failures(measures: str = "") -> Column:
+    """The bits of all failed rules, from columns or from the fields of the struct column ``measures``."""
+    conditions = [re.sub(r"\b(n_\w+|word_chars)\b", rf"{measures}.\1", c) if measures else c for c in RULES.values()]
+    bits = [F.when(F.expr(condition), 1 << bit).otherwise(0) for bit, condition in enumerate(conditions)]
+    return sum(bits[1:], bits[0]).cast("long")
+
+
 def quality_ledger(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Per row: the key, all measurements and ``failures``, the bits of the rules it fails.
 
@@ -96,8 +103,7 @@ def quality_ledger(documents: DataFrame, key: str = "doc_id", text: str = "text"
     columns of the input are dropped, so none can clash.
     """
     measured = documents.select(F.col(key), _measures(F.col(text)).alias("m")).select(key, "m.*")
-    bits = [F.when(F.expr(condition), 1 << bit).otherwise(0) for bit, condition in enumerate(RULES.values())]
-    return measured.withColumn("failures", sum(bits[1:], bits[0]).cast("long"))
+    return measured.withColumn("failures", _failures())
 
 
 def passes(failures: Column, policy: str) -> Column:
@@ -108,9 +114,8 @@ def passes(failures: Column, policy: str) -> Column:
 def keep_documents(documents: DataFrame, policy: str, text: str = "text") -> DataFrame:
     """The rows that pass a policy, with their columns as they were."""
     measures, columns = f"measures_{uuid.uuid4().hex}", documents.columns
-    failed = [F.expr(re.sub(r"\b(n_\w+|word_chars)\b", rf"{measures}.\1", RULES[rule])) for rule in POLICIES[policy]]
     measured = documents.withColumn(measures, _measures(F.col(text)))
-    return measured.where(~F.greatest(*failed, F.lit(False))).select(*[F.col(f"`{c}`") for c in columns])
+    return measured.where(passes(_failures(measures), policy)).select(*[F.col(f"`{c}`") for c in columns])
 
 
 def ablations(ledger: DataFrame, policy: str) -> DataFrame:

@@ -37,6 +37,11 @@ def test_policies_and_ablations_agree_with_the_ledger(docs):
     assert [r["failed"] for r in ledger.ablations(rows.limit(0), "base").collect()] == [0, 0]
 
 
+def test_documents_are_kept_by_one_mask_test_of_their_failures(docs):
+    plan = ledger.keep_documents(docs, "web-2")._jdf.queryExecution().optimizedPlan().toString()
+    assert f"& {ledger.mask('web-2')}) = 0" in plan and plan.count("_measures(") == 1
+
+
 def test_a_short_repeated_line_does_not_fail_a_long_text(spark):
     body = [" ".join(f"word{i}x{k}" for k in range(60)) for i in range(2)]
     texts = [(1, f"{body[0]}\nread more here\nread more here"), (2, f"{body[0]}\n{body[1]}\n {body[1]}\n{body[1]}")]

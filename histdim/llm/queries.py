@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from histdim.llm import decontamination, language, ledger, line_dedup, near_dedup, packing, sharding, token_files, toxicity, viterbi
+from histdim.llm import decontamination, language, ledger, line_dedup, near_dedup, packing, search, sharding, token_files, toxicity, viterbi
 from histdim.llm.workers import ship_library
 from histdim.session import scratch_dir
 
@@ -98,3 +98,8 @@ def token_counted(spark: SparkSession, tables_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every benchmark item found in a document."""
     return decontamination.benchmark_hits(documents(spark, tables_dir), spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
+
+
+def benchmark_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fifty documents closest to each benchmark item."""
+    return search.ranked_documents(documents(spark, tables_dir), spark.read.parquet(f"{tables_dir}/benchmark.parquet"))

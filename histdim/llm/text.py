@@ -46,6 +46,11 @@ def shingle_set(text: str | None, size: int) -> np.ndarray:
     return np.unique(mixed ^ (mixed >> np.uint64(31)))
 
 
+def places(begins: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The positions of all elements of segments with these beginnings and lengths."""
+    return np.arange(lengths.sum()) + np.repeat(begins - np.cumsum(lengths) + lengths, lengths)
+
+
 def slices(batches: Iterable[pa.RecordBatch], rows: int = SLICE_ROWS) -> Iterator[pa.RecordBatch]:
     """The same rows in smaller batches."""
     for batch in batches:

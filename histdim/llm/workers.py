@@ -20,3 +20,9 @@ def ship_library(spark: SparkSession) -> None:
     archive = shutil.make_archive(f"{tempfile.mkdtemp(prefix='histdim-library-')}/histdim", "zip", package.parent, package.name)
     context.addPyFile(archive)
     context._histdim_shipped = True
+
+
+def remove_folder(spark: SparkSession, folder: str) -> None:
+    """Delete a scratch folder that the calling job made itself, wherever the cluster keeps it."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)

@@ -389,6 +389,12 @@ UNION ALL
 SELECT {STAGE_COLUMNS} FROM staged
 """
 
+SCHEDULED_CATALOG_RUN_SQL = _replay(
+    f"""SELECT s.*, s.ds AS o1, s.row_id AS o2, epoch_us(b.batch_ts) AS t FROM ({STAGE_BACKFILL_SQL}) s
+       JOIN load_batches b ON strftime(b.run_date, '%Y%m%d') = s.ds""",
+    "SELECT * FROM accounts_dim",
+)
+
 LATE_ARRIVAL_RESTAGE_SQL = f"""
 WITH w AS (
   SELECT DISTINCT strftime({seoul_day('inserted_at')}, '%Y%m%d') AS ds, log_id FROM accounts_log

@@ -6,7 +6,7 @@ hot account or a large group of redelivered copies is combined before it is move
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from histdim.functions.timefn import DEFAULT_ZONE, epoch_second_window, local_date, seconds_between
@@ -166,10 +166,15 @@ def stage_partition_summary(stage: DataFrame) -> DataFrame:
     )
 
 
-def batch_audit_rows(stage: DataFrame) -> DataFrame:
-    """One audit row per staged batch: partition, index range and counts by exact row kind."""
+AUDIT_SCHEMA = (
+    "rows bigint, min_row_id bigint, max_row_id bigint, inserts bigint, updates bigint, deletes bigint, ignored bigint"
+)
+
+
+def audit_figures() -> list[Column]:
+    """What an audit says of a batch: rows, index range and counts by exact row kind."""
     k = F.col("rowkind")
-    return stage.groupBy("ds").agg(
+    return [
         F.count(F.lit(1)).alias("rows"),
         F.min("row_id").alias("min_row_id"),
         F.max("row_id").alias("max_row_id"),
@@ -177,7 +182,12 @@ def batch_audit_rows(stage: DataFrame) -> DataFrame:
         F.count(F.when(k == F.lit(UPDATE), 1)).alias("updates"),
         F.count(F.when(k == F.lit(DELETE), 1)).alias("deletes"),
         F.count(F.when(~k.isin(INSERT, UPDATE, DELETE) | k.isNull(), 1)).alias("ignored"),
-    )
+    ]
+
+
+def batch_audit_rows(stage: DataFrame) -> DataFrame:
+    """One audit row per staged batch."""
+    return stage.groupBy("ds").agg(*audit_figures())
 
 
 def stage_log_reconcile(log_df: DataFrame, stage: DataFrame, start: int, end: int, ds: str) -> DataFrame:

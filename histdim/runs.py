@@ -19,14 +19,14 @@ from histdim.functions.timefn import DEFAULT_ZONE
 from histdim.operators import changes as ch
 from histdim.operators import history as hist
 from histdim.operators import logstats as ls
-from histdim.operators import lookups
+from histdim.operators import links, lookups
 from histdim.operators.quality import quality_split
 from histdim.operators.scd2 import empty_dimension, scd2_apply, scd2_expire, scd2_insert, scd2_update
 from histdim.operators.staging import order_by_time as _order_by_time
 from histdim.operators.staging import partition_stamp as _partition_stamp
 from histdim.operators.staging import surrogate_key as _surrogate_key
 from histdim.operators.staging import time_window_filter as _time_window_filter
-from histdim.plans import jobs
+from histdim.plans import catalog_runs, jobs
 from histdim.schema import ACCOUNTS, LOG_SCHEMA, STAGE_SCHEMA, TEXT_LOG_SCHEMA, UPDATE
 from histdim.session import scratch_dir
 from histdim.sources import sinks
@@ -337,6 +337,18 @@ def stage_backfill(spark: SparkSession, d: str) -> DataFrame:
     return read_partitioned(spark, target, STAGE_SCHEMA)
 
 
+def scheduled_catalog_run(spark: SparkSession, d: str) -> DataFrame:
+    """All scheduled runs caught up on named tables of a database that holds the log, the staging table and the dimension."""
+    work = scratch_dir(spark, "catalog-run")
+    base = "loads_" + work.rsplit("-", 1)[-1]
+    spark.sql(f"CREATE DATABASE {base} LOCATION '{work}/tables'")
+    _log(spark, d).write.saveAsTable(f"{base}.accounts_log")
+    _stage(spark, d).write.partitionBy("ds").saveAsTable(f"{base}.accounts_stage")
+    _dim(spark, d).write.saveAsTable(f"{base}.accounts_dim")
+    tables = catalog_runs.LoadTables(*(f"{base}.accounts_{t}" for t in ("log", "stage", "dim", "runs")))
+    return catalog_runs.catch_up(spark, tables, _batches(spark, d), f"{work}/states")
+
+
 def dimension_rebuild(spark: SparkSession, d: str) -> DataFrame:
     """The dimension rebuilt from empty by staging and replaying every day of the log in order."""
     work = scratch_dir(spark, "dimension-rebuild")
@@ -529,6 +541,11 @@ def shared_contacts(spark: SparkSession, d: str) -> DataFrame:
     return hist.shared_contacts(_dim(spark, d))
 
 
+def linked_accounts(spark: SparkSession, d: str) -> DataFrame:
+    """Current accounts grouped by family links and shared phone numbers and e-mail addresses."""
+    return links.linked_accounts(_dim(spark, d))
+
+
 def orders_point_in_time(spark: SparkSession, d: str) -> DataFrame:
     """Each order with the account version valid when it was placed."""
     return lookups.orders_point_in_time(read_table(spark, d, "delivery_orders"), _dim(spark, d))

@@ -51,7 +51,7 @@ def business_projection(df: DataFrame, spec: DimensionSpec) -> DataFrame:
 
 def order_by_index(df: DataFrame, index_col: str = "row_id", pos_col: str = "pos") -> DataFrame:
     """Each row with its dense 0-based position in index order (positions have no jumps)."""
-    return dense_position(df, [F.col(index_col).asc_nulls_first()], pos_col)
+    return dense_position(df, [index_col], pos_col)
 
 
 def preview_changes(df: DataFrame, index_col: str = "row_id", n: int = 20) -> DataFrame:

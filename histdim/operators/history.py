@@ -171,9 +171,9 @@ def account_history(dim: DataFrame, key_value: str, spec: DimensionSpec = ACCOUN
     Order: effective time, then expiration, then points (NULL last).
     """
     rows = dim.filter(F.col(spec.key) == F.lit(key_value)).select(*spec.columns)
-    order = [F.col(spec.effective).asc(), F.col(spec.expiration).asc(), F.col("points").asc_nulls_last()]
-    numbered = dense_position(rows, order, "_pos")
-    return numbered.withColumn("version", F.col("_pos") + 1).drop("_pos")
+    order = [spec.effective, spec.expiration, "_unknown", "points"]
+    numbered = dense_position(rows.withColumn("_unknown", F.col("points").isNull()), order, "_pos")
+    return numbered.withColumn("version", F.col("_pos") + 1).drop("_pos", "_unknown")
 
 
 def _month_index(ts) -> F.Column:

@@ -1,18 +1,21 @@
 """Order-dependent numbering that stays balanced however skewed the data is.
 
 A global ``row_number()`` moves every row to one task, and a window partitioned by a hot key moves
-that key's rows to one task.  Both are replaced here by *range segments*: rows are range-partitioned
-on the full sort order plus a copy discriminator (so even identical rows can be split), sorted inside
-each segment, and materialized with a reliable ``checkpoint()`` so that every later step sees the
-same segments.  A segment holds at most about a million rows (more segments are used as the input grows).
+that key's rows to one task.
+
+``dense_position`` numbers rows 0..n-1 in a total order.  It divides them by their values into small
+cells, counts the rows of each cell, and numbers rows inside their cell only.
+
+The other functions use *range segments*: rows are range-partitioned on the full sort order plus a copy
+discriminator (so even identical rows can be split), sorted inside each segment, and materialized with a
+reliable ``checkpoint()`` so that every later step sees the same segments.  A segment holds at most about
+a million rows (more segments are used as the input grows).
 
-* ``dense_position`` numbers rows 0..n-1 in a total order: segment offsets come from a table with
-  one row per segment (a hundred thousand rows even at 10^11 input rows, so it is safe to broadcast).
 * ``previous_row`` gives each row the values of the row before it in the same key's order.
 * ``neighbour_bounds`` gives each row the maximum of a column over the key's earlier rows and the
   minimum of a column over its later rows.
 
-The last two run per-key windows inside ``(key, segment)`` groups, whose size is bounded by the
+They run per-key windows inside ``(key, segment)`` groups, whose size is bounded by the
 segment size, and carry values across segment borders with small per-segment tables.
 """
 
@@ -42,6 +45,9 @@ ROWS_PER_SEGMENT = 1_000_000
 # Below this many rows per segment, extra segments cost more (a sampling pass) than they save.
 MIN_ROWS_PER_SEGMENT = 25_000
 
+# Cells of the numbering: 2^CELL_BITS neighbouring values, 2^GROUP_BITS cells a group.
+CELL_BITS, GROUP_BITS = 20, 17
+
 
 def segments_for(n: int, spark, rows_per_segment: int | None = None) -> int:
     """Segments for ``n`` rows: see ``segment_count``."""
@@ -101,32 +107,52 @@ def range_segments(df: DataFrame, order: Sequence[Column | str], segments: int |
     return _range_segments(df, order, segments)[0]
 
 
-def segment_offsets(segmented: DataFrame) -> DataFrame:
-    """Rows before each segment: one row per segment, bounded by the partition count."""
-    counts = segmented.groupBy(SEG).agg(F.count(F.lit(1)).alias("_n"))
-    before = F.sum("_n").over(Window.orderBy(SEG).rowsBetween(Window.unboundedPreceding, -1))
-    return counts.select(SEG, F.coalesce(before, F.lit(0)).alias("_offset"))
+def _value_block(df: DataFrame, column: str, bits: int) -> Column:
+    """Blocks of 2^bits neighbouring values of a number or time (in microseconds); NULLs are before all others."""
+    kind = df.schema[column].dataType.typeName()
+    value = F.unix_micros(F.col(column).cast("timestamp")) if kind.startswith("timestamp") else F.col(column).cast("long")
+    return F.coalesce(F.shiftright(value, bits), F.lit(-(1 << 62)))
 
 
 def dense_position(
-    df: DataFrame, order: Sequence[Column | str], out_col: str, rows: int | None = None
+    df: DataFrame, order: Sequence[str], out_col: str, rows: int | None = None, within: Sequence[str] = ()
 ) -> DataFrame:
-    """Add ``out_col`` = 0-based position of each row in ``order`` (dense, unique, no jumps).
+    """Add ``out_col`` = 0-based position of each row in ascending ``order``, NULLs first (dense, unique, no jumps).
 
-    Copies that tie on the whole order get adjacent positions in an arbitrary order.  ``rows``, when
-    the caller already knows the row count, saves counting the input again.
+    With ``within``, each combination of those columns is numbered by itself.  The first column of
+    ``order`` is a number or a time.  Rows that tie on the whole order get adjacent positions in an
+    arbitrary order.  ``rows``, when the caller already knows the row count, saves counting the input.
+
+    Rows are numbered inside cells, which hold about a second of times or a million numbers.  A crowded
+    cell is divided by its single values, and these by blocks of the second column if that is a number or
+    a time, so that a pile-up of equal times is spread as well.  A cell's first position is the number of rows in the cells before it.  Cells follow from the rows'
+    values alone: a repeated task numbers its rows as before, and nothing has to be written.
     """
-    segments = None if rows is None else segments_for(rows, df.sparkSession)
-    segmented, parts = _range_segments(df, order, segments)
-    if parts <= 1:
-        return segmented.withColumn(out_col, F.col(POS).cast("long")).drop(SEG, POS)
-    offsets = segment_offsets(segmented)
-    # One row per segment (about rows / ROWS_PER_SEGMENT): a small table, safe to broadcast.
-    return (
-        segmented.join(F.broadcast(offsets), SEG)
-        .withColumn(out_col, (F.col("_offset") + F.col(POS)).cast("long"))
-        .drop(SEG, POS, "_offset")
-    )
+    sort = Window.partitionBy(*within).orderBy(*[F.col(c).asc_nulls_first() for c in order])
+    if (df.count() if rows is None else rows) <= min(MIN_ROWS_PER_SEGMENT, ROWS_PER_SEGMENT):
+        return df.withColumn(out_col, (F.row_number().over(sort) - 1).cast("long"))
+    outer = {f"_w{i}": F.coalesce(F.concat(F.lit("="), F.col(c).cast("string")), F.lit("")) for i, c in enumerate(within)}
+    coarse = [*outer, "_group", "_cell"]
+    blocks = {"_group": _value_block(df, order[0], CELL_BITS + GROUP_BITS), "_cell": _value_block(df, order[0], CELL_BITS)}
+    marked = df.withColumns(outer | blocks)
+    # At most one row for each ROWS_PER_SEGMENT rows of the input.
+    crowded = marked.groupBy(*coarse).count().where(F.col("count") > ROWS_PER_SEGMENT).select(*coarse, F.lit(True).alias("_crowded"))
+    second = [c for c in order[1:2] if df.schema[c].dataType.typeName() in ("long", "integer", "timestamp")]
+    finer = {"_value": _value_block(df, order[0], 0)} | {"_part": _value_block(df, c, CELL_BITS) for c in second}
+    marked = marked.join(F.broadcast(crowded), coarse, "left")
+    marked = marked.withColumns({name: F.when(F.col("_crowded"), block).otherwise(0) for name, block in finer.items()}).drop("_crowded")
+    cells = [*coarse, *finer]
+    earlier = (Window.unboundedPreceding, -1)
+    counts = marked.groupBy(*cells).agg(F.count(F.lit(1)).alias("_n"))
+    in_group = Window.partitionBy(*outer, "_group").orderBy(*cells[len(outer) + 1 :]).rowsBetween(*earlier)
+    # One row for each 2^(CELL_BITS + GROUP_BITS) values, about one and a half days of times.
+    groups = counts.groupBy(*outer, "_group").agg(F.sum("_n").alias("_rows"))
+    before = groups.withColumn("_before", F.sum("_rows").over(Window.partitionBy(*outer).orderBy("_group").rowsBetween(*earlier)))
+    starts = counts.withColumn("_in", F.sum("_n").over(in_group)).join(before, [*outer, "_group"])
+    starts = starts.select(*cells, (F.coalesce("_in", F.lit(0)) + F.coalesce("_before", F.lit(0))).alias("_start"))
+    in_cell = Window.partitionBy(*cells).orderBy(*[F.col(c).asc_nulls_first() for c in order])
+    numbered = marked.withColumn("_pos", F.row_number().over(in_cell) - 1).join(starts, cells)
+    return numbered.withColumn(out_col, (F.col("_start") + F.col("_pos")).cast("long")).drop(*cells, "_start", "_pos")
 
 
 def _keyed_segments(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:

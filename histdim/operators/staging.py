@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from histdim.functions.timefn import epoch_second_window
@@ -27,22 +27,16 @@ def partition_stamp(df: DataFrame, partition_col: str, value: str) -> DataFrame:
     return df.withColumn(partition_col, F.lit(str(value)))
 
 
-def time_order(ts_col: str, tiebreak: Sequence[str]) -> list[Column]:
-    """Ascending arrival order, NULL times first, ties broken by ``tiebreak``."""
-    return [F.col(ts_col).asc_nulls_first(), *[F.col(c).asc_nulls_first() for c in tiebreak]]
-
-
 def surrogate_key(
     df: DataFrame, out_col: str, ts_col: str, tiebreak: Sequence[str] = ("log_id",), rows: int | None = None
 ) -> DataFrame:
     """Number rows densely from 0 in (time, tiebreak) order; redelivered copies get adjacent numbers.
 
-    The numbering is computed over balanced range segments (no single-task window), so it holds
-    for any window size and any pile-up of equal times.
+    No task numbers more than the rows of about a second, however large the window is.
     """
-    return dense_position(df, time_order(ts_col, tiebreak), out_col, rows)
+    return dense_position(df, [ts_col, *tiebreak], out_col, rows)
 
 
 def order_by_time(df: DataFrame, ts_col: str = "inserted_at", tiebreak: Sequence[str] = ("log_id",), pos_col: str = "pos") -> DataFrame:
     """Every row with its 0-based position in arrival order (NULL times first)."""
-    return dense_position(df, time_order(ts_col, tiebreak), pos_col)
+    return dense_position(df, [ts_col, *tiebreak], pos_col)

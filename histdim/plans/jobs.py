@@ -18,7 +18,7 @@ from histdim.functions.timefn import DEFAULT_ZONE, local_date, local_midnight_ep
 from histdim.operators.changes import index_range_filter, partition_filter, preview_changes
 from histdim.operators.ordered import dense_position
 from histdim.operators.scd2 import empty_dimension, require_columns, scd2_apply
-from histdim.operators.staging import partition_stamp, surrogate_key, time_order, time_window_filter
+from histdim.operators.staging import partition_stamp, surrogate_key, time_window_filter
 from histdim.schema import INSERT, STAGE_SCHEMA, UPDATE, DimensionSpec, dimension_spec
 from histdim.sources.sinks import overwrite_table_partitions, partition_overwrite, publish_table, write_snapshot
 from histdim.sources.tables import read_partitioned
@@ -159,13 +159,7 @@ def stage_days(
     )
     # One row per requested day: a small, bounded table.
     wanted = labelled.join(F.broadcast(days.select(partition_col).distinct()), partition_col, "left_semi")
-    ordered = dense_position(wanted, [F.col(partition_col), *time_order(timestamp_col, tiebreak)], "_gpos")
-    firsts = ordered.groupBy(partition_col).agg(F.min("_gpos").alias("_first"))
-    staged = (
-        ordered.join(F.broadcast(firsts), partition_col)
-        .withColumn(surrogate_col, F.col("_gpos") - F.col("_first"))
-        .drop("_gpos", "_first")
-    )
+    staged = dense_position(wanted, [timestamp_col, *tiebreak], surrogate_col, within=[partition_col])
     cols = [c for c in log_df.columns if c not in (partition_col, surrogate_col)] + [partition_col, surrogate_col]
     partition_overwrite(staged.select(*cols), dst, partition_col)
 
@@ -374,7 +368,7 @@ def load_text_feed(
     spec = dimension_spec(dimension)
     refuse_unconvertible(text_log, spec, kind_col)
     conformed = conform_text_changes(text_log, spec, kind_col)
-    indexed = dense_position(conformed, time_order("inserted_at", ["log_id"]), "_idx")
+    indexed = dense_position(conformed, ["inserted_at", "log_id"], "_idx")
     new = scd2_apply(previous, indexed, spec, batch_ts, order=["_idx"], kind_col=kind_col)
     write_snapshot(new, dst)
     return read_snapshot(text_log.sparkSession, dst, spec)

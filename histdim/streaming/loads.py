@@ -140,7 +140,7 @@ def stage_stream(
         rows = batch.filter(F.col("inserted_at").isNotNull()).withColumn(
             "ds", partition_label(local_date("inserted_at", zone))
         )
-        numbered = dense_position(rows, [F.col("log_id").asc()], "_pos")
+        numbered = dense_position(rows, ["log_id"], "_pos")
         staged = numbered.withColumn(
             "row_id", F.lit(int(batch_id) << SLICE_BITS) + F.col("_pos")
         ).withColumn("slice", F.lit(int(batch_id))).drop("_pos")
@@ -188,7 +188,7 @@ def dimension_stream(
         applied = batch.filter(F.col("rowkind").isin(INSERT, UPDATE) & F.col("inserted_at").isNotNull())
         stats = applied.agg(F.count(F.lit(1)).alias("n"), F.max(F.unix_micros("inserted_at")).alias("m")).collect()[0]
         batch_us = max(int(previous["mark_us"] or 0), int(stats["m"] or 0)) + 1_000_000
-        indexed = dense_position(applied, [F.col("log_id").asc()], "_idx", rows=stats["n"])
+        indexed = dense_position(applied, ["log_id"], "_idx", rows=stats["n"])
         history_table.load_batch(
             spark, history, indexed, spec, previous_batch=previous["batch_id"], batch=batch_id,
             batch_ts=batch_us, order=["_idx"],

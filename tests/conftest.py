@@ -62,3 +62,5 @@ def small_segments(monkeypatch):
     import histdim.operators.ordered as ordered
 
     monkeypatch.setattr(ordered, "ROWS_PER_SEGMENT", 23)
+    monkeypatch.setattr(ordered, "CELL_BITS", 3)
+    monkeypatch.setattr(ordered, "GROUP_BITS", 2)

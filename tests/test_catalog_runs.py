@@ -59,8 +59,8 @@ def test_a_stopped_catch_up_goes_on_with_the_first_unfinished_day(spark, odd, ta
     before = rows(spark.table(names.dimension))
     loaded = catalog_runs.catch_up(spark, names, batches, folder)
     sql = duck(odd)
-    sql.execute("CREATE TABLE some AS FROM load_batches WHERE run_date BETWEEN DATE '2024-05-31' AND DATE '2024-06-02'")
-    sql.execute("CREATE OR REPLACE VIEW load_batches AS FROM some")
+    sql.execute("CREATE TABLE three AS FROM load_batches WHERE run_date BETWEEN DATE '2024-05-31' AND DATE '2024-06-02'")
+    sql.execute("CREATE OR REPLACE VIEW load_batches AS FROM three")
     assert_same(loaded, sql, SCHEDULED_CATALOG_RUN_SQL)
     whole = rows(loaded)
     ledger = spark.table(names.ledger).orderBy("ds").collect()

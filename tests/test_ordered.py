@@ -21,11 +21,25 @@ def _rows(seed=5, n=400):
 def test_dense_position_is_a_permutation_in_order(spark, small_segments):
     rows = _rows()
     df = spark.createDataFrame(rows, "k string, t int, v int, i int")
-    got = dense_position(df, [F.col("t").asc_nulls_first(), F.col("i").asc()], "pos").collect()
-    assert sorted(r["pos"] for r in got) == list(range(len(rows)))
-    by_pos = sorted(got, key=lambda r: r["pos"])
-    keys = [((r["t"] is not None), r["t"] or 0, r["i"]) for r in by_pos]
-    assert keys == sorted(keys)
+    key = lambda r, *columns: [(r[c] is not None, r[c] or 0) for c in columns]
+    for order in (["t", "i"], ["t"], ["i"], ["v", "t"]):
+        got = dense_position(df, order, "pos").collect()
+        assert sorted(r["pos"] for r in got) == list(range(len(rows)))
+        keys = [key(r, *order) for r in sorted(got, key=lambda r: r["pos"])]
+        assert keys == sorted(keys)
+    # Numbered by itself for each key, the NULL key included.
+    got = dense_position(df, ["t", "i"], "pos", within=["k"]).collect()
+    for name in {r["k"] for r in got}:
+        own = sorted((r for r in got if r["k"] == name), key=lambda r: r["pos"])
+        assert [r["pos"] for r in own] == list(range(len(own)))
+        assert [key(r, "t", "i") for r in own] == sorted(key(r, "t", "i") for r in own)
+
+
+def test_numbering_writes_nothing(spark, small_segments, monkeypatch):
+    df = spark.range(500).selectExpr("id % 7 t", "id i")
+    monkeypatch.setattr(type(df), "checkpoint", None)
+    monkeypatch.setattr(type(df), "cache", None)
+    assert dense_position(df, ["t", "i"], "pos").where("pos = 499 and i = 496 or pos = 0 and i = 0").count() == 2
 
 
 def test_previous_row_and_bounds_match_python(spark, small_segments):

@@ -67,7 +67,7 @@ def test_dimension_stream_matches_one_batch(spark, sf001, workdir, growing_log):
     log = growing_log[0].filter(F.col("inserted_at").isNotNull())
     from histdim.operators.ordered import dense_position
 
-    indexed = dense_position(log, [F.col("log_id").asc()], "_idx")
+    indexed = dense_position(log, ["log_id"], "_idx")
     single = scd2_apply(read_table(spark, sf001, "accounts_dim"), indexed, ACCOUNTS, 1_800_000_000_000_000, order=["_idx"])
     cols = [*ACCOUNTS.business_columns, "row_indicator"]
     assert out.select(*cols).exceptAll(single.select(*cols)).count() == 0

@@ -523,3 +523,62 @@ SELECT {BUSINESS}, row_effective, coalesce(n, {OPEN_END}) AS row_expiration, n I
 UNION ALL
 SELECT {BUSINESS}, row_effective, row_expiration, row_indicator FROM accounts_dim WHERE id IS NULL
 """
+
+ERASE_DELETED_ACCOUNTS_SQL = f"""
+WITH newest AS (
+  SELECT id, arg_max(rowkind, (inserted_at, log_id)) AS kind FROM accounts_log
+  WHERE id IS NOT NULL AND inserted_at IS NOT NULL AND rowkind IN ('INSERT', 'UPDATE', 'DELETE') GROUP BY id)
+SELECT d.* REPLACE (
+  CASE WHEN n.id IS NULL THEN email END AS email, CASE WHEN n.id IS NULL THEN nickname END AS nickname,
+  CASE WHEN n.id IS NULL THEN phone_number END AS phone_number,
+  CASE WHEN n.id IS NULL THEN virtual_number END AS virtual_number)
+FROM accounts_dim d LEFT JOIN (SELECT id FROM newest WHERE kind = 'DELETE') n ON d.id = n.id
+"""
+
+LATE_CHANGE_IMPACT_SQL = """
+WITH c AS MATERIALIZED (
+  SELECT DISTINCT log_id, id, inserted_at, rowkind FROM accounts_log
+  WHERE id IS NOT NULL AND inserted_at IS NOT NULL AND rowkind IN ('INSERT', 'UPDATE')),
+r AS (
+  SELECT log_id, id, inserted_at,
+    (SELECT min(u.log_id) FROM c u WHERE u.id = c.id AND u.rowkind = 'UPDATE' AND u.log_id > c.log_id) AS closed_by_arrival,
+    (SELECT arg_min(u.log_id, (u.inserted_at, u.log_id)) FROM c u WHERE u.id = c.id AND u.rowkind = 'UPDATE'
+       AND (u.inserted_at > c.inserted_at OR (u.inserted_at = c.inserted_at AND u.log_id > c.log_id))) AS closed_by_time
+  FROM c)
+SELECT * FROM r WHERE closed_by_arrival IS DISTINCT FROM closed_by_time
+"""
+
+_LEGACY_CHANGES = f"""
+SELECT DISTINCT ON (log_id) CAST(id AS VARCHAR) AS id, email, nickname, phone_number, virtual_number, payment,
+  CAST(family_account_id AS VARCHAR) AS family_account_id,
+  TRY_CAST(regexp_replace(points, '^\\s+|\\s+$', '', 'g') AS BIGINT) AS points, rank, role,
+  CAST(replace(created_on, 'T', ' ') || '+00' AS TIMESTAMPTZ) AS created_on,
+  CAST(replace(last_updated_on, 'T', ' ') || '+00' AS TIMESTAMPTZ) AS last_updated_on,
+  rowkind, inserted_at, log_id, 1 AS feed
+FROM accounts_log_text
+WHERE log_id IN (SELECT log_id FROM ({QUALITY_FILTER_SQL}) WHERE accepted)
+  AND (points IS NULL OR TRY_CAST(regexp_replace(points, '^\\s+|\\s+$', '', 'g') AS BIGINT) IS NOT NULL)
+"""
+
+MERGE_LEGACY_FEED_SQL = _replay(
+    f"""SELECT *, 0 AS o1, row_number() OVER (ORDER BY inserted_at, log_id, feed) AS o2, {_batch_us('2024-06-30')} AS t
+        FROM (SELECT DISTINCT ON (log_id) {BUSINESS}, rowkind, inserted_at, log_id, 0 AS feed FROM accounts_log
+              WHERE id IS NOT NULL AND inserted_at IS NOT NULL AND rowkind IN ('INSERT', 'UPDATE', 'DELETE')
+              UNION ALL SELECT * FROM ({_LEGACY_CHANGES}))""",
+    "SELECT * FROM accounts_dim",
+)
+
+COMPACT_HISTORY_SQL = f"""
+WITH d AS MATERIALIZED ({DIMENSION_REPLAY_SQL}),
+m AS (SELECT *, max(row_expiration) OVER (PARTITION BY {BUSINESS} ORDER BY row_effective, row_expiration
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS reached
+      FROM d WHERE id IS NOT NULL AND row_expiration > row_effective),
+s AS (SELECT *, count(*) FILTER (WHERE reached IS NULL OR reached < row_effective)
+        OVER (PARTITION BY {BUSINESS} ORDER BY row_effective, row_expiration ROWS UNBOUNDED PRECEDING) AS stretch FROM m)
+SELECT {BUSINESS}, min(row_effective) AS row_effective, max(row_expiration) AS row_expiration, bool_or(row_indicator) AS row_indicator
+FROM s GROUP BY {BUSINESS}, stretch
+UNION ALL
+SELECT * FROM d WHERE id IS NULL OR row_expiration <= row_effective
+"""
+
+STREAMING_LOG_DEDUP_SQL = LOG_DEDUP_SQL

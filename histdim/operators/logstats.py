@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from histdim.functions.timefn import DEFAULT_ZONE, epoch_second_window, local_date, seconds_between
+from histdim.operators.ordered import next_match
 from histdim.schema import DELETE, INSERT, UPDATE
 
 LATE_AFTER_SECONDS = 3600
@@ -236,3 +237,17 @@ def stage_key_skew(stage: DataFrame) -> DataFrame:
         F.col("_top._n").alias("top_changes"),
         (F.col("_top._n") / F.col("rows")).alias("top_share"),
     )
+
+
+def late_change_impact(log_df: DataFrame) -> DataFrame:
+    """Versions that another change would close if the log were replayed by arrival time instead of change id.
+
+    A version is closed by the first later UPDATE of its account.  Gives each such version's ``log_id``, ``id``
+    and ``inserted_at``, and the ``log_id`` that closes it in either order, NULL where it stays current.
+    """
+    applied = log_df.where(F.col("id").isNotNull() & F.col("inserted_at").isNotNull() & F.col("rowkind").isin(INSERT, UPDATE))
+    changes = applied.select("log_id", "id", "inserted_at", (F.col("rowkind") == UPDATE).alias("closes")).dropDuplicates(["log_id"])
+    by_arrival = next_match(changes, "id", ["log_id"], F.col("closes"), "arrival", 20)
+    both = next_match(by_arrival, "id", ["inserted_at", "log_id"], F.col("closes"), "time", 30)
+    closed = both.select("log_id", "id", "inserted_at", F.col("arrival.log_id").alias("closed_by_arrival"), F.col("time.log_id").alias("closed_by_time"))
+    return closed.where(~F.col("closed_by_arrival").eqNullSafe(F.col("closed_by_time")))

@@ -240,3 +240,19 @@ def last_value_before(
         .withColumn(out_col, F.coalesce("_lv", "_carry"))
         .drop("_lv", "_carry", SEG, POS)
     )
+
+
+def next_match(df: DataFrame, key: str, order: Sequence[str], match: Column, out_col: str, block_bits: int) -> DataFrame:
+    """Add ``out_col`` = the ``order`` columns of the key's next row in ``order`` for which ``match`` holds, or NULL.
+
+    Each row looks ahead inside its block of 2^block_bits neighbouring values of the first order column (a
+    number, or a time in microseconds), and then at the first match of each later block, so a hot key is
+    spread over its blocks.  No two rows of a key may tie on the whole order.
+    """
+    place = F.struct(*order)
+    marked = df.withColumn("_block", _value_block(df, order[0], block_bits)).withColumn("_match", F.when(match, place))
+    ahead = Window.partitionBy(key, "_block").orderBy(*[F.col(c).desc() for c in order]).rowsBetween(Window.unboundedPreceding, -1)
+    later = Window.partitionBy(key).orderBy(F.col("_block").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    blocks = marked.groupBy(key, "_block").agg(F.min("_match").alias("_first")).withColumn("_later", F.min("_first").over(later))
+    found = marked.withColumn("_near", F.min("_match").over(ahead)).join(blocks.select(key, "_block", "_later"), [key, "_block"])
+    return found.withColumn(out_col, F.coalesce("_near", "_later")).drop("_block", "_match", "_near", "_later")

@@ -26,7 +26,7 @@ from histdim.operators.staging import order_by_time as _order_by_time
 from histdim.operators.staging import partition_stamp as _partition_stamp
 from histdim.operators.staging import surrogate_key as _surrogate_key
 from histdim.operators.staging import time_window_filter as _time_window_filter
-from histdim.plans import catalog_runs, jobs
+from histdim.plans import catalog_runs, jobs, upkeep
 from histdim.schema import ACCOUNTS, LOG_SCHEMA, STAGE_SCHEMA, TEXT_LOG_SCHEMA, UPDATE
 from histdim.session import scratch_dir
 from histdim.sources import sinks
@@ -420,6 +420,27 @@ def log_dedup(spark: SparkSession, d: str) -> DataFrame:
     return spark.read.schema(LOG_SCHEMA).parquet(target)
 
 
+def erase_deleted_accounts(spark: SparkSession, d: str) -> DataFrame:
+    """The dimension after the personal data of deleted accounts is erased from it, the staging table and the log."""
+    work = scratch_dir(spark, "erase")
+    upkeep.erase_deleted_accounts(_log(spark, d), _stage(spark, d), _dim(spark, d), work)
+    return jobs.read_snapshot(spark, f"{work}/accounts_dim", ACCOUNTS)
+
+
+def merge_legacy_feed(spark: SparkSession, d: str) -> DataFrame:
+    """The change log and the legacy feed applied as one batch at the 2024-06-30 batch time, bad rows set aside."""
+    work = scratch_dir(spark, "merge-feeds")
+    batch_us = _batch_us(spark, d, LAST_LOG_RUN)
+    return upkeep.merge_feeds(_log(spark, d), _text(spark, d), _dim(spark, d), f"{work}/accounts_dim", f"{work}/quarantine", batch_ts=batch_us)
+
+
+def compact_history(spark: SparkSession, d: str) -> DataFrame:
+    """The dimension after the staged days 2024-05-25..31, compacted into a new snapshot."""
+    dst = scratch_dir(spark, "compact-history") + "/accounts_dim"
+    sinks.write_snapshot(upkeep.compact_history(dimension_replay(spark, d)), dst)
+    return jobs.read_snapshot(spark, dst, ACCOUNTS)
+
+
 # --- log reports ------------------------------------------------------------------------------
 
 
@@ -468,6 +489,11 @@ def sample_changes(spark: SparkSession, d: str) -> DataFrame:
     return ls.stratified_sample(_log(spark, d), "rowkind", SAMPLE_FRACTION)
 
 
+def late_change_impact(spark: SparkSession, d: str) -> DataFrame:
+    """Account versions that end otherwise when late changes are replayed in their place."""
+    return ls.late_change_impact(_log(spark, d))
+
+
 def stage_partition_summary(spark: SparkSession, d: str) -> DataFrame:
     """Per staging partition: rows, changes, index range and arrival range."""
     return ls.stage_partition_summary(_stage(spark, d))
@@ -589,6 +615,11 @@ def streaming_latest_image(spark: SparkSession, d: str) -> DataFrame:
     return loads.latest_image_stream(spark, table_path(d, "accounts_log"), f"{work}/image", f"{work}/checkpoint")
 
 
+def streaming_log_dedup(spark: SparkSession, d: str) -> DataFrame:
+    """The change log without redelivered copies, kept up to date by a stream."""
+    work = scratch_dir(spark, "stream-dedup")
+    return loads.dedup_stream(spark, table_path(d, "accounts_log"), f"{work}/log", f"{work}/checkpoint")
+
 
 # --- reports added for load planning ----------------------------------------------------------
 

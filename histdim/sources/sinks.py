@@ -66,6 +66,12 @@ def write_snapshot(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a folder holds a table that was written to its end."""
+    mark = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")
+    return mark.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(mark)
+
+
 def temp_view(df: DataFrame, name: str) -> DataFrame:
     """Expose ``df`` to SQL under ``name`` and return the view read back through that name."""
     df.createOrReplaceTempView(name)

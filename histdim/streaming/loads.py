@@ -254,3 +254,21 @@ def latest_image_stream(spark: SparkSession, log_path: str, out_root: str, check
 
     _run(log_stream(spark, log_path), checkpoint, handle)
     return chain.latest()
+
+
+def dedup_stream(
+    spark: SparkSession, log_path: str, out_path: str, checkpoint: str, lateness: str = "31 days", max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """The arriving log without redelivered copies, appended to ``out_path`` and read back.
+
+    The change ids seen so far are kept in the stream's state, which its checkpoint carries over restarts.
+    An id is forgotten ``lateness`` after its change arrived; rows that arrive later than that are dropped.
+    Rows without an arrival time are few, and their ids are kept for good.
+    """
+    log = log_stream(spark, log_path, max_files_per_trigger)
+    timed = log.where("inserted_at is not null").withWatermark("inserted_at", lateness).dropDuplicatesWithinWatermark(["log_id"])
+    untimed = log.where("inserted_at is null").dropDuplicates(["log_id"])
+    query = timed.unionByName(untimed).writeStream.format("parquet").option("path", out_path).option("checkpointLocation", checkpoint)
+    query = query.trigger(processingTime=TRIGGER_INTERVAL) if TRIGGER_INTERVAL else query.trigger(availableNow=True)
+    query.start().awaitTermination()
+    return spark.read.schema(LOG_SCHEMA).parquet(out_path)

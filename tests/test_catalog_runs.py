@@ -112,5 +112,5 @@ def test_the_staging_table_keeps_other_partitions(spark, odd, tables, batches):
     catalog_runs.catch_up(spark, names, batches, folder)
     given, now = read_table(spark, odd, "accounts_stage"), spark.table(names.stage)
     untouched = F.col("ds") < "20240601"
-    assert now.where(untouched).select(*given.columns).exceptAll(given.where(untouched)).isEmpty()
+    assert now.where(untouched).select(*given.columns).exceptAll(given.where(untouched)).count() == 0
     assert now.where(untouched).count() == given.where(untouched).count()

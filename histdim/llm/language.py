@@ -6,7 +6,6 @@ mean gives the language.  Both are trained by stochastic gradient descent in num
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,8 +22,6 @@ SUBWORD_BITS, WIDTH, PASSES, STEP = 13, 16, 12, 20.0
 SAMPLE_ROWS, LANGUAGE_ROWS, SAMPLE_BYTES = 3_000, 50, 50_000
 UNKNOWN = "und"
 
-_LETTER = re.compile(r"[^\W\d_]")
-
 
 def subword_shares(text: str | None) -> np.ndarray:
     """Share of each hashed subword in a text, A-Z lower-cased, with white space around it."""
@@ -116,7 +113,7 @@ def predict_language(text: Column, model: LanguageModel | None) -> Column:
         languages, scores = [], []
         for start in range(0, len(texts), 256):
             chunk = texts.slice(start, 256).to_pylist()
-            known = [bool(model and t and _LETTER.search(t)) for t in chunk]
+            known = [bool(model and t and any(map(str.isalpha, t))) for t in chunk]
             chances = iter(model.scores(np.stack([subword_shares(t) for t, k in zip(chunk, known) if k])) if any(known) else ())
             for k in known:
                 row = next(chances) if k else None

@@ -10,13 +10,12 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models
 
-from histdim.llm import language, packing, sharding, token_files, toxicity, viterbi
+from histdim.llm import language, packing, sharding, token_files, tokens, toxicity, viterbi
 from histdim.llm.curve import hilbert_keys
 
 
 def encoded(path, texts, end):
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
     return {k: struct.pack(f"<{len(e.ids) + 1}I", *e.ids, end) for k, e in ((k, tokenizer.encode(t or "", add_special_tokens=False)) for k, t in texts.items())}
 
 
@@ -46,6 +45,20 @@ def test_token_files_round_trip(spark, docs, texts, vocabularies, workdir, bits)
         start += len(expected[doc_id]) // 4
 
 
+@pytest.mark.parametrize("file, kind", [("byte_bpe_50k.json", tokens.ByteBpe), ("word_bpe_49k.json", tokens.WordBpe)])
+def test_ids_equal_a_plain_call_of_the_library(vocabularies, monkeypatch, file, kind):
+    monkeypatch.setattr(tokens, "CACHE_PARTS", 300)
+    path, pick = f"{vocabularies}/{file}", random.Random(9)
+    encoder, plain = kind(path), Tokenizer.from_file(path)
+    letters = [*"abzA.,!?'’ıİßéêक़ড়ਖ਼שׁ日本ﬁ½²①\u0307\u0301\u200d🙂 \n\t\x1c0", "क़,", "BELLİ,", "<|endoftext|>", "</s>", "<UNK>", "n't", " the ", "x" * 50]
+    letters += [f" {''.join(map(chr, range(i, i + 7)))} " for i in range(0xC0, 0x250, 7)] + [" Ciónue", " Straße", " ÉTÉ ", " wordsWith"]
+    for _ in range(300):
+        texts = ["".join(pick.choices(letters, k=pick.randrange(25))) for _ in range(8)] + [None, ""]
+        expected = [struct.pack(f"<{len(ids)}I", *ids) for ids in (plain.encode(t or "", add_special_tokens=False).ids for t in texts)]
+        assert encoder.encode(texts) == expected
+        assert len(encoder.cache) < 900
+
+
 @pytest.mark.parametrize("bits", [False, True])
 def test_planes_restore_blocks_of_any_length(bits):
     for count in (1, 7, 8, 100, 257):
@@ -102,7 +115,7 @@ def sentences(kind, count, seed):
 
 def test_language_model_tells_held_out_rows_apart(spark, docs):
     model = language.fit(sentences("aa", 80, 1) + sentences("bb", 80, 2), ["aa"] * 80 + ["bb"] * 80)
-    rows = [(x, "aa") for x in sentences("aa", 30, 3)] + [(x, "bb") for x in sentences("bb", 30, 4)] + [(None, "und"), ("", "und"), ("12 !?", "und")]
+    rows = [(x, "aa") for x in sentences("aa", 30, 3)] + [(x, "bb") for x in sentences("bb", 30, 4)] + [(None, "und"), ("", "und"), ("12 !?", "und"), ("½ ² ①", "und")]
     frame = spark.createDataFrame(rows, "text string, lang string").withColumn("found", language.predict_language(F.col("text"), model))
     assert frame.where("found.language <> lang").count() == 0
     assert language.fit([], []) is None

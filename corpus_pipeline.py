@@ -22,10 +22,14 @@ def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take out lines that many documents share; ``n_chars`` follows the new text."""
+    """Take out lines that many documents share; ``n_chars`` follows the new text.
+
+    Documents that are too short or mostly repetition without those lines go.
+    """
     ship_library(spark)
     cleaned = line_dedup.drop_shared_lines(docs)
-    return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+    cleaned = cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+    return ledger.keep_documents(cleaned, "base")
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

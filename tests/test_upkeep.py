@@ -13,7 +13,7 @@ from histdim.streaming import loads
 
 
 def same(a, b):
-    return a.select(*b.columns).exceptAll(b).count() == 0 == b.exceptAll(a.select(*b.columns)).count()
+    return sorted(map(repr, a.select(*b.columns).collect())) == sorted(map(repr, b.collect()))
 
 
 def test_erasure_covers_all_three_tables_and_resumes(spark, odd, workdir, monkeypatch):

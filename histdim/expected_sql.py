@@ -582,3 +582,40 @@ SELECT * FROM d WHERE id IS NULL OR row_expiration <= row_effective
 """
 
 STREAMING_LOG_DEDUP_SQL = LOG_DEDUP_SQL
+
+CHANGE_TIME_HISTORY_SQL = f"""
+WITH c AS MATERIALIZED (
+  SELECT DISTINCT ON (log_id) {LOG_COLUMNS} FROM accounts_log
+  WHERE id IS NOT NULL AND inserted_at IS NOT NULL AND rowkind IN ('INSERT', 'UPDATE', 'DELETE')),
+v AS (
+  SELECT *, (SELECT min(n.inserted_at) FROM c n WHERE n.id = c.id AND n.rowkind <> 'INSERT'
+               AND (n.inserted_at > c.inserted_at OR (n.inserted_at = c.inserted_at AND n.log_id > c.log_id))) AS ended
+  FROM c WHERE rowkind <> 'DELETE')
+SELECT log_id, {BUSINESS}, inserted_at AS row_effective, coalesce(ended, {OPEN_END}) AS row_expiration, ended IS NULL AS row_indicator
+FROM v WHERE ended IS NULL OR ended > inserted_at
+"""
+
+ORDERS_FACT_LOAD_SQL = f"""
+WITH versions AS MATERIALIZED (
+  SELECT id, row_effective, row_expiration, rank, points, false AS inferred FROM accounts_dim WHERE id IS NOT NULL
+  UNION ALL
+  SELECT account_id, min(ordered_at), {OPEN_END}, NULL, NULL, true FROM delivery_orders
+  WHERE ordered_at IS NOT NULL AND account_id NOT IN (SELECT id FROM accounts_dim WHERE id IS NOT NULL) GROUP BY account_id)
+SELECT o.order_id, strftime({seoul_day('o.ordered_at')}, '%Y%m%d') AS ds, o.account_id, v.row_effective AS version_effective,
+  coalesce(v.inferred, false) AS inferred, o.store_id, o.ordered_at, o.amount, o.points_used, o.status
+FROM delivery_orders o LEFT JOIN LATERAL (
+  SELECT row_effective, inferred FROM versions d
+  WHERE d.id = o.account_id AND d.row_effective <= o.ordered_at AND o.ordered_at < d.row_expiration
+  ORDER BY row_effective DESC, points DESC NULLS LAST, rank ASC NULLS LAST LIMIT 1
+) v ON TRUE
+"""
+
+RERUN_LOADED_DAY_SQL = _replay(
+    f"""SELECT {LOG_COLUMNS}, s.ds AS o1, s.row_id AS o2, epoch_us(b.batch_ts) AS t FROM accounts_stage s
+        JOIN load_batches b ON strftime(b.run_date, '%Y%m%d') = s.ds
+        WHERE s.ds BETWEEN '20240525' AND '20240531'
+        UNION ALL
+        SELECT {LOG_COLUMNS}, '20240601', row_number() OVER (ORDER BY inserted_at, log_id), {_batch_us('2024-06-01')}
+        FROM accounts_log WHERE {in_window('inserted_at', 1717167600, 1717253999)}""",
+    "SELECT * FROM accounts_dim",
+)

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from histdim.functions.timefn import open_end
-from histdim.operators.ordered import dense_position, neighbour_bounds, previous_row
-from histdim.schema import ACCOUNTS, DimensionSpec
+from histdim.operators.ordered import dense_position, neighbour_bounds, next_match, previous_row
+from histdim.schema import ACCOUNTS, DELETE, INSERT, UPDATE, DimensionSpec
 
 
 def current_versions(dim: DataFrame, spec: DimensionSpec = ACCOUNTS) -> DataFrame:
@@ -323,3 +323,23 @@ def repair_versions(dim: DataFrame, spec: DimensionSpec = ACCOUNTS) -> DataFrame
         F.col("_next").isNull().alias(spec.current),
     )
     return repaired.unionByName(dim.filter(F.col(spec.key).isNull()).select(*spec.columns))
+
+
+def change_time_history(log: DataFrame, spec: DimensionSpec = ACCOUNTS) -> DataFrame:
+    """The history of a change log by when its changes happened, however late or often they were delivered.
+
+    Every INSERT and UPDATE is a version from its own ``inserted_at`` to that of its key's next UPDATE or
+    DELETE, in the order of ``inserted_at`` and ``log_id``.  Versions that would end as they start are left
+    out, and so are changes without a key or a time.
+    """
+    known = F.col(spec.key).isNotNull() & F.col("inserted_at").isNotNull() & F.col("rowkind").isin(INSERT, UPDATE, DELETE)
+    changes = log.where(known).dropDuplicates(["log_id"])
+    ended = next_match(changes, spec.key, ["inserted_at", "log_id"], F.col("rowkind").isin(UPDATE, DELETE), "_end", 30)
+    versions = ended.where((F.col("rowkind") != DELETE) & (F.col("_end").isNull() | (F.col("_end.inserted_at") > F.col("inserted_at"))))
+    return versions.select(
+        "log_id",
+        *spec.business_columns,
+        F.col("inserted_at").alias(spec.effective),
+        F.coalesce("_end.inserted_at", open_end()).alias(spec.expiration),
+        F.col("_end").isNull().alias(spec.current),
+    )

@@ -14,6 +14,8 @@ where current versions are closed together need one or two levels.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -101,11 +103,11 @@ def as_of_versions(facts: DataFrame, versions: DataFrame) -> DataFrame:
         level_versions = _overlapping(level_versions).checkpoint()
 
 
-def orders_point_in_time(orders: DataFrame, dim: DataFrame, spec: DimensionSpec = ACCOUNTS) -> DataFrame:
+def orders_point_in_time(orders: DataFrame, dim: DataFrame, spec: DimensionSpec = ACCOUNTS, carry: Sequence[str] = ()) -> DataFrame:
     """Each order with the effective time, rank and points of the version valid when it was placed.
 
     Several valid versions: greatest effective time, then greatest points (NULL last), then smallest
-    rank (NULL last).  No match gives NULLs.
+    rank (NULL last).  No match gives NULLs.  ``carry`` names further order columns to keep.
     """
     versions = dim.select(
         F.col(spec.key).alias("_k"),
@@ -114,7 +116,7 @@ def orders_point_in_time(orders: DataFrame, dim: DataFrame, spec: DimensionSpec
         F.col("rank").alias("_rank"),
         F.col("points").alias("_points"),
     )
-    o = orders.select("order_id", "account_id", "ordered_at")
+    o = orders.select("order_id", "account_id", "ordered_at", *carry)
     facts = o.select(F.col("order_id").alias("_f"), F.col("account_id").alias("_k"), F.col("ordered_at").alias("_t"))
     best = as_of_versions(facts, versions)
     return o.join(best, o["order_id"] == best["_f"], "left").select(
@@ -124,6 +126,7 @@ def orders_point_in_time(orders: DataFrame, dim: DataFrame, spec: DimensionSpec
         F.col("_v._s").alias("version_effective"),
         F.col("_v._rank").alias("rank"),
         F.col("_v._points").alias("points"),
+        *carry,
     )
 
 
@@ -145,9 +148,8 @@ def orders_unmatched(orders: DataFrame, dim: DataFrame, spec: DimensionSpec = AC
 def delivered_by_rank(orders: DataFrame, dim: DataFrame, zone: str = DEFAULT_ZONE, spec: DimensionSpec = ACCOUNTS) -> DataFrame:
     """Delivered orders per local day and the account's rank at order time."""
     delivered = orders.filter((F.col("status") == F.lit("DELIVERED")) & F.col("ordered_at").isNotNull())
-    pit = orders_point_in_time(delivered, dim, spec).select("order_id", "rank")
     return (
-        delivered.join(pit, "order_id")
+        orders_point_in_time(delivered, dim, spec, carry=["amount", "points_used"])
         .groupBy(local_date("ordered_at", zone).alias("day"), "rank")
         .agg(
             F.count(F.lit(1)).alias("orders"),

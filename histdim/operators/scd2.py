@@ -201,3 +201,19 @@ def scd2_expire(
         .agg(F.min(_batch_micros(batch_ts)).alias("_close_us"))
     )
     return close_current(dim, closers, spec)
+
+
+def before_load(dim: DataFrame, spec: DimensionSpec, batch_ts: int) -> DataFrame:
+    """The dimension as it was before the load with this batch time (epoch microseconds), from its rows alone.
+
+    The versions of that load and of all later ones go, and every version that they closed is current again.
+    Batch times must rise from load to load.
+    """
+    start = F.timestamp_micros(F.lit(int(batch_ts)))
+    closed_since = ~F.col(spec.current) & (F.col(spec.expiration) >= start) & (F.col(spec.expiration) < open_end())
+    return dim.where(F.col(spec.effective) < start).select(
+        *spec.business_columns,
+        spec.effective,
+        F.when(closed_since, open_end()).otherwise(F.col(spec.expiration)).alias(spec.expiration),
+        (F.col(spec.current) | closed_since).alias(spec.current),
+    )

@@ -17,7 +17,7 @@ from histdim.functions import conform
 from histdim.functions.timefn import DEFAULT_ZONE, local_date, local_midnight_epoch, partition_label
 from histdim.operators.changes import index_range_filter, partition_filter, preview_changes
 from histdim.operators.ordered import dense_position
-from histdim.operators.scd2 import empty_dimension, require_columns, scd2_apply
+from histdim.operators.scd2 import before_load, empty_dimension, require_columns, scd2_apply
 from histdim.operators.staging import partition_stamp, surrogate_key, time_window_filter
 from histdim.schema import INSERT, STAGE_SCHEMA, UPDATE, DimensionSpec, dimension_spec
 from histdim.sources.sinks import overwrite_table_partitions, partition_overwrite, publish_table, write_snapshot
@@ -251,6 +251,17 @@ def log_to_dimension(
     return dimension_incremental(stage, previous, dst, spec.name, batch_ts=batch_ts, partition=partition)
 
 
+def rerun_loaded_day(log_df: DataFrame, stage_path: str, loaded: DataFrame, dst: str, dimension: str = "accounts", *, batch_ts: int, **day) -> DataFrame:
+    """Run a day again that is already in the dimension: stage it anew, take its load back out, and load it again.
+
+    ``loaded`` is only read, so a rerun that was interrupted can be started again, and one more rerun of the
+    same day gives the same dimension.  Takes the arguments of ``log_to_dimension``; the day must be the last
+    one loaded, because ``before_load`` takes later loads back as well.
+    """
+    previous = before_load(loaded, dimension_spec(dimension), batch_ts)
+    return log_to_dimension(log_df, stage_path, previous, dst, dimension, batch_ts=batch_ts, **day)
+
+
 def replay_days(
     stage: DataFrame,
     previous: DataFrame | None,

@@ -9,6 +9,7 @@ they read back from their output.
 
 from __future__ import annotations
 
+import secrets
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +27,7 @@ from histdim.operators.staging import order_by_time as _order_by_time
 from histdim.operators.staging import partition_stamp as _partition_stamp
 from histdim.operators.staging import surrogate_key as _surrogate_key
 from histdim.operators.staging import time_window_filter as _time_window_filter
-from histdim.plans import catalog_runs, jobs, upkeep
+from histdim.plans import catalog_runs, export, jobs, order_facts, upkeep
 from histdim.schema import ACCOUNTS, LOG_SCHEMA, STAGE_SCHEMA, TEXT_LOG_SCHEMA, UPDATE
 from histdim.session import scratch_dir
 from histdim.sources import sinks
@@ -441,6 +442,40 @@ def compact_history(spark: SparkSession, d: str) -> DataFrame:
     return jobs.read_snapshot(spark, dst, ACCOUNTS)
 
 
+def rerun_loaded_day(spark: SparkSession, d: str) -> DataFrame:
+    """The 2024-06-01 run repeated after its stale staging partition was loaded on top of the days before."""
+    work = scratch_dir(spark, "rerun-day")
+    stage, batch_us = _stage_copy(spark, d, work), _batch_us(spark, d, DAY_RUN)
+    stale = jobs.dimension_incremental(
+        jobs.read_stage(spark, stage), dimension_replay(spark, d), f"{work}/stale", batch_ts=batch_us, partition=DAY_DS, preview=0
+    )
+    return jobs.rerun_loaded_day(
+        _log(spark, d), stage, stale, f"{work}/accounts_dim", partition=DAY_DS, start=DAY_START, end=DAY_END, batch_ts=batch_us
+    )
+
+
+def change_time_history(spark: SparkSession, d: str) -> DataFrame:
+    """The account history by when changes happened, late ones in their place and deletions ending an account."""
+    return hist.change_time_history(_log(spark, d))
+
+
+def orders_fact_load(spark: SparkSession, d: str) -> DataFrame:
+    """The delivery orders as a daily fact table, with placeholders in the dimension for accounts still unknown."""
+    work = scratch_dir(spark, "order-facts")
+    orders = read_table(spark, d, "delivery_orders")
+    return order_facts.load_order_facts(orders, _dim(spark, d), f"{work}/accounts_dim", f"{work}/placeholders", f"{work}/order_facts")
+
+
+def pseudonymised_export(spark: SparkSession, d: str, key: bytes | None = None) -> DataFrame:
+    """The account history as exported for analysts, beside the orders.
+
+    Without a ``key``, a new random one is used: the two tables fit each other but no other export.
+    """
+    work = scratch_dir(spark, "export")
+    export.pseudonymised_export(_dim(spark, d), read_table(spark, d, "delivery_orders"), work, key or secrets.token_bytes(32))
+    return spark.read.parquet(f"{work}/accounts_dim")
+
+
 # --- log reports ------------------------------------------------------------------------------
 
 

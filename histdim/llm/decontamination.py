@@ -27,6 +27,9 @@ from histdim.llm.text import hash_words
 #: BM25 constants, blocks of items in an index, and bytes of item texts in one index.
 K1, B, BLOCKS, INDEX_BYTES = 1.2, 0.75, 256, 4_000_000
 
+#: Items of fewer words must be repeated whole; with fewer than the second number, they must be the whole document.
+SHORT, TINY = 12, 5
+
 HITS = "doc_id bigint, item_id bigint, score double, question_overlap double, answer_overlap double"
 _HITS = pa.schema([("doc_id", pa.int64()), ("item_id", pa.int64()), ("score", pa.float64()), ("question_overlap", pa.float64()), ("answer_overlap", pa.float64())])
 
@@ -52,6 +55,7 @@ class ItemIndex:
 
     item_ids: list[int]
     parts: list[tuple[set, set]]
+    lengths: list[int]
     longest: int
     terms: np.ndarray
     postings: list[tuple[list[int], list[float]]]
@@ -63,10 +67,11 @@ class ItemIndex:
         """Index (id, text) pairs; an item without words is never found."""
         items = sorted((item, text) for item, text in items if item is not None and words_of(text))
         hashes = [hash_words(words_of(text)) for _, text in items]
-        halves = [(runs_of(h[: (len(h) + 1) // 2]), runs_of(h[(len(h) + 1) // 2 :])) for h in hashes]
+        halves = [(runs_of(h[: (len(h) + 1) // 2]), runs_of(h[(len(h) + 1) // 2 :])) if len(h) >= SHORT else (runs_of(h, len(h)),) * 2 for h in hashes]
+        lengths = list(map(len, hashes))
         counts = [Counter(h.tolist()) for h in hashes]
         seen = Counter(term for count in counts for term in count)
-        mean = sum(map(len, hashes)) / max(1, len(hashes))
+        mean = sum(lengths) / max(1, len(lengths))
         postings: dict[int, tuple[list[int], list[float]]] = {term: ([], []) for term in sorted(seen)}
         for number, count in enumerate(counts):
             norm = K1 * (1 - B + B * len(hashes[number]) / mean)
@@ -80,7 +85,7 @@ class ItemIndex:
         for row, (numbers, weights) in enumerate(postings.values()):
             np.maximum.at(block_max[row], np.array(numbers) // block_items, weights)
         terms = np.array(list(postings), np.uint64)
-        return cls([item for item, _ in items], halves, max(map(len, hashes), default=1), terms, list(postings.values()), block_items, block_max)
+        return cls([item for item, _ in items], halves, lengths, max(lengths, default=1), terms, list(postings.values()), block_items, block_max)
 
     def rows(self, hashes: np.ndarray) -> np.ndarray:
         """The term number of each word hash; the last row, without weight, for words of no item."""
@@ -130,10 +135,15 @@ def contained_items(text: str | None, index: ItemIndex, threshold: float, overla
     # Passages of twice the longest item, half overlapping, so that every item lies whole in one of them.
     for start in range(0, max(1, len(hashes) - index.longest), index.longest):
         passage = hashes[start : start + 2 * index.longest]
-        runs = None
+        runs: dict[int, set] = {}
         for number, score in index.search(np.unique(rows[start : start + len(passage)]), threshold):
-            runs = runs if runs is not None else {n: runs_of(passage, n) for n in (1, 2, 3)}
-            shares = [sum(run in runs[len(run)] for run in part) / len(part) if part else 1.0 for part in index.parts[number]]
+            length = index.lengths[number]
+            if length < TINY and length != len(hashes):
+                continue
+            size = 3 if length >= SHORT else length
+            if size not in runs:
+                runs[size] = runs_of(passage, size)
+            shares = [len(part & runs[size]) / len(part) for part in index.parts[number]]
             if min(shares) >= overlap and score > found.get(number, (0,))[0]:
                 found[number] = (float(score), *shares)
     return found
@@ -143,7 +153,9 @@ def benchmark_hits(documents: DataFrame, items: DataFrame, threshold: float = 0.
     """Every pair of a document (``doc_id``, ``text``) and an item (``item_id``, ``text``) found in it.
 
     A hit scores at least ``threshold``, and the passage repeats at least the share ``overlap`` of the
-    three-word runs in either half of the item.  Null and empty texts, items without words and items
+    three-word runs in either half of the item.  An item of fewer than twelve words must be repeated whole and
+    in order, and one of fewer than five is found only in documents that say nothing else, because such
+    phrases are common.  Null and empty texts, items without words and items
     with a null id give no hits; equal items all do.  Items are indexed in blocks of bounded size, and
     every block is searched with all documents.
     """

@@ -127,7 +127,8 @@ def near_duplicates(documents: DataFrame, shingle: int = 5, percent: int = 80) -
     Two documents are linked if their sets of ``shingle``-word runs share at least ``percent`` of their
     union.  One row per input row: ``doc_id``, ``n_shingles`` (set size) and ``component_id``, the
     smallest ``doc_id`` that links reach.  Documents without words have an empty set and stay alone,
-    as do rows with a null ``doc_id`` (null component).  Other columns are dropped.
+    as do rows with a null ``doc_id`` (null component).  Other columns are dropped.  The bands are made for 80
+    percent and more; less is refused, because links would be missed.
 
     Large groups never meet pair by pair.  Equal sets are merged first.  In each band, every set is
     compared with one hub, the set that shares most bands with others.  Two sets that this leaves in
@@ -136,6 +137,8 @@ def near_duplicates(documents: DataFrame, shingle: int = 5, percent: int = 80) -
     from the hub.  What either lacks of the hub is missing from their overlap too.  Only pairs that
     pass these bounds are looked at again.
     """
+    if not 80 <= percent <= 100:
+        raise ValueError("percent must be from 80 to 100")
     least = percent / 100
     reach = (100 + percent) / percent  # linked sets have at most so many elements for each one they share
     rows = written(sketches(documents, shingle), "sketches")

@@ -58,12 +58,10 @@ def curve_sharded(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Forty shards of equal row counts, close in size, source and language."""
     text = F.coalesce("text", F.lit("")).cast("binary")
     rows = documents(spark, tables_dir).select(
-        "doc_id",
-        (F.octet_length(text) + 16).cast("long").alias("size"),
-        F.crc32(text).alias("text_crc32"),
-        sharding.text_rank(F.col("source")).alias("source_rank"),
-        sharding.text_rank(F.col("lang")).alias("lang_rank"),
+        "doc_id", "source", "lang", (F.octet_length(text) + 16).cast("long").alias("size"), F.crc32(text).alias("text_crc32")
     )
+    for name in ("source", "lang"):
+        rows = sharding.with_text_rank(rows, name, f"{name}_rank").drop(name)
     placed = sharding.curve_shards(rows, ["size", "source_rank", "lang_rank"], 40)
     return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
 

@@ -8,17 +8,20 @@ DataFrame expressions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from histdim.operators.ordered import dense_position
+
 #: Levels per property as a power of two, and the parts into which every cell is split.
 BITS, PARTS = 4, 1024
 
 
-def text_rank(column: Column) -> Column:
-    """A number that orders texts by their first seven bytes; -1 for null."""
-    padded = F.concat(F.hex(F.encode(column, "UTF-8")), F.lit("0" * 14))
-    return F.coalesce(F.conv(F.substring(padded, 1, 14), 16, 10).cast("long"), F.lit(-1))
+def with_text_rank(rows: DataFrame, column: str, name: str) -> DataFrame:
+    """``rows`` with the place of a text column's whole value among its distinct values, from 0; null for null."""
+    head = F.conv(F.substring(F.rpad(F.hex(F.encode(column, "UTF-8")), 14, "0"), 1, 14), 16, 10).cast("long")
+    values = rows.where(F.col(column).isNotNull()).select(column).distinct().withColumn("_head", head)
+    return rows.join(dense_position(values, ["_head", column], name).drop("_head"), column, "left")
 
 
 def hilbert_index(cells: DataFrame, dimensions: int, bits: int = BITS) -> DataFrame:
@@ -42,7 +45,7 @@ def curve_shards(rows: DataFrame, properties: list[str], shards: int) -> DataFra
     Shards differ by at most one row.  ``properties`` are number columns; nulls form the lowest level.
     Equal rows may lie in two neighbouring shards.  An empty table gives an empty result.  Rows of a cell are split by a
     hash of all columns, so no task sorts more than a part of a cell, and only a count for each part
-    is summed along the curve.
+    is summed along the curve.  Columns that are called ``shard`` or ``slot`` already are replaced.
     """
     cuts = [k / (1 << BITS) for k in range(1, 1 << BITS)]
     edges = rows.agg(*[F.percentile_approx(p, cuts, 10_000).alias(p) for p in properties]).first()
@@ -50,8 +53,8 @@ def curve_shards(rows: DataFrame, properties: list[str], shards: int) -> DataFra
     for p in properties:
         above = [F.when(F.col(p) > edge, 1).otherwise(0) for edge in edges[p] or []]
         levels.append(sum(above, F.lit(0)).cast("long"))
-    columns = rows.columns
-    placed = rows.select("*", F.array(*levels).alias("x"), F.pmod(F.xxhash64(*columns), F.lit(PARTS)).alias("part"))
+    packed = F.struct(*[c for c in rows.columns if c not in ("shard", "slot")])  # so that no other name can clash
+    placed = rows.select(packed.alias("row"), F.array(*levels).alias("x")).withColumn("part", F.pmod(F.xxhash64("row"), F.lit(PARTS)))
 
     parts = placed.groupBy("x", "part").agg(F.count("*").alias("n"))
     cells = hilbert_index(parts.groupBy("x").agg(F.sum("n").alias("cell_rows")), len(properties))
@@ -60,9 +63,9 @@ def curve_shards(rows: DataFrame, properties: list[str], shards: int) -> DataFra
     within = Window.partitionBy("x").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     starts = parts.select("x", "part", F.coalesce(F.sum("n").over(within), F.lit(0)).alias("part_start")).join(cells, "x")
 
-    order = Window.partitionBy("x", "part").orderBy(*columns)
+    order = Window.partitionBy("x", "part").orderBy("row")
     ranked = placed.withColumn("rank", F.row_number().over(order) - 1).join(starts, ["x", "part"])
     ranked = ranked.withColumn("rank", F.col("rank") + F.col("part_start") + F.col("cell_start"))
     shard = F.expr(f"rank * {shards} div total")
     first = F.expr(f"(shard * total + {shards - 1}) div {shards}")
-    return ranked.withColumn("shard", shard).select(*columns, F.col("shard").cast("int").alias("shard"), (F.col("rank") - first).alias("slot"))
+    return ranked.withColumn("shard", shard).select("row.*", F.col("shard").cast("int").alias("shard"), (F.col("rank") - first).alias("slot"))

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import math
 from functools import lru_cache
+from itertools import groupby
+from operator import itemgetter
 
 import ahocorasick
 import pyarrow as pa
@@ -18,7 +20,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
-SPACE, UNKNOWN_COST, CACHE_WORDS = "▁", 10.0, 500_000
+SPACE, UNKNOWN_COST = "▁", 10.0
+
+#: Words kept with their counts, and the longest word that is kept.
+CACHE_WORDS, CACHE_CHARS = 500_000, 64
 
 
 def ranked_pieces(path: str) -> list[tuple[str, float]]:
@@ -36,25 +41,34 @@ class UnigramCounter:
         for piece, score in pieces:
             self.automaton.add_word(piece, (len(piece), score))
         self.automaton.make_automaton()
+        self.longest = max((len(piece) for piece, _ in pieces), default=1)
         self.unknown = min(score for _, score in pieces) - UNKNOWN_COST
         self.cache: dict[str, tuple[int, float]] = {}
 
     def count(self, word: str) -> tuple[int, float]:
-        """Number of pieces of the best segmentation of a string, and its score."""
-        matches: list[list[tuple[int, float]]] = [[] for _ in word]
-        for end, match in self.automaton.iter(word):
-            matches[end].append(match)
+        """Number of pieces of the best segmentation of a string, and its score.
+
+        Only the ends that a piece can still reach back to are kept, so a string of any length needs little memory.
+        """
+        matches = groupby(self.automaton.iter(word), itemgetter(0))
+        upcoming, group = next(matches, (None, ()))
         scores, counts, loose = [0.0], [0], [False]
-        for end, found in enumerate(matches, 1):
+        for end in range(len(word)):
+            found: list[tuple[int, float]] = []
+            if end == upcoming:
+                found = [match for _, match in group]
+                upcoming, group = next(matches, (None, ()))
+            if len(scores) > 1000 + self.longest:
+                del scores[: -self.longest], counts[: -self.longest], loose[: -self.longest]
             best, count, unknown = None, 0, False
             for length, score in sorted(found, reverse=True):
-                total = scores[end - length] + score
+                total = scores[-length] + score
                 if best is None or total > best:
-                    best, count = total, counts[end - length] + 1
+                    best, count = total, counts[-length] + 1
             if not found or min(found)[0] > 1:
-                total = scores[end - 1] + self.unknown
+                total = scores[-1] + self.unknown
                 if best is None or total > best:
-                    best, count, unknown = total, counts[end - 1] + (not loose[end - 1]), True
+                    best, count, unknown = total, counts[-1] + (not loose[-1]), True
             scores.append(best)
             counts.append(count)
             loose.append(unknown)
@@ -64,11 +78,13 @@ class UnigramCounter:
         """Sums over the words of a text, each with a space mark before it; zeros for a null text."""
         pieces, score, cache = 0, 0.0, self.cache
         for word in (text or "").split():
-            if word not in cache:
-                if len(cache) >= CACHE_WORDS:
-                    cache.clear()
-                cache[word] = self.count(SPACE + word)
-            found = cache[word]
+            found = cache.get(word)
+            if found is None:
+                found = self.count(SPACE + word)
+                if len(word) <= CACHE_CHARS:
+                    if len(cache) >= CACHE_WORDS:
+                        cache.clear()
+                    cache[word] = found
             pieces += found[0]
             score += found[1]
         return pieces, score

@@ -77,6 +77,13 @@ def test_unigram_counts_equal_the_tokenizer():
         assert counter.count(word)[0] == len(tokenizer.encode(word).ids), word
 
 
+def test_long_words_are_counted_like_short_ones():
+    counter = viterbi.UnigramCounter([("ab", -1.0), ("abc", -1.5), ("a", -2.0), ("c", -2.0)])
+    parts, score = counter.count("abcx" * 3000)
+    assert parts == 6000 and score == pytest.approx(3000 * (-1.5 + counter.unknown))
+    assert counter.count_text("abc" * 100)[0] == 101 and not counter.cache  # the space mark is unknown here
+
+
 def test_curve_visits_neighbours():
     points = np.array([(x, y, z) for x in range(8) for y in range(8) for z in range(8)])
     keys = hilbert_keys(points, 3)
@@ -101,6 +108,15 @@ def test_shards_are_even_and_gapless(spark):
     assert sharding.curve_shards(rows.limit(0), ["a"], 7).count() == 0
 
 
+def test_shards_hold_narrow_ranges_of_whole_values(spark):
+    url = F.concat(F.lit("https://"), F.lpad((F.col("id") % 16).cast("string"), 2, "0"), F.lit(".example"))
+    rows = spark.range(1600).select("id", F.when(F.col("id") > 0, url).alias("x"), F.lit(1).alias("part"), F.lit("old").alias("shard"))
+    ranked = sharding.with_text_rank(rows, "x", "place")
+    assert ranked.where("place is null").count() == 1 and ranked.where("x is not null and place <> cast(substr(x, 9, 2) as int)").isEmpty()
+    held = sharding.curve_shards(ranked, ["place"], 16).groupBy("shard").agg(F.count_distinct("x").alias("n"), F.first("part").alias("part")).collect()
+    assert len(held) == 16 and max(r["n"] for r in held) <= 2 and {r["part"] for r in held} == {1}
+
+
 def test_sharding_runs_without_python_on_the_executors(spark):
     plan = sharding.curve_shards(spark.range(100), ["id"], 4)._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "Arrow" not in plan

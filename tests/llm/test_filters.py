@@ -129,6 +129,19 @@ def test_benchmark_items_are_found_and_clean_documents_left(spark, docs):
     assert {(r["doc_id"], r["item_id"]) for r in found.collect()} == {(100 + i, 7 * i) for i in range(10)}
 
 
+def test_short_items_need_their_whole_sequence(spark):
+    items = spark.createDataFrame([(1, "photosynthesis"), (2, "who wrote the old song of seven rivers")], "item_id bigint, text string")
+    texts = ["Photosynthesis", "plants live on photosynthesis", "ask who wrote the old song of seven rivers today",
+             "seven old rivers of song the who wrote", "photosynthesis photosynthesis"]
+    found = decontamination.benchmark_hits(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"), items)
+    assert sorted((r["doc_id"], r["item_id"]) for r in found.collect()) == [(0, 1), (2, 2)]
+
+
+def test_similarities_that_the_bands_would_miss_are_refused(docs):
+    with pytest.raises(ValueError, match="80"):
+        near_dedup.near_duplicates(docs, percent=60)
+
+
 def test_index_search_equals_scoring_every_item():
     pick = random.Random(2)
     items = [(i, " ".join(f"t{int(pick.paretovariate(0.7)) % 300}" for _ in range(12))) for i in range(700)]

@@ -115,7 +115,12 @@ def keep_documents(documents: DataFrame, policy: str, text: str = "text") -> Dat
     """The rows that pass a policy, with their columns as they were."""
     measures, columns = f"measures_{uuid.uuid4().hex}", documents.columns
     measured = documents.withColumn(measures, _measures(F.col(text)))
-    return measured.where(passes(_failures(measures), policy)).select(*[F.col(f"`{c}`") for c in columns])
+    return keep_measured(measured, measures, policy).select(*[F.col(f"`{c}`") for c in columns])
+
+
+def keep_measured(documents: DataFrame, measures: str, policy: str) -> DataFrame:
+    """The rows whose measurements, in the struct column ``measures``, pass a policy, and those without any."""
+    return documents.where(F.col(measures).isNull() | passes(_failures(measures), policy))
 
 
 def ablations(ledger: DataFrame, policy: str) -> DataFrame:

@@ -27,9 +27,9 @@ def shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     Documents that are too short or mostly repetition without those lines go.
     """
     ship_library(spark)
-    cleaned = line_dedup.drop_shared_lines(docs)
-    cleaned = cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
-    return ledger.keep_documents(cleaned, "base")
+    cleaned = line_dedup.drop_shared_lines(docs, describe=("measures_left", ledger.MEASURES, ledger.measure))
+    kept = ledger.keep_measured(cleaned, "measures_left", "base")
+    return kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

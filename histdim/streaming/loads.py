@@ -21,7 +21,7 @@ from histdim.operators.logstats import merge_latest
 from histdim.operators.ordered import dense_position
 from histdim.plans import history_table
 from histdim.schema import ACCOUNTS, INSERT, LOG_SCHEMA, STAGE_SCHEMA, UPDATE, DimensionSpec
-from histdim.sources.sinks import write_snapshot
+from histdim.sources.sinks import is_folder, write_snapshot
 
 PROGRESS_SCHEMA = T.StructType(
     [
@@ -36,16 +36,16 @@ SLICE_BITS = 40
 def log_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The change log as a file stream with its declared schema.
 
-    ``path`` is a folder of log files, or one file: then its folder is watched for files of that
-    name only.
+    ``path`` is a folder of log files, whatever its name, or one file: then its folder is watched for
+    files of that name only.
     """
     reader = spark.readStream.schema(LOG_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if is_folder(spark, path):
+        return reader.parquet(path)
     folder, _, name = path.rstrip("/").rpartition("/")
-    if name.endswith(".parquet"):
-        return reader.option("pathGlobFilter", name).parquet(folder)
-    return reader.parquet(path)
+    return reader.option("pathGlobFilter", name).parquet(folder)
 
 
 # How streams are triggered: ``None`` processes what is available and stops (catch-up runs and

@@ -3,9 +3,10 @@
 import pytest
 from pyspark.sql import functions as F
 
+from histdim import runs
 from histdim.operators import logstats
 from histdim.operators.scd2 import scd2_apply
-from histdim.schema import ACCOUNTS
+from histdim.schema import ACCOUNTS, LOG_SCHEMA
 from histdim.sources.tables import read_table
 from histdim.streaming import loads
 
@@ -31,6 +32,22 @@ def _run_twice(growing_log, run):
     return run(folder)
 
 
+@pytest.fixture()
+def log_of_parts(spark, workdir):
+    """A folder of tables whose log is itself a folder of several files; the changes are made up for the test."""
+    values = {f.name: "NULL" for f in LOG_SCHEMA.fields}
+    values |= {"log_id": "id", "id": "string(id % 7)", "points": "id", "rowkind": "if(id % 3 = 0, 'INSERT', 'UPDATE')", "inserted_at": "timestamp_seconds(1717200000 + 600 * id)"}
+    columns = [f"CAST({values[f.name]} AS {f.dataType.simpleString()}) AS {f.name}" for f in LOG_SCHEMA.fields]
+    spark.range(0, 60, 1, 3).selectExpr(*columns).write.parquet(f"{workdir}/accounts_log.parquet")
+    return workdir
+
+
+def test_change_counts_of_a_log_in_several_files(spark, log_of_parts):
+    counts = runs.streaming_change_counts(spark, log_of_parts)
+    assert counts.agg(F.sum("changes")).first()[0] == 60
+    assert counts.count() == 20
+
+
 def test_stage_stream_restart(spark, workdir, growing_log):
     out = _run_twice(growing_log, lambda f: loads.stage_stream(spark, f, f"{workdir}/stage", f"{workdir}/ck"))
     log = growing_log[0]

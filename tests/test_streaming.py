@@ -89,3 +89,8 @@ def test_dimension_stream_matches_one_batch(spark, sf001, workdir, growing_log):
     cols = [*ACCOUNTS.business_columns, "row_indicator"]
     assert out.select(*cols).exceptAll(single.select(*cols)).count() == 0
     assert single.select(*cols).exceptAll(out.select(*cols)).count() == 0
+
+
+def test_latest_images_of_a_log_in_several_files(spark, log_of_parts):
+    images = runs.streaming_latest_image(spark, log_of_parts)
+    assert sorted(r["log_id"] for r in images.collect()) == list(range(53, 60))

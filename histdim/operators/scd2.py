@@ -33,6 +33,8 @@ from histdim.functions.timefn import open_end
 from histdim.schema import INSERT, UPDATE, DimensionSpec
 
 SEGMENT_BITS = 20
+#: Marks new versions that came from an UPDATE, which ends the earlier versions of its account.
+CLOSES = "closes"
 
 
 def _batch_micros(batch_ts: Column | int) -> Column:
@@ -113,13 +115,21 @@ def new_versions(prepared: DataFrame, spec: DimensionSpec, n_order: int) -> tupl
     close_us = F.coalesce(
         F.col("_t_us") + F.col("_offset") + F.col("_next_upd_rn") - 1, F.col("_later_upd_us")
     )
-    return joined.select(*_version_columns(spec, eff_us, close_us)), closers
+    return joined.select(*_version_columns(spec, eff_us, close_us), F.col("_is_update").alias(CLOSES)), closers
 
 
 def null_key_versions(prepared: DataFrame, spec: DimensionSpec) -> DataFrame:
     """Changes with a NULL key: current versions effective at the batch time; they close nothing."""
     rows = prepared.filter(F.col(spec.key).isNull())
-    return rows.select(*_version_columns(spec, F.col("_t_us"), F.lit(None).cast("long")))
+    return rows.select(*_version_columns(spec, F.col("_t_us"), F.lit(None).cast("long")), F.lit(False).alias(CLOSES))
+
+
+def added_versions(
+    changes: DataFrame, spec: DimensionSpec, batch_ts: Column | int, *, order: Sequence[str] = ("row_id",), kind_col: str = "rowkind"
+) -> DataFrame:
+    """The versions that ``scd2_apply`` adds for a batch, with ``CLOSES``; needs no dimension."""
+    prepared = _prepared(changes, spec, batch_ts, list(order), kind_col, (INSERT, UPDATE))
+    return new_versions(prepared, spec, len(order))[0].unionByName(null_key_versions(prepared, spec))
 
 
 def close_current(dim: DataFrame, closers: DataFrame, spec: DimensionSpec) -> DataFrame:
@@ -166,8 +176,8 @@ def scd2_apply(
     keyed, closers = new_versions(prepared, spec, len(order))
     return (
         close_current(dim, closers, spec)
-        .unionByName(keyed)
-        .unionByName(null_key_versions(prepared, spec))
+        .unionByName(keyed.drop(CLOSES))
+        .unionByName(null_key_versions(prepared, spec).drop(CLOSES))
     )
 
 

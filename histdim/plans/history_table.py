@@ -15,6 +15,11 @@ listing time.  A load reads only its own buckets' current rows, applies the chan
 writes its partitions with a dynamic partition overwrite, so a retried load replaces its own output and
 earlier states stay readable.  An account with a change has a current version afterwards, so no bucket that
 a load writes is empty.
+
+Many loads in a row, of which mostly the last state is read, are cheaper in an *append-only* folder: there a
+load writes the versions that it adds and nothing else, to ``added/batch=b``.  Reading a state closes each
+version at the first later batch with an UPDATE of its account.  ``import_dimension`` chooses between the
+two; loads and reads are the same for both.
 """
 
 from __future__ import annotations
@@ -26,8 +31,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from histdim.operators.scd2 import require_columns, scd2_apply
+from histdim.operators.scd2 import CLOSES, added_versions, require_columns, scd2_apply
 from histdim.schema import INSERT, UPDATE, DimensionSpec
+from histdim.sources.sinks import is_folder, partition_overwrite
 
 KIND, BATCH, BUCKET = "kind", "batch", "bucket"
 #: Current rows of one bucket, as a new dimension folder is divided.
@@ -78,13 +84,40 @@ def _write(rows: DataFrame, path: str, batch: int, spec: DimensionSpec, buckets:
     labelled.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(KIND, BATCH, BUCKET).parquet(path)
 
 
-def import_dimension(dim: DataFrame, path: str, batch: int, spec: DimensionSpec, buckets: int | None = None) -> None:
+def _add(versions: DataFrame, path: str, batch: int) -> None:
+    partition_overwrite(versions.withColumn(BATCH, F.lit(int(batch))), f"{path}/added", BATCH)
+
+
+def _closed_later(spark: SparkSession, path: str, batch: int, spec: DimensionSpec) -> DataFrame:
+    """The state of an append-only folder after ``batch``: open versions end with their account's next UPDATE."""
+    labels = [T.StructField(CLOSES, T.BooleanType()), T.StructField(BATCH, T.LongType())]
+    rows = spark.read.schema(T.StructType([*spec.schema.fields, *labels])).parquet(f"{path}/added").where(F.col(BATCH) <= F.lit(int(batch)))
+    first = rows.where(F.col(CLOSES)).groupBy(spec.key, BATCH).agg(F.min(spec.effective).alias("_at"))
+    # At most one entry for each batch.
+    updates = first.groupBy(spec.key).agg(F.sort_array(F.collect_list(F.struct(BATCH, "_at"))).alias("_updates"))
+    is_open = F.coalesce(F.col(spec.current), F.lit(False)) & F.col(spec.key).isNotNull()
+    end = F.get(F.filter("_updates", lambda update: update[BATCH] > F.col(BATCH)), F.lit(0))["_at"]
+    still = rows.where(is_open).join(updates, spec.key, "left").withColumn("_end", end).select(
+        *spec.business_columns,
+        spec.effective,
+        F.coalesce("_end", spec.expiration).alias(spec.expiration),
+        F.col("_end").isNull().alias(spec.current),
+    )
+    return rows.where(~is_open).select(*spec.columns).unionByName(still)
+
+
+def import_dimension(
+    dim: DataFrame, path: str, batch: int, spec: DimensionSpec, buckets: int | None = None, *, append_only: bool = False
+) -> None:
     """Store an existing dimension as the state after ``batch``.
 
     The number of ``buckets`` stays the same from then on; by default there is one for each
-    ``BUCKET_ROWS`` current rows.
+    ``BUCKET_ROWS`` current rows.  An ``append_only`` folder has none.
     """
     require_columns(dim, spec.columns, "dimension")
+    if append_only:
+        _add(dim.select(*spec.columns, F.lit(False).alias(CLOSES)), path, batch)
+        return
     if buckets is None:
         buckets = -(-dim.where(F.col(spec.current)).count() // BUCKET_ROWS) or 1
     _write(dim, path, batch, spec, buckets)
@@ -92,6 +125,8 @@ def import_dimension(dim: DataFrame, path: str, batch: int, spec: DimensionSpec,
 
 def read_as_of(spark: SparkSession, path: str, batch: int, spec: DimensionSpec) -> DataFrame:
     """The whole dimension as it stood after ``batch``."""
+    if is_folder(spark, f"{path}/added"):
+        return _closed_later(spark, path, batch, spec)
     rows = _stored(spark, path, spec)
     closed = (F.col(KIND) == "closed") & (F.col(BATCH) <= F.lit(int(batch)))
     return rows.where(closed | _is_current(_last_written(rows, batch))).select(*spec.columns)
@@ -111,10 +146,13 @@ def load_batch(
 ) -> None:
     """Apply a change batch on top of the state after ``previous_batch``, recording it as ``batch``.
 
-    Only the current rows of the changed accounts' buckets are read and rewritten.
+    Only the current rows of the changed accounts' buckets are read and rewritten, in an append-only folder none.
     """
     if batch <= previous_batch:
         raise ValueError("batches must rise")
+    if is_folder(spark, f"{path}/added"):
+        _add(added_versions(changes, spec, batch_ts, order=order, kind_col=kind_col), path, batch)
+        return
     rows = _stored(spark, path, spec)
     last = _last_written(rows, previous_batch)
     buckets = int(next(iter(last)).partition("of")[2]) if last else 1

@@ -11,6 +11,7 @@ from histdim.operators.quality import first_failed_check, legacy_feed_checks
 from histdim.operators.scd2 import scd2_apply
 from histdim.plans.jobs import conform_text_changes, read_snapshot
 from histdim.schema import ACCOUNTS, DELETE, INSERT, UPDATE, DimensionSpec
+from histdim.session import scratch_dir
 from histdim.sources.sinks import is_complete, write_snapshot
 
 #: Columns that tell who an account's owner is.
@@ -48,8 +49,14 @@ def erase_deleted_accounts(log: DataFrame, stage: DataFrame, dim: DataFrame, fol
 
 
 def _checked(feed: DataFrame, name: str, checks: list[tuple[str, Column]]) -> DataFrame:
-    """The feed, one row a change, with its name and the first check that a row fails."""
-    return feed.dropDuplicates(["log_id"]).withColumn("feed", F.lit(name)).withColumn("reason", first_failed_check(checks))
+    """The feed, one row a change, with its name and the first check that a row fails.
+
+    It is written once to a folder of its own, because several steps read it.
+    """
+    checked = feed.dropDuplicates(["log_id"]).withColumn("feed", F.lit(name)).withColumn("reason", first_failed_check(checks))
+    path = scratch_dir(feed.sparkSession, "checked-feed")
+    write_snapshot(checked, path)
+    return feed.sparkSession.read.schema(checked.schema).parquet(path)
 
 
 def merge_feeds(

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from histdim.plans import upkeep
-from histdim.schema import ACCOUNTS
+from histdim.schema import ACCOUNTS, LOG_SCHEMA, TEXT_LOG_SCHEMA
 from histdim.sources.tables import read_table
 from histdim.streaming import loads
 
@@ -63,6 +63,24 @@ def test_bad_rows_of_both_feeds_are_set_aside(spark, sf001, workdir):
     assert merged.count() == dim.count() + distinct - held.count() - deletes
 
 
+def test_feeds_are_checked_once(spark, workdir):
+    """Each row of the log is read once, however many steps use it; the changes are made up for the test."""
+    values = {f.name: "NULL" for f in LOG_SCHEMA.fields}
+    values |= {"log_id": "id", "id": "string(id % 7)", "rowkind": "if(id % 3 = 0, 'other', 'UPDATE')", "inserted_at": "timestamp_seconds(1717200000 + id)"}
+    log = spark.range(30).selectExpr(*[f"CAST({values[f.name]} AS {f.dataType.simpleString()}) AS {f.name}" for f in LOG_SCHEMA.fields])
+    reads = spark.sparkContext.accumulator(0)
+
+    def nickname(key):
+        reads.add(1)
+        return f"n{key}"
+
+    log = log.withColumn("nickname", F.udf(nickname)("id"))
+    text, dim = spark.createDataFrame([], TEXT_LOG_SCHEMA), spark.createDataFrame([], ACCOUNTS.schema)
+    merged = upkeep.merge_feeds(log, text, dim, f"{workdir}/dim", f"{workdir}/held", batch_ts=1_800_000_000_000_000)
+    assert merged.count() == 20 and spark.read.parquet(f"{workdir}/held").count() == 10
+    assert reads.value == 30
+
+
 def version(key, start, end, current=False, points=1):
     """A version between two days of 2024, its other columns NULL."""
     day = lambda n: datetime(2024, 1, 1, tzinfo=timezone.utc) + timedelta(days=n)

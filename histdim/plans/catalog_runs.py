@@ -2,7 +2,7 @@
 
 ``catch_up`` brings a dimension table up to date with its load schedule: every run day that has not been
 loaded is staged from the change log and applied, oldest first.  In between, the dimension is kept in the
-history layout (``plans/history_table.py``), so a day rewrites current rows only.  The named table is
+append-only history layout (``plans/history_table.py``), so a day writes its own versions only.  The named table is
 switched to the new state once, after the last day: readers see it before or after the catch-up, never in
 the middle.
 
@@ -94,7 +94,7 @@ def catch_up(spark: SparkSession, tables: LoadTables, load_batches: DataFrame, f
         own, base, previous = last["folder"], last["base"], int(last["ds"])
     else:
         own, base, previous = f"{folder.rstrip('/')}/{uuid.uuid4().hex}", table_location(spark, tables.dimension), int(todo[0]["ds"]) - 1
-        history_table.import_dimension(spark.table(tables.dimension), f"{own}/history", previous, spec)
+        history_table.import_dimension(spark.table(tables.dimension), f"{own}/history", previous, spec, append_only=True)
     todo = [run for run in todo if int(run["ds"]) > previous]
     sizes = jobs.rows_per_run(log, todo, jobs.schedule_zone(load_batches)) if todo else {}
     for run in todo:

@@ -1,13 +1,14 @@
 """Daily loads in a row store each account version once, and every day's state can be read."""
 
 from datetime import date
+from glob import glob
 
 import pytest
 from pyspark.sql import functions as F
 
 from histdim import runs
 from histdim.operators.scd2 import scd2_apply
-from histdim.plans import history_table, jobs
+from histdim.plans import catalog_runs, history_table, jobs
 from histdim.schema import ACCOUNTS, TABLE_SCHEMAS
 from histdim.sources.tables import read_table
 
@@ -52,3 +53,14 @@ def test_replayed_days_store_each_version_once(spark, made_up, monkeypatch, name
         state = scd2_apply(state, stage.where(F.col("ds") == run["ds"]), ACCOUNTS, run["batch_us"], order=["ds", "row_id"]).localCheckpoint()
         assert _rows(history_table.read_as_of(spark, path, int(run["ds"]), ACCOUNTS)) == _rows(state)
     assert _stored(spark, path) == state.count()
+
+
+def test_caught_up_runs_store_each_version_once(spark, made_up):
+    base = "daily_" + made_up.rsplit("-", 1)[-1]
+    spark.sql(f"CREATE DATABASE {base} LOCATION '{made_up}/tables'")
+    for name in ("log", "stage", "dim"):
+        read_table(spark, made_up, f"accounts_{name}").write.partitionBy(*["ds"] * (name == "stage")).saveAsTable(f"{base}.{name}")
+    tables = catalog_runs.LoadTables(*(f"{base}.{name}" for name in ("log", "stage", "dim", "runs")))
+    two_days = read_table(spark, made_up, "load_batches").where("run_date <= date'2024-05-26'")
+    state = catalog_runs.catch_up(spark, tables, two_days, f"{made_up}/states")
+    assert sum(_stored(spark, path) for path in glob(f"{made_up.removeprefix('file:')}/states/*/history")) == state.count() == 40 + 18

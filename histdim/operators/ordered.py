@@ -151,8 +151,8 @@ def dense_position(
     starts = counts.withColumn("_in", F.sum("_n").over(in_group)).join(before, [*outer, "_group"])
     starts = starts.select(*cells, (F.coalesce("_in", F.lit(0)) + F.coalesce("_before", F.lit(0))).alias("_start"))
     in_cell = Window.partitionBy(*cells).orderBy(*[F.col(c).asc_nulls_first() for c in order])
-    numbered = marked.withColumn("_pos", F.row_number().over(in_cell) - 1).join(starts, cells)
-    return numbered.withColumn(out_col, (F.col("_start") + F.col("_pos")).cast("long")).drop(*cells, "_start", "_pos")
+    numbered = marked.withColumn("_in_cell", F.row_number().over(in_cell) - 1).join(starts, cells)
+    return numbered.withColumn(out_col, (F.col("_start") + F.col("_in_cell")).cast("long")).drop(*cells, "_start", "_in_cell")
 
 
 def _keyed_segments(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:

@@ -96,7 +96,7 @@ def test_latest_images_of_a_log_in_several_files(spark, log_of_parts):
     assert sorted(r["log_id"] for r in images.collect()) == list(range(53, 60))
 
 
-def test_staging_of_a_log_in_several_files(spark, log_of_parts):
+def test_staging_of_a_log_in_several_files(spark, log_of_parts, small_segments):
     staged = runs.streaming_stage_load(spark, log_of_parts)
     assert sorted(r["log_id"] for r in staged.collect()) == list(range(60))
     assert staged.select("ds", "row_id").distinct().count() == 60

@@ -21,7 +21,7 @@ from histdim.operators.logstats import merge_latest
 from histdim.operators.ordered import dense_position
 from histdim.plans import history_table
 from histdim.schema import ACCOUNTS, INSERT, LOG_SCHEMA, STAGE_SCHEMA, UPDATE, DimensionSpec
-from histdim.sources.sinks import is_folder, write_snapshot
+from histdim.sources.sinks import exists, is_folder, write_snapshot
 
 PROGRESS_SCHEMA = T.StructType(
     [
@@ -31,18 +31,21 @@ PROGRESS_SCHEMA = T.StructType(
     ]
 )
 SLICE_BITS = 40
+# Spark skips files dated this long before the newest one read; its default of seven days would lose changes
+# that reach the folder late.
+MAX_FILE_AGE = "36500d"
 
 
 def log_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The change log as a file stream with its declared schema.
 
     ``path`` is a folder of log files, whatever its name, or one file: then its folder is watched for
-    files of that name only.
+    files of that name only.  A missing path is an error.  New files are read whatever their date.
     """
-    reader = spark.readStream.schema(LOG_SCHEMA)
+    reader = spark.readStream.schema(LOG_SCHEMA).option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if is_folder(spark, path):
+    if is_folder(spark, path) or not exists(spark, path):
         return reader.parquet(path)
     folder, _, name = path.rstrip("/").rpartition("/")
     return reader.option("pathGlobFilter", name).parquet(folder)
@@ -119,8 +122,10 @@ class SnapshotChain:
         self.record(batch_id, path)
         return path
 
-    def latest(self) -> DataFrame | None:
-        return self.read(self.latest_before(1 << 62))
+    def latest(self) -> DataFrame:
+        """The last recorded snapshot; an empty table while no slice has arrived."""
+        snapshot = self.read(self.latest_before(1 << 62))
+        return self.spark.createDataFrame([], self.schema) if snapshot is None else snapshot
 
 
 # ---------------------------------------------------------------------------------------------

@@ -1,6 +1,9 @@
 """Streams over a log folder that grows between two runs: nothing lost, nothing repeated."""
 
+import os
+
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from histdim import runs
@@ -96,6 +99,33 @@ def test_latest_images_of_a_log_in_several_files(spark, log_of_parts):
     assert sorted(r["log_id"] for r in images.collect()) == list(range(53, 60))
 
 
+def test_latest_images_of_a_log_without_files(spark, tmp_path):
+    (tmp_path / "accounts_log.parquet").mkdir()
+    images = runs.streaming_latest_image(spark, str(tmp_path))
+    assert images.columns == ["log_id", *ACCOUNTS.business_columns, "inserted_at"]
+    assert images.count() == 0
+
+
+def test_latest_images_of_a_missing_log(spark, tmp_path):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        runs.streaming_latest_image(spark, str(tmp_path))
+
+
+def test_latest_images_take_files_dated_long_before_the_last_run(spark, workdir, tmp_path, growing_log):
+    log, _, first, second = growing_log
+    _add(first, tmp_path, "part=1")
+    loads.latest_image_stream(spark, str(tmp_path), f"{workdir}/img", f"{workdir}/ck")
+    _add(second, tmp_path, "part=2")
+    added = list(tmp_path.glob("part=2/*.parquet"))
+    assert added
+    for file in added:
+        month_ago = file.stat().st_mtime - 30 * 86400
+        os.utime(file, (month_ago, month_ago))
+    out = loads.latest_image_stream(spark, str(tmp_path), f"{workdir}/img", f"{workdir}/ck")
+    want = logstats.latest_images(log, out.columns)
+    assert out.exceptAll(want).count() == 0 and want.exceptAll(out).count() == 0
+
+
 def test_staging_of_a_log_in_several_files(spark, log_of_parts, small_segments):
     staged = runs.streaming_stage_load(spark, log_of_parts)
     assert sorted(r["log_id"] for r in staged.collect()) == list(range(60))
